@@ -4,7 +4,8 @@ For each dispatch of the week on the chosen branches: its division, location,
 contractor, miles and mileage band, the number of failed stops (refused or not
 at home) and the number of dock-delay charges. The three measures are
 aggregated separately per dispatch and then attached with left joins, so stops
-never multiply charges.
+never multiply charges. Stages are keyed by ``week_end`` so a yearly history is
+a single pass.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.calendar import Week, resolve_week
 from waybill.operators.bands import band_counts
-from waybill.plans.fleet import (dispatches_in_week, distinct_charges, distinct_stops,
+from waybill.plans.fleet import (dispatches_in_weeks, distinct_charges, distinct_stops,
                                  with_truck_branches)
 from waybill.sources.tables import Tables
 
@@ -23,50 +24,60 @@ MILEAGE_EDGES = (0, 201, 251, 301)
 BAND_COLUMNS = ("band_0_201", "band_201_251", "band_251_301", "quote")
 FAILED_REASONS = (3, 7)          # 3 = refused, 7 = not at home
 DOCK_DELAY_TYPES = {"delayed_30": 53, "delayed_60": 54}
+BILLING_COLUMNS = ["WeekendDate", "Name", "Location", "Id", "BusinessId", "Miles", "Band_0_201",
+                   "Band_201_251", "Band_251_301", "Quote", "NotDeliveryReason", "Delayed_30",
+                   "Delayed_60"]
 
 
-def _mileage_bands(t: Tables, week: Week, branch_ids: list[int]) -> DataFrame:
-    d = dispatches_in_week(t, week)
+def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+    """Band counts per week, dispatch, division, location and contractor."""
+    d = dispatches_in_weeks(t, weeks)
     rows = with_truck_branches(d, t, branch_ids).where(F.col("division_id").isNotNull())
-    biz = t.small("businesses").select(F.col("uid"), F.col("business_code"))
+    biz = t.small("businesses").select("uid", "business_code")
     rows = rows.join(biz, rows["business_uid"] == biz["uid"])
     bands = band_counts(F.col("miles"), MILEAGE_EDGES, BAND_COLUMNS)
-    return (rows.groupBy("dispatch_id", "_div_key", "_loc_key", "business_code", "miles")
+    return (rows.groupBy("week_end", "dispatch_id", "_div_key", "_loc_key", "business_code",
+                         "miles")
             .agg(F.min("division_name").alias("division_name"),
                  F.min("location").alias("location"), *bands)
-            .select("dispatch_id", "division_name", "location", "business_code", "miles",
-                    *BAND_COLUMNS))
+            .select("week_end", "dispatch_id", "division_name", "location", "business_code",
+                    "miles", *BAND_COLUMNS))
 
 
 def dispatch_mileage_bands(t: Tables, week_end: str | None = None,
                            branch_ids: list[int] = (), as_of=None) -> DataFrame:
     """Per dispatch of the week on the branches: division, location, contractor, band counts."""
-    return _mileage_bands(t, resolve_week(week_end, as_of), list(branch_ids))
+    week = resolve_week(week_end, as_of)
+    return mileage_bands(t, [week], list(branch_ids)).drop("week_end")
 
 
-def _failed_stops(t: Tables, week: Week, branch_ids: list[int]) -> DataFrame:
-    d = dispatches_in_week(t, week)
+def failed_stops(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+    """Refused or not-at-home stops per dispatch, times matching trucks on the branches."""
+    d = dispatches_in_weeks(t, weeks)
     stops = t["dispatch_stops"].where(F.col("not_delivery_reason").isin(list(FAILED_REASONS)))
     stops = distinct_stops(stops.join(d.select("dispatch_id"), "dispatch_id", "left_semi"))
-    rows = with_truck_branches(stops.join(d, "dispatch_id"), t, branch_ids)
-    return rows.groupBy("dispatch_id").agg(F.count(F.lit(1)).alias("n_failed"))
+    rows = with_truck_branches(stops.select("stop_id", "dispatch_id").join(d, "dispatch_id"), t,
+                               branch_ids)
+    return rows.groupBy("week_end", "dispatch_id").agg(F.count(F.lit(1)).alias("n_failed"))
 
 
 def failed_stop_counts(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
                        as_of=None) -> DataFrame:
     """Per dispatch of the week on the branches: stops refused or not at home."""
-    return _failed_stops(t, resolve_week(week_end, as_of), list(branch_ids))
+    week = resolve_week(week_end, as_of)
+    return failed_stops(t, [week], list(branch_ids)).drop("week_end")
 
 
-def _dock_delays(t: Tables, week: Week, branch_ids: list[int]) -> DataFrame:
-    d = dispatches_in_week(t, week)
+def dock_delays(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+    """30-minute and 1-hour dock-delay charges per dispatch on the branches."""
+    d = dispatches_in_weeks(t, weeks)
     charges = t["accessorial_charges"].where(
         F.col("dispatch_id").isNotNull()
         & F.col("charge_type_id").isin(list(DOCK_DELAY_TYPES.values())))
     charges = distinct_charges(charges.join(d.select("dispatch_id"), "dispatch_id", "left_semi"))
     charges = charges.select("charge_id", "dispatch_id", "charge_type_id")
     rows = with_truck_branches(charges.join(d, "dispatch_id"), t, branch_ids)
-    return rows.groupBy("dispatch_id").agg(
+    return rows.groupBy("week_end", "dispatch_id").agg(
         *[F.sum(F.when(F.col("charge_type_id") == F.lit(i), F.lit(1))).alias(name)
           for name, i in DOCK_DELAY_TYPES.items()])
 
@@ -74,20 +85,19 @@ def _dock_delays(t: Tables, week: Week, branch_ids: list[int]) -> DataFrame:
 def dock_delay_counts(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
                       as_of=None) -> DataFrame:
     """Per dispatch of the week on the branches: 30-minute and 1-hour dock delays."""
-    return _dock_delays(t, resolve_week(week_end, as_of), list(branch_ids))
+    week = resolve_week(week_end, as_of)
+    return dock_delays(t, [week], list(branch_ids)).drop("week_end")
 
 
-def dispatch_billing(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
-                     as_of=None) -> DataFrame:
-    """The weekly billing detail: bands, failed stops and dock delays per dispatch."""
-    week = resolve_week(week_end, as_of)
+def billing_details(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+    """Billing rows of every week in ``weeks``; ``WeekendDate`` carries the week."""
     ids = list(branch_ids)
-    bands = _mileage_bands(t, week, ids)
-    failed = _failed_stops(t, week, ids)
-    delays = _dock_delays(t, week, ids)
-    rows = bands.join(failed, "dispatch_id", "left").join(delays, "dispatch_id", "left")
+    keys = ["week_end", "dispatch_id"]
+    rows = (mileage_bands(t, weeks, ids)
+            .join(failed_stops(t, weeks, ids), keys, "left")
+            .join(dock_delays(t, weeks, ids), keys, "left"))
     return rows.select(
-        F.lit(week.end_key).alias("WeekendDate"),
+        F.col("week_end").alias("WeekendDate"),
         F.col("division_name").alias("Name"),
         F.col("location").alias("Location"),
         F.col("dispatch_id").alias("Id"),
@@ -100,3 +110,9 @@ def dispatch_billing(t: Tables, week_end: str | None = None, branch_ids: list[in
         F.col("n_failed").alias("NotDeliveryReason"),
         F.col("delayed_30").alias("Delayed_30"),
         F.col("delayed_60").alias("Delayed_60"))
+
+
+def dispatch_billing(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
+                     as_of=None) -> DataFrame:
+    """The weekly billing detail: bands, failed stops and dock delays per dispatch."""
+    return billing_details(t, [resolve_week(week_end, as_of)], list(branch_ids))

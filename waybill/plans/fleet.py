@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.calendar import Week
+from waybill.functions.calendar import Week, week_of_key
 from waybill.functions.text import text_key
 from waybill.operators.current import latest_rows
 from waybill.sources.tables import Tables
@@ -23,11 +23,35 @@ def current_dispatches(t: Tables, keep: Column | None = None) -> DataFrame:
     return latest_rows(t["dispatches"], ["dispatch_id"], "updated_at", keep)
 
 
-def dispatches_in_week(t: Tables, week: Week, extra: Column | None = None) -> DataFrame:
-    keep = week.contains_key(F.col("date_key"))
+def span_filter(key: Column, weeks: list[Week]) -> Column:
+    """Text-order range covering all the weeks; reaches the scan as a pushed filter."""
+    return key.between(F.lit(min(w.start_key for w in weeks)),
+                       F.lit(max(w.end_key for w in weeks)))
+
+
+def week_column(key: Column, weeks: list[Week]) -> Column:
+    """The end key of the week (among ``weeks``) whose text range holds ``key``."""
+    if len(weeks) == 1:
+        w = weeks[0]
+        return F.when(w.contains_key(key), F.lit(w.end_key))
+    return week_of_key(key, [w.end_key for w in weeks])
+
+
+def dispatches_in_weeks(t: Tables, weeks: list[Week], extra: Column | None = None) -> DataFrame:
+    """Current dispatches dated in any of the weeks, tagged with their ``week_end``.
+
+    A dispatch is dated in week W when its day key lies between W-6 and W in
+    text order, exactly as a single-week run for W selects it.
+    """
+    keep = span_filter(F.col("date_key"), weeks)
     if extra is not None:
         keep = keep & extra
-    return current_dispatches(t, keep)
+    d = current_dispatches(t, keep).withColumn("week_end", week_column(F.col("date_key"), weeks))
+    return d.where(F.col("week_end").isNotNull())
+
+
+def dispatches_in_week(t: Tables, week: Week, extra: Column | None = None) -> DataFrame:
+    return dispatches_in_weeks(t, [week], extra)
 
 
 def distinct_stops(stops: DataFrame) -> DataFrame:

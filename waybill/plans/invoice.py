@@ -4,6 +4,9 @@ Delivery subtotals, dispatch counts and guarantees follow the branch of the
 dispatch's truck; extra ("accessorial") charges follow the branch that owns the
 rate they were billed under. Extra charges and guarantees are pivoted into a
 fixed list of columns, so no discovery pass over the data is needed.
+
+Every stage is keyed by ``week_end``, so one pass computes any number of
+weeks: the single-week report and the yearly history share the same plan.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import Week, resolve_week
 from waybill.functions.text import text_key
 from waybill.operators.grouping import shown
-from waybill.plans.fleet import (branch_table, dispatches_in_week, distinct_charges,
-                                 distinct_stops, with_truck_branches, current_dispatches)
+from waybill.plans.fleet import (branch_table, dispatches_in_weeks, distinct_charges,
+                                 distinct_stops, with_truck_branches)
 from waybill.sources.tables import Tables
 
 INSTANCE = 11
@@ -39,17 +42,14 @@ CHARGE_TYPE_COLUMNS = {
 }
 
 AMOUNT = "decimal(29,4)"
+INVOICE_COLUMNS = ["Location", "Delivery_Subtotal", "Trucks", *PIVOT_LABELS]
 
 
-def _truck_location_rows(t: Tables, week: Week, instance: int) -> DataFrame:
-    d = dispatches_in_week(t, week, F.col("instance_id") == F.lit(instance))
-    return with_truck_branches(d, t)
-
-
-def _truck_location_totals(t: Tables, week: Week, instance: int) -> DataFrame:
-    """One aggregate per truck-branch location group: subtotal, dispatches, guarantees."""
-    return (_truck_location_rows(t, week, instance)
-            .groupBy("_loc_key")
+def truck_location_totals(t: Tables, weeks: list[Week], instance: int = INSTANCE) -> DataFrame:
+    """Per week and truck-branch location group: subtotal, dispatches, guarantees."""
+    d = dispatches_in_weeks(t, weeks, F.col("instance_id") == F.lit(instance))
+    return (with_truck_branches(d, t)
+            .groupBy("week_end", "_loc_key")
             .agg(shown("location"),
                  F.sum("client_total").cast(AMOUNT).alias("subtotal"),
                  F.count("dispatch_id").alias("n_dispatches"),
@@ -60,46 +60,46 @@ def delivery_subtotals(t: Tables, week_end: str | None = None, instance: int = I
                        as_of=None) -> DataFrame:
     """Per truck-branch location: the week's billed total and number of dispatches."""
     week = resolve_week(week_end, as_of)
-    return _truck_location_totals(t, week, instance).select("location", "subtotal", "n_dispatches")
+    return truck_location_totals(t, [week], instance).select("location", "subtotal",
+                                                             "n_dispatches")
 
 
 def guarantee_totals(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
                      as_of=None) -> DataFrame:
     """Per truck-branch location: the week's minimum-pay guarantees, named 'Guarantees'."""
     week = resolve_week(week_end, as_of)
-    return _truck_location_totals(t, week, instance).select(
-        "location", F.lit("Guarantees").alias("name"), F.col("guarantee_amount").alias("amount"))
-
+    return truck_location_totals(t, [week], instance).select(
+        "location", F.lit("Guarantees").alias("name"),
+        F.col("guarantee_amount").alias("amount"))
 
-def _rate_branches(t: Tables) -> DataFrame:
-    return branch_table(t, prefix="rate_")
 
-
-def _dispatch_charge_rows(t: Tables, week: Week, instance: int | None) -> DataFrame:
-    """Dispatch-level charges of current dispatches dated in the week, once each."""
+def dispatch_charge_rows(t: Tables, weeks: list[Week], instance: int | None) -> DataFrame:
+    """Dispatch-level charges of current dispatches dated in the weeks, once each."""
     extra = None if instance is None else F.col("instance_id") == F.lit(instance)
-    d = dispatches_in_week(t, week, extra).select("dispatch_id")
+    d = dispatches_in_weeks(t, weeks, extra).select("dispatch_id", "week_end")
     charges = t["accessorial_charges"].where(F.col("dispatch_id").isNotNull())
-    return distinct_charges(charges.join(d, "dispatch_id", "left_semi"))
+    return distinct_charges(charges.join(d, "dispatch_id"))
 
 
-def _stop_charge_rows(t: Tables, week: Week, type_id: int | None) -> DataFrame:
-    """Stop-level charges whose stop's current dispatch is dated in the week, once each."""
-    d = dispatches_in_week(t, week).select("dispatch_id")
-    stops = distinct_stops(t["dispatch_stops"].join(d, "dispatch_id", "left_semi"))
+def stop_charge_rows(t: Tables, weeks: list[Week], type_id: int | None) -> DataFrame:
+    """Stop-level charges whose stop's current dispatch is dated in the weeks, once each."""
+    d = dispatches_in_weeks(t, weeks).select("dispatch_id", "week_end")
+    stops = distinct_stops(t["dispatch_stops"].join(d, "dispatch_id"))
     charges = t["accessorial_charges"].where(F.col("stop_id").isNotNull())
     if type_id is not None:
         charges = charges.where(F.col("charge_type_id") == F.lit(type_id))
-    return distinct_charges(charges.join(stops.select("stop_id"), "stop_id", "left_semi"))
+    return distinct_charges(charges.join(stops.select("stop_id", "week_end"), "stop_id"))
 
 
-def _sum_by_rate_location_and_name(charges: DataFrame, t: Tables,
-                                   division: int | None = None) -> DataFrame:
-    b = _rate_branches(t)
+def charges_by_rate_location(charges: DataFrame, t: Tables,
+                             division: int | None = None) -> DataFrame:
+    """Per week, rate-owning location group and charge name: the summed client rate."""
+    b = branch_table(t, prefix="rate_")
     if division is not None:
         b = b.where(F.col("rate_division_id") == F.lit(division))
     rows = charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
-    return (rows.groupBy("rate__loc_key", text_key("charge_type").alias("_name_key"))
+    return (rows.groupBy("week_end", F.col("rate__loc_key").alias("_loc_key"),
+                         text_key("charge_type").alias("_name_key"))
             .agg(F.min("rate_location").alias("location"),
                  F.min("charge_type").alias("name"),
                  F.sum("client_rate").cast(AMOUNT).alias("amount")))
@@ -109,7 +109,7 @@ def dispatch_accessorials(t: Tables, week_end: str | None = None, instance: int
                           as_of=None) -> DataFrame:
     """The week's dispatch-level charges per rate-owning location and charge name."""
     week = resolve_week(week_end, as_of)
-    return _sum_by_rate_location_and_name(_dispatch_charge_rows(t, week, instance), t).select(
+    return charges_by_rate_location(dispatch_charge_rows(t, [week], instance), t).select(
         "location", "name", "amount")
 
 
@@ -117,19 +117,20 @@ def stop_accessorials(t: Tables, week_end: str | None = None, division: int = DI
                       type_id: int = STOP_TYPE, as_of=None) -> DataFrame:
     """The week's stop-level charges of one type per rate-owning location of a division."""
     week = resolve_week(week_end, as_of)
-    return _sum_by_rate_location_and_name(_stop_charge_rows(t, week, type_id), t, division).select(
+    return charges_by_rate_location(stop_charge_rows(t, [week], type_id), t, division).select(
         "location", "name", "amount")
 
 
-def _adjustment_totals(t: Tables, week: Week, division: int,
-                       known_types: tuple[int, ...]) -> DataFrame:
+def adjustment_totals(t: Tables, weeks: list[Week], division: int = DIVISION,
+                      known_types: tuple[int, ...] = ADJUSTMENT_TYPES) -> DataFrame:
+    """Invoiced adjustments of known types dated on a week end, per week and location."""
     adj = t["billing_adjustments"].where(
-        (F.col("date_key") == F.lit(week.end_key))
+        F.col("date_key").isin([w.end_key for w in weeks])
         & (F.col("is_invoiced") == F.lit(True))
         & F.col("type_id").isin(list(known_types)))
     b = branch_table(t).where(F.col("division_id") == F.lit(division))
-    rows = adj.join(b, "branch_id")
-    return rows.groupBy("_loc_key").agg(
+    rows = adj.join(b, "branch_id").withColumn("week_end", F.col("date_key"))
+    return rows.groupBy("week_end", "_loc_key").agg(
         shown("location"), F.sum("client_amount").cast(AMOUNT).alias("amount"))
 
 
@@ -137,40 +138,34 @@ def invoice_adjustments(t: Tables, week_end: str | None = None, division: int =
                         known_types: tuple[int, ...] = ADJUSTMENT_TYPES, as_of=None) -> DataFrame:
     """Invoiced adjustments dated on the week end, per location of one division."""
     week = resolve_week(week_end, as_of)
-    return _adjustment_totals(t, week, division, known_types).select("location", "amount")
-
-
-def _pivot_inputs(t: Tables, week: Week, instance: int, division: int, stop_type: int,
-                  totals: DataFrame) -> DataFrame:
-    """(location key, name key, amount) rows of every charge source of the invoice."""
-    dispatch_level = _sum_by_rate_location_and_name(
-        _dispatch_charge_rows(t, week, instance), t).select(
-        F.col("rate__loc_key").alias("_loc_key"), "_name_key", "amount")
-    stop_level = _sum_by_rate_location_and_name(
-        _stop_charge_rows(t, week, stop_type), t, division).select(
-        F.col("rate__loc_key").alias("_loc_key"), "_name_key", "amount")
-    guarantees = totals.select("_loc_key", F.lit("guarantees").alias("_name_key"),
-                               F.col("guarantee_amount").alias("amount"))
-    return dispatch_level.unionByName(stop_level).unionByName(guarantees)
+    return adjustment_totals(t, [week], division, known_types).select("location", "amount")
 
 
-def _location_invoice(t: Tables, week: Week, instance: int, division: int,
-                      stop_type: int) -> DataFrame:
-    totals = _truck_location_totals(t, week, instance)
+def location_invoices(t: Tables, weeks: list[Week], instance: int = INSTANCE,
+                      division: int = DIVISION, stop_type: int = STOP_TYPE) -> DataFrame:
+    """Invoice rows of every week in ``weeks``, with ``week_end`` and ``_loc_key`` kept."""
+    totals = truck_location_totals(t, weeks, instance)
+    dispatch_level = charges_by_rate_location(dispatch_charge_rows(t, weeks, instance), t)
+    stop_level = charges_by_rate_location(stop_charge_rows(t, weeks, stop_type), t, division)
+    guarantees = totals.select("week_end", "_loc_key", F.lit("guarantees").alias("_name_key"),
+                               F.col("guarantee_amount").alias("amount"))
+    cols = ["week_end", "_loc_key", "_name_key", "amount"]
+    amounts = (dispatch_level.select(*cols).unionByName(stop_level.select(*cols))
+               .unionByName(guarantees).where(F.col("_loc_key").isNotNull()))
     labels = {col: label.lower() for col, label in PIVOT_LABELS.items()}
-    pivoted = (_pivot_inputs(t, week, instance, division, stop_type, totals)
-               .where(F.col("_loc_key").isNotNull())
-               .groupBy("_loc_key")
+    pivoted = (amounts.groupBy("week_end", "_loc_key")
                .pivot("_name_key", list(labels.values()))
                .agg(F.sum("amount")))
-    pivoted = pivoted.select("_loc_key", *[F.col(f"`{lab}`").cast(AMOUNT).alias(col)
-                                           for col, lab in labels.items()])
-    joined = totals.join(pivoted, "_loc_key", "left")
+    pivoted = pivoted.select("week_end", "_loc_key",
+                             *[F.col(f"`{lab}`").cast(AMOUNT).alias(col)
+                               for col, lab in labels.items()])
+    joined = totals.join(pivoted, ["week_end", "_loc_key"], "left")
     return joined.select(
+        "week_end", "_loc_key",
         F.col("location").alias("Location"),
         F.col("subtotal").alias("Delivery_Subtotal"),
         F.col("n_dispatches").alias("Trucks"),
-        *PIVOT_LABELS.keys(), "_loc_key")
+        *PIVOT_LABELS.keys())
 
 
 def location_invoice(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
@@ -181,7 +176,7 @@ def location_invoice(t: Tables, week_end: str | None = None, instance: int = INS
     (today when that is None too).
     """
     week = resolve_week(week_end, as_of)
-    return _location_invoice(t, week, instance, division, stop_type).drop("_loc_key")
+    return location_invoices(t, [week], instance, division, stop_type).select(*INVOICE_COLUMNS)
 
 
 def location_invoice_totals(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
@@ -190,12 +185,12 @@ def location_invoice_totals(t: Tables, week_end: str | None = None, instance: in
                             as_of=None) -> DataFrame:
     """The location invoice plus invoiced adjustments and an invoice total."""
     week = resolve_week(week_end, as_of)
-    inv = _location_invoice(t, week, instance, division, stop_type)
-    adj = _adjustment_totals(t, week, division, known_types).select(
-        "_loc_key", F.col("amount").alias("Invoice_Adjustments"))
-    out = inv.join(adj, "_loc_key", "left")
+    inv = location_invoices(t, [week], instance, division, stop_type)
+    adj = adjustment_totals(t, [week], division, known_types).select(
+        "week_end", "_loc_key", F.col("amount").alias("Invoice_Adjustments"))
+    out = inv.join(adj, ["week_end", "_loc_key"], "left")
     return out.select(
-        *[c for c in inv.columns if c != "_loc_key"], "Invoice_Adjustments",
+        *INVOICE_COLUMNS, "Invoice_Adjustments",
         (F.col("Delivery_Subtotal") + F.col("Invoice_Adjustments")).cast(AMOUNT)
         .alias("Invoice_Total"))
 
@@ -206,13 +201,13 @@ def accessorial_pivot_all_types(t: Tables, week_end: str | None = None, as_of=No
     Both charge levels and all instances count; columns are chosen by type id.
     """
     week = resolve_week(week_end, as_of)
-    charges = _dispatch_charge_rows(t, week, None).unionByName(_stop_charge_rows(t, week, None))
+    charges = dispatch_charge_rows(t, [week], None).unionByName(stop_charge_rows(t, [week], None))
     # A charge with both ids set is reachable both ways; keep it once.
     charges = distinct_charges(charges)
-    b = _rate_branches(t)
+    b = branch_table(t, prefix="rate_")
     rows = charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
-    pivoted = (rows.groupBy("rate__loc_key")
-               .agg(F.min("rate_location").alias("location"),
-                    *[F.sum(F.when(F.col("charge_type_id") == F.lit(i), F.col("client_rate")))
-                      .cast(AMOUNT).alias(name) for name, i in CHARGE_TYPE_COLUMNS.items()]))
-    return pivoted.select("location", *CHARGE_TYPE_COLUMNS.keys())
+    return (rows.groupBy("rate__loc_key")
+            .agg(F.min("rate_location").alias("location"),
+                 *[F.sum(F.when(F.col("charge_type_id") == F.lit(i), F.col("client_rate")))
+                   .cast(AMOUNT).alias(name) for name, i in CHARGE_TYPE_COLUMNS.items()])
+            .select("location", *CHARGE_TYPE_COLUMNS.keys()))

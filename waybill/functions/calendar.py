@@ -101,7 +101,7 @@ YEAR_2017 = saturdays("20170107", "20171230")
 def parse_day_key(c: Column | str) -> Column:
     """A ``yyyyMMdd`` text that is eight digits and a real date, as a DATE; else NULL."""
     c = col(c)
-    return F.when(c.rlike(EIGHT_DIGITS), F.try_to_date(c, F.lit(KEY_FORMAT)))
+    return F.when(c.rlike(EIGHT_DIGITS), F.try_to_date(c, KEY_FORMAT))
 
 
 def day_key(d: Column | str) -> Column:

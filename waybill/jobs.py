@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans import dispatch_billing as billing
-from waybill.plans import invoice, payments, settlement
+from waybill.plans import (estimates, history, invoice, operations, payments, quality,
+                           reconciliation, settlement)
 from waybill.sources.tables import Tables
 
 WEEK_END = "20171104"
@@ -133,3 +134,173 @@ def balanced_ordered_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def unposted_not_in(spark: SparkSession, folder: str) -> DataFrame:
     return payments.unposted_not_in(_t(spark, folder))
+
+
+# ---- reconciliation ------------------------------------------------------
+
+def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.orphan_postings(_t(spark, folder))
+
+
+def accounts_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.accounts_missing(_t(spark, folder))
+
+
+def concat_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.concat_key_collisions(_t(spark, folder))
+
+
+def payment_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.payment_daily_totals(_t(spark, folder))
+
+
+def payment_reconciliation_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.payment_reconciliation_status(_t(spark, folder))
+
+
+def posting_lag_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.posting_lag_weekly(_t(spark, folder))
+
+
+def posted_payment_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.posted_payment_upsert(_t(spark, folder))
+
+
+def account_link_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.account_link_groups(_t(spark, folder))
+
+
+# ---- operations ------------------------------------------------------------
+
+def rate_branch_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.rate_branch_mismatch(_t(spark, folder))
+
+
+def uninvoiced_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.uninvoiced_adjustments(_t(spark, folder))
+
+
+def dispatch_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.dispatch_version_conflicts(_t(spark, folder))
+
+
+def truck_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.truck_name_collisions(_t(spark, folder))
+
+
+def mileage_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.mileage_band_distribution(_t(spark, folder))
+
+
+def failed_delivery_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.failed_delivery_rates(_t(spark, folder))
+
+
+def branch_week_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.branch_week_kpis(_t(spark, folder))
+
+
+def orphan_operational_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.orphan_operational_rows(_t(spark, folder))
+
+
+def weekly_location_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.weekly_location_revenue(_t(spark, folder))
+
+
+def top_locations_by_accessorials(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.top_locations_by_accessorials(_t(spark, folder))
+
+
+def dispatch_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.dispatch_current_upsert(_t(spark, folder))
+
+
+def contractor_truck_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.contractor_truck_groups(_t(spark, folder))
+
+
+def contractor_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.contractor_activity_weekly(_t(spark, folder))
+
+
+def billing_week_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.billing_week_bounds(_t(spark, folder))
+
+
+# ---- history and settlement analytics -------------------------------------
+
+def location_invoice_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.location_invoice_history(_t(spark, folder))
+
+
+def dispatch_billing_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.dispatch_billing_history(_t(spark, folder), BRANCH_IDS)
+
+
+def contractor_settlement_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.contractor_settlement_history(_t(spark, folder))
+
+
+def contractor_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return history.contractor_weekly_totals(_t(spark, folder))
+
+
+def location_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    return history.location_week_over_week(_t(spark, folder))
+
+
+def contractor_margin_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return history.contractor_margin_weekly(_t(spark, folder))
+
+
+def compensation_long(spark: SparkSession, folder: str) -> DataFrame:
+    return history.compensation_long(_t(spark, folder))
+
+
+def contractor_deposit_running(spark: SparkSession, folder: str) -> DataFrame:
+    return history.contractor_deposit_running(_t(spark, folder))
+
+
+def insurance_unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.insurance_unmatched_codes(_t(spark, folder))
+
+
+# ---- data quality ----------------------------------------------------------
+
+def late_row_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_row_profile(_t(spark, folder))
+
+
+def exact_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_repeat_profile(_t(spark, folder))
+
+
+def date_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_key_audit(_t(spark, folder))
+
+
+# ---- estimates and samples -------------------------------------------------
+
+def approx_distinct_borrowers_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_borrowers_weekly(_t(spark, folder))
+
+
+def approx_miles_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_miles_quantiles(_t(spark, folder))
+
+
+def approx_heavy_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_borrowers(_t(spark, folder))
+
+
+def approx_charge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_charge_quantiles(_t(spark, folder))
+
+
+def sampled_dispatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_dispatch_audit(_t(spark, folder))
+
+
+def approx_distinct_trucks_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_trucks_per_location(_t(spark, folder))

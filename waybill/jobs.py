@@ -8,11 +8,15 @@ parameters explicitly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans import dispatch_billing as billing
 from waybill.plans import (estimates, history, invoice, operations, payments, quality,
-                           reconciliation, settlement)
+                           reconciliation, runs, settlement)
+from waybill.session import checkpoint_folder
+from waybill.sources import exports, loads
 from waybill.sources.tables import Tables
 
 WEEK_END = "20171104"
@@ -20,10 +24,18 @@ WEEK_END = "20171104"
 BRANCH_IDS = [1, 2, 3, 4, 4, 5, 8, 12, 999]
 
 
+RUN_DATE = "2017-11-08"
+
+
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's files inside the cluster's shared checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/waybill-output/{job}/{uuid.uuid4().hex}"
+
+
 # ---- location invoice ----------------------------------------------------
 
 def location_invoice(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,3 +316,38 @@ def sampled_dispatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_trucks_per_location(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_trucks_per_location(_t(spark, folder))
+
+
+# ---- loads, exports and the weekly run -------------------------------------
+
+def payment_txn_load(spark: SparkSession, folder: str) -> DataFrame:
+    out = _output_folder(spark, "payment_txn_load")
+    raw = loads.read_declared(spark, f"{folder}/payment_txns.parquet", "payment_txns")
+    loads.load_payment_txns(raw, f"{out}/clean", f"{out}/quarantine")
+    return loads.read_declared(spark, f"{out}/clean", "payment_txns").select(*raw.columns)
+
+
+def charge_load_validation(spark: SparkSession, folder: str) -> DataFrame:
+    out = _output_folder(spark, "charge_load_validation")
+    raw = loads.read_declared(spark, f"{folder}/accessorial_charges.parquet",
+                              "accessorial_charges")
+    loads.load_charges(raw, f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean")
+    return clean.select(*raw.columns)
+
+
+def payment_batch_export(spark: SparkSession, folder: str) -> DataFrame:
+    records = payments.payment_submission_all_batches(_t(spark, folder))
+    return exports.export_payment_batches(records, RUN_DATE,
+                                          _output_folder(spark, "payment_batch_export"))
+
+
+def contractor_settlement_export(spark: SparkSession, folder: str) -> DataFrame:
+    lines = settlement.contractor_settlement(_t(spark, folder), WEEK_END)
+    return exports.export_settlement(lines, WEEK_END,
+                                     _output_folder(spark, "contractor_settlement_export"))
+
+
+def weekly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.weekly_billing_run(_t(spark, folder), RUN_DATE, BRANCH_IDS,
+                                   _output_folder(spark, "weekly_billing_run"))

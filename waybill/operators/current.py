@@ -16,8 +16,9 @@ def latest_rows(df: DataFrame, keys: list[str], version: str,
     before that join, so it reaches the scan, while versions are still judged
     against the whole history: a row that ``keep`` accepts but that a later
     version has replaced is dropped. Rows tied on key and version must be copies.
+    A NULL key is a key of its own.
     """
     newest = df.groupBy(*keys).agg(F.max(version).alias("__newest"))
     rows = df if keep is None else df.where(keep)
-    cond = [rows[k] == newest[k] for k in keys] + [rows[version] == newest["__newest"]]
+    cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows[version] == newest["__newest"]]
     return rows.join(newest, cond, "left_semi").dropDuplicates(keys)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app: str = "waybill") -> SparkSession:
@@ -14,6 +18,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     A checkpoint folder is only invented when the session has none configured;
     on a cluster ``spark.checkpoint.dir`` names the shared folder instead.
     """
+    # Python workers of a local session import this package from the same place.
+    parent = os.path.dirname(PACKAGE_DIR)
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([parent, *paths])
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -46,3 +55,25 @@ def checkpoint_folder(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas functions run there).
+
+    Equivalent to passing the package with ``--py-files``; needed only when the
+    cluster's Python environment does not already have it installed.
+    """
+    sc = spark.sparkContext
+    key = "waybill.shipped"
+    if sc.getLocalProperty(key) == "1":
+        return
+    folder = tempfile.mkdtemp(prefix="waybill-pkg-")
+    archive = os.path.join(folder, "waybill.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(PACKAGE_DIR):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(PACKAGE_DIR)))
+    sc.addPyFile(archive)
+    sc.setLocalProperty(key, "1")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans import dispatch_billing as billing
-from waybill.plans import (estimates, history, invoice, operations, payments, quality,
+from waybill.plans import (estimates, history, invoice, models, operations, payments, quality,
                            reconciliation, runs, settlement)
 from waybill.session import checkpoint_folder
 from waybill.sources import exports, loads
@@ -351,3 +351,27 @@ def contractor_settlement_export(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.weekly_billing_run(_t(spark, folder), RUN_DATE, BRANCH_IDS,
                                    _output_folder(spark, "weekly_billing_run"))
+
+
+# ---- models and forecasts --------------------------------------------------
+
+def failed_stop_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.failed_stop_model(_t(spark, folder),
+                                    _output_folder(spark, "failed_stop_model"))
+
+
+def reversal_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.reversal_model(_t(spark, folder), _output_folder(spark, "reversal_model"))
+
+
+def dispatch_total_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.dispatch_total_model(_t(spark, folder),
+                                       _output_folder(spark, "dispatch_total_model"))
+
+
+def charge_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.charge_anomaly_scores(_t(spark, folder))
+
+
+def dock_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.dock_delay_forecast(_t(spark, folder))

@@ -21,4 +21,6 @@ def latest_rows(df: DataFrame, keys: list[str], version: str,
     newest = df.groupBy(*keys).agg(F.max(version).alias("__newest"))
     rows = df if keep is None else df.where(keep)
     cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows[version] == newest["__newest"]]
-    return rows.join(newest, cond, "left_semi").dropDuplicates(keys)
+    # Copies are equal in every column, so a full-row distinct (a hash aggregate)
+    # removes them without a sort.
+    return rows.join(newest, cond, "left_semi").distinct()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.calendar import Week, resolve_week
-from waybill.operators.bands import band_counts
+from waybill.operators.bands import band_conditions
+from waybill.operators.grouping import group_with_spelling
 from waybill.plans.fleet import (dispatches_in_weeks, distinct_charges, distinct_stops,
                                  with_truck_branches)
 from waybill.sources.tables import Tables
@@ -35,13 +36,13 @@ def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFr
     rows = with_truck_branches(d, t, branch_ids).where(F.col("division_id").isNotNull())
     biz = t.small("businesses").select("uid", "business_code")
     rows = rows.join(biz, rows["business_uid"] == biz["uid"])
-    bands = band_counts(F.col("miles"), MILEAGE_EDGES, BAND_COLUMNS)
-    return (rows.groupBy("week_end", "dispatch_id", "_div_key", "_loc_key", "business_code",
-                         "miles")
-            .agg(F.min("division_name").alias("division_name"),
-                 F.min("location").alias("location"), *bands)
-            .select("week_end", "dispatch_id", "division_name", "location", "business_code",
-                    "miles", *BAND_COLUMNS))
+    in_band = dict(zip(BAND_COLUMNS, band_conditions(F.col("miles"), MILEAGE_EDGES)))
+    g = group_with_spelling(
+        rows, ["week_end", "dispatch_id", "_div_key", "_loc_key", "business_code", "miles"],
+        {"division_name": "division_name", "location": "location"},
+        sums={n: F.when(c, F.lit(1)) for n, c in in_band.items()})
+    return g.select("week_end", "dispatch_id", "division_name", "location", "business_code",
+                    "miles", *[F.col(n).cast("bigint").alias(n) for n in BAND_COLUMNS])
 
 
 def dispatch_mileage_bands(t: Tables, week_end: str | None = None,

@@ -20,6 +20,9 @@ from waybill.sources.tables import Tables
 
 def current_dispatches(t: Tables, keep: Column | None = None) -> DataFrame:
     """Current version of each dispatch (latest ``updated_at``), optionally filtered."""
+    if keep is None:
+        return t.memo(("current_dispatches",),
+                      lambda: latest_rows(t["dispatches"], ["dispatch_id"], "updated_at"))
     return latest_rows(t["dispatches"], ["dispatch_id"], "updated_at", keep)
 
 
@@ -41,13 +44,17 @@ def dispatches_in_weeks(t: Tables, weeks: list[Week], extra: Column | None = Non
     """Current dispatches dated in any of the weeks, tagged with their ``week_end``.
 
     A dispatch is dated in week W when its day key lies between W-6 and W in
-    text order, exactly as a single-week run for W selects it.
+    text order, exactly as a single-week run for W selects it. The relation is
+    built once per table bundle and week list, so every stage of a report
+    shares its scans and exchanges; ``extra`` filters apply on top of it.
     """
-    keep = span_filter(F.col("date_key"), weeks)
-    if extra is not None:
-        keep = keep & extra
-    d = current_dispatches(t, keep).withColumn("week_end", week_column(F.col("date_key"), weeks))
-    return d.where(F.col("week_end").isNotNull())
+    def build() -> DataFrame:
+        d = current_dispatches(t, span_filter(F.col("date_key"), weeks))
+        d = d.withColumn("week_end", week_column(F.col("date_key"), weeks))
+        return d.where(F.col("week_end").isNotNull())
+
+    d = t.memo(("dispatches_in_weeks", tuple(w.end_key for w in weeks)), build)
+    return d if extra is None else d.where(extra)
 
 
 def dispatches_in_week(t: Tables, week: Week, extra: Column | None = None) -> DataFrame:
@@ -55,13 +62,13 @@ def dispatches_in_week(t: Tables, week: Week, extra: Column | None = None) -> Da
 
 
 def distinct_stops(stops: DataFrame) -> DataFrame:
-    """Stops once each: rows sharing a ``stop_id`` are copies."""
-    return stops.dropDuplicates(["stop_id"])
+    """Stops once each: rows sharing a ``stop_id`` are copies, so a full-row distinct suffices."""
+    return stops.distinct()
 
 
 def distinct_charges(charges: DataFrame) -> DataFrame:
-    """Charges once each: rows sharing a ``charge_id`` are copies."""
-    return charges.dropDuplicates(["charge_id"])
+    """Charges once each: rows sharing a ``charge_id`` are copies, so a full-row distinct suffices."""
+    return charges.distinct()
 
 
 def trucks_by_name(t: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.calendar import Week, resolve_week
 from waybill.functions.text import text_key
-from waybill.operators.grouping import shown
+from waybill.operators.grouping import group_with_spelling
 from waybill.plans.fleet import (branch_table, dispatches_in_weeks, distinct_charges,
                                  distinct_stops, with_truck_branches)
 from waybill.sources.tables import Tables
@@ -48,12 +48,13 @@ INVOICE_COLUMNS = ["Location", "Delivery_Subtotal", "Trucks", *PIVOT_LABELS]
 def truck_location_totals(t: Tables, weeks: list[Week], instance: int = INSTANCE) -> DataFrame:
     """Per week and truck-branch location group: subtotal, dispatches, guarantees."""
     d = dispatches_in_weeks(t, weeks, F.col("instance_id") == F.lit(instance))
-    return (with_truck_branches(d, t)
-            .groupBy("week_end", "_loc_key")
-            .agg(shown("location"),
-                 F.sum("client_total").cast(AMOUNT).alias("subtotal"),
-                 F.count("dispatch_id").alias("n_dispatches"),
-                 F.sum("client_guarantee").cast(AMOUNT).alias("guarantee_amount")))
+    g = group_with_spelling(
+        with_truck_branches(d, t), ["week_end", "_loc_key"], {"location": "location"},
+        sums={"subtotal": F.col("client_total"), "guarantee_amount": F.col("client_guarantee")},
+        counts={"n_dispatches": F.col("dispatch_id")})
+    return g.select("week_end", "_loc_key", "location",
+                    F.col("subtotal").cast(AMOUNT).alias("subtotal"), "n_dispatches",
+                    F.col("guarantee_amount").cast(AMOUNT).alias("guarantee_amount"))
 
 
 def delivery_subtotals(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
@@ -97,12 +98,13 @@ def charges_by_rate_location(charges: DataFrame, t: Tables,
     b = branch_table(t, prefix="rate_")
     if division is not None:
         b = b.where(F.col("rate_division_id") == F.lit(division))
-    rows = charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
-    return (rows.groupBy("week_end", F.col("rate__loc_key").alias("_loc_key"),
-                         text_key("charge_type").alias("_name_key"))
-            .agg(F.min("rate_location").alias("location"),
-                 F.min("charge_type").alias("name"),
-                 F.sum("client_rate").cast(AMOUNT).alias("amount")))
+    rows = (charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
+            .withColumns({"_loc_key": F.col("rate__loc_key"),
+                          "_name_key": text_key("charge_type")}))
+    g = group_with_spelling(rows, ["week_end", "_loc_key", "_name_key"],
+                            {"location": "rate_location", "name": "charge_type"},
+                            sums={"amount": F.col("client_rate")})
+    return g.withColumn("amount", F.col("amount").cast(AMOUNT))
 
 
 def dispatch_accessorials(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
@@ -130,8 +132,9 @@ def adjustment_totals(t: Tables, weeks: list[Week], division: int = DIVISION,
         & F.col("type_id").isin(list(known_types)))
     b = branch_table(t).where(F.col("division_id") == F.lit(division))
     rows = adj.join(b, "branch_id").withColumn("week_end", F.col("date_key"))
-    return rows.groupBy("week_end", "_loc_key").agg(
-        shown("location"), F.sum("client_amount").cast(AMOUNT).alias("amount"))
+    g = group_with_spelling(rows, ["week_end", "_loc_key"], {"location": "location"},
+                            sums={"amount": F.col("client_amount")})
+    return g.withColumn("amount", F.col("amount").cast(AMOUNT))
 
 
 def invoice_adjustments(t: Tables, week_end: str | None = None, division: int = DIVISION,
@@ -206,8 +209,8 @@ def accessorial_pivot_all_types(t: Tables, week_end: str | None = None, as_of=No
     charges = distinct_charges(charges)
     b = branch_table(t, prefix="rate_")
     rows = charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
-    return (rows.groupBy("rate__loc_key")
-            .agg(F.min("rate_location").alias("location"),
-                 *[F.sum(F.when(F.col("charge_type_id") == F.lit(i), F.col("client_rate")))
-                   .cast(AMOUNT).alias(name) for name, i in CHARGE_TYPE_COLUMNS.items()])
-            .select("location", *CHARGE_TYPE_COLUMNS.keys()))
+    g = group_with_spelling(
+        rows, ["rate__loc_key"], {"location": "rate_location"},
+        sums={name: F.when(F.col("charge_type_id") == F.lit(i), F.col("client_rate"))
+              for name, i in CHARGE_TYPE_COLUMNS.items()})
+    return g.select("location", *[F.col(n).cast(AMOUNT).alias(n) for n in CHARGE_TYPE_COLUMNS])

@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
 # many rows they are broadcast to every task; above it Spark plans a shuffle join.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
+# Row counts of reference tables already checked in this application, by path.
+_checked_rows: dict[tuple[str, str], int] = {}
+
 
 class Tables:
     """The inputs of one run: each table read lazily with its declared schema.
@@ -71,7 +74,9 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._frames_given = set(self._frames)
         self._small: dict[str, DataFrame] = {}
+        self._memo: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
@@ -91,12 +96,27 @@ class Tables:
         """A reference table, marked for broadcast only after its row count is checked."""
         if name not in self._small:
             df = self[name]
-            n = df.count()
+            key = (self.spark.sparkContext.applicationId, self.path(name)) if (
+                self.folder and name not in self._frames_given) else None
+            if key is not None and key in _checked_rows:
+                n = _checked_rows[key]
+            else:
+                n = df.count()
+                if key is not None:
+                    _checked_rows[key] = n
             self._small[name] = F.broadcast(df) if n <= max_rows else df
         return self._small[name]
 
+    def memo(self, key: tuple, build) -> DataFrame:
+        """One DataFrame per derived relation, so every use shares one plan (and its exchanges)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables replaced."""
-        out = Tables(self.spark, self.folder, {**self._frames, **frames})
+        kept = {k: v for k, v in self._frames.items() if k not in frames}
+        out = Tables(self.spark, self.folder, {**kept, **frames})
+        out._frames_given = (self._frames_given - set(frames)) | set(frames)
         out._small = {k: v for k, v in self._small.items() if k not in frames}
         return out

@@ -78,15 +78,17 @@ def qualifying_postings(t: Tables, dealer: str = DEALER) -> DataFrame:
 def posted_transaction_ids(t: Tables, dealer: str = DEALER) -> DataFrame:
     """Transaction ids whose decimal text equals a qualifying posting's reference."""
     refs = qualifying_postings(t, dealer).select(text_key("transaction_ref").alias("_ref"))
-    refs = refs.where(F.col("_ref").isNotNull()).distinct()
-    ids = t["payment_txns"].select("transaction_id").distinct()
-    return ids.join(refs, ids["transaction_id"].cast("string") == refs["_ref"], "left_semi")
+    refs = refs.where(F.col("_ref").isNotNull())
+    ids = t["payment_txns"].select("transaction_id")
+    # Semi-join first: only matched ids are de-duplicated.
+    return (ids.join(refs, ids["transaction_id"].cast("string") == refs["_ref"], "left_semi")
+            .distinct())
 
 
 def pending_submissions(t: Tables, dealer: str = DEALER) -> DataFrame:
     """Source rows (re-read by id) with an account, unambiguous and not yet posted."""
     p = t["payment_txns"]
-    unambiguous = unambiguous_payment_txns(t).select("transaction_id").distinct()
+    unambiguous = unambiguous_payment_txns(t).select("transaction_id")
     posted = posted_transaction_ids(t, dealer)
     rows = (p.join(unambiguous, "transaction_id", "left_semi")
             .join(posted, "transaction_id", "left_anti"))

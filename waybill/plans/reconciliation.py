@@ -22,16 +22,17 @@ from waybill.sources.tables import Tables
 
 
 def orphan_postings(t: Tables) -> DataFrame:
-    """Postings whose reference is NULL, NA, or names no transaction, with the reason."""
+    """Postings whose reference is NULL, NA, or names no transaction, with the reason.
+
+    One anti-join finds them all: a NULL or NA reference never equals an id's text.
+    """
     pp = t["posted_payments"]
-    ids = (t["payment_txns"].select(F.col("transaction_id").cast("string").alias("_id"))
-           .distinct())
-    rows = pp.join(ids, text_key(pp["transaction_ref"]) == ids["_id"], "left")
+    ids = t["payment_txns"].select(F.col("transaction_id").cast("string").alias("_id"))
+    orphans = pp.join(ids, text_key(pp["transaction_ref"]) == ids["_id"], "left_anti")
     reason = (F.when(F.col("transaction_ref").isNull(), F.lit("null_ref"))
               .when(text_key("transaction_ref") == F.lit("na"), F.lit("na_ref"))
-              .when(F.col("_id").isNull(), F.lit("no_transaction")))
-    return (rows.select(*pp.columns, reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+              .otherwise(F.lit("no_transaction")))
+    return orphans.select(*pp.columns, reason.alias("reason"))
 
 
 def accounts_missing(t: Tables) -> DataFrame:

@@ -61,7 +61,7 @@ class KeyedResults:
             raise ValueError("schema of an empty result store is unknown")
         stored = read_or_empty(spark, self.folder,
                                T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-        return latest_rows(stored, self.keys, BATCH).drop(BATCH)
+        return latest_rows(stored, self.keys, BATCH, null_keys=True).drop(BATCH)
 
 
 class BatchLog:

@@ -12,6 +12,7 @@ from tests.compare import rows_of
 from tests.conftest import data_root
 from waybill.plans import estimates, invoice, operations, payments, runs, settlement
 from waybill.sources import exports, loads
+from waybill.sources.publish import latest_version, read_latest
 from waybill.sources.tables import SCHEMAS, Tables
 
 
@@ -40,12 +41,15 @@ def test_payment_load_quarantines_with_the_first_failed_rule(spark):
     out = _scratch()
     valid = loads.load_payment_txns(raw, f"{out}/clean", f"{out}/bad")
     assert sorted(r["transaction_id"] for r in valid.collect()) == [1, 6]
-    reasons = {r["transaction_id"]: r["reason"] for r in spark.read.parquet(f"{out}/bad").collect()}
+    reasons = {r["transaction_id"]: r["reason"] for r in read_latest(spark, f"{out}/bad").collect()}
     assert reasons == {None: "transaction_id_null", 2: "hps_number_blank", 3: "tr_date_invalid",
                        4: "ap_int_invalid", 5: "ap_cur_invalid"}
-    assert glob.glob(f"{out}/clean/year=2017/month=11/*.parquet")
+    first = latest_version(spark, f"{out}/clean")
+    assert glob.glob(f"{first}/year=2017/month=11/*.parquet")
     loads.load_payment_txns(raw, f"{out}/clean")
-    assert spark.read.parquet(f"{out}/clean").count() == 2
+    assert latest_version(spark, f"{out}/clean") != first
+    assert read_latest(spark, f"{out}/clean").count() == 2
+    assert os.path.isdir(first)  # the earlier version is kept, only superseded
 
 
 def test_charge_load_keeps_each_valid_charge_once(spark, tables):
@@ -69,28 +73,29 @@ def _read_csv_rows(folder):
     return header, rows
 
 
-def test_settlement_export_round_trip_and_replace(tables):
+def test_settlement_export_round_trip_and_replace(spark, tables):
     out = _scratch()
     lines = settlement.contractor_settlement(tables, "20171104")
     exports.export_settlement(lines, "20171104", out)
     exports.export_settlement(settlement.contractor_settlement(tables, "20171028"), "20171028", out)
     exports.export_settlement(lines, "20171104", out)  # re-run replaces
-    header, rows = _read_csv_rows(f"{out}/week_end=20171104")
+    header, rows = _read_csv_rows(latest_version(spark, f"{out}/week_end=20171104"))
     assert header == ["RefNumber", "BusinessId", "Transaction Date", "Description", "Item",
                       "Price", "AR Account", "Class"]
     assert len(rows) == lines.count()
     assert all(r[5] == "" or len(r[5].split(".")[1]) == 2 for r in rows)
-    assert os.path.isdir(f"{out}/week_end=20171028")
+    assert latest_version(spark, f"{out}/week_end=20171028") is not None
 
 
-def test_payment_export_writes_a_folder_per_batch(tables):
+def test_payment_export_writes_a_folder_per_batch(spark, tables):
     out = _scratch()
     records = payments.payment_submission_all_batches(tables)
     exports.export_payment_batches(records, "2017-11-08", out)
     exports.export_payment_batches(records, "2017-11-08", out)
     total = 0
     for b in range(1, 5):
-        header, rows = _read_csv_rows(f"{out}/run_date=2017-11-08/batch_no={b}")
+        version = latest_version(spark, f"{out}/run_date=2017-11-08")
+        header, rows = _read_csv_rows(f"{version}/batch_no={b}")
         assert header == ["AccountNumber", "TRDATE", "IsReversal", "Amount", "Reference",
                           "Comment", "Deposit", "PaymentType", "PayeeInfo", "Batch"]
         assert {r[9] for r in rows} == {str(b)}

@@ -17,6 +17,7 @@ from waybill.plans import (estimates, history, invoice, models, operations, paym
                            reconciliation, runs, settlement)
 from waybill.session import checkpoint_folder
 from waybill.sources import exports, loads
+from waybill.sources.publish import read_latest
 from waybill.sources.tables import Tables
 
 WEEK_END = "20171104"
@@ -324,7 +325,7 @@ def payment_txn_load(spark: SparkSession, folder: str) -> DataFrame:
     out = _output_folder(spark, "payment_txn_load")
     raw = loads.read_declared(spark, f"{folder}/payment_txns.parquet", "payment_txns")
     loads.load_payment_txns(raw, f"{out}/clean", f"{out}/quarantine")
-    return loads.read_declared(spark, f"{out}/clean", "payment_txns").select(*raw.columns)
+    return read_latest(spark, f"{out}/clean").select(*raw.columns)
 
 
 def charge_load_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,8 +333,7 @@ def charge_load_validation(spark: SparkSession, folder: str) -> DataFrame:
     raw = loads.read_declared(spark, f"{folder}/accessorial_charges.parquet",
                               "accessorial_charges")
     loads.load_charges(raw, f"{out}/clean", f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean")
-    return clean.select(*raw.columns)
+    return read_latest(spark, f"{out}/clean").select(*raw.columns)
 
 
 def payment_batch_export(spark: SparkSession, folder: str) -> DataFrame:

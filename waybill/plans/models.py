@@ -4,7 +4,7 @@ Models are Spark ML pipelines, trained and scored on the cluster. Rows whose
 id ends in 0 are held out and scored; the rest train. High-cardinality keys
 (trucks, contractors, borrowers) enter as smoothed mean encodings computed from
 the training rows only, so no held-out label leaks into a feature. Fitted
-pipelines can be saved for scoring new rows later.
+pipelines can be saved (to a new path) for scoring new rows later.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def failed_stop_model(t: Tables, model_path: str | None = None) -> DataFrame:
     model = _fit(rows.where(train), features, "failed",
                  LogisticRegression(labelCol="failed", regParam=0.001, maxIter=100))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(_prepared(rows.where(~train), features))
     return scored.select("stop_id", vector_to_array("probability")[1].alias("p_fail"))
 
@@ -156,7 +156,7 @@ def reversal_model(t: Tables, model_path: str | None = None) -> DataFrame:
     model = _fit(rows.where(train), features, "reversed",
                  LogisticRegression(labelCol="reversed", regParam=0.001, maxIter=100))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(_prepared(rows.where(~train), features))
     return scored.select("transaction_id", "loaded_at",
                          vector_to_array("probability")[1].alias("p_reversed"))
@@ -186,7 +186,7 @@ def dispatch_total_model(t: Tables, model_path: str | None = None) -> DataFrame:
     model = _fit(rows.where(train), features, "total",
                  GBTRegressor(labelCol="total", maxIter=60, maxDepth=5, seed=7))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(_prepared(rows.where(~train), features))
     return scored.select("dispatch_id", F.col("prediction").alias("predicted_total"))
 

@@ -2,8 +2,9 @@
 
 From a run date the run derives the billing week (the last completed week) and
 the settlement week (one week earlier, as settlement runs a week behind). Each
-report is written under ``<root>/<report>/week_end=<W>`` and, only after that
-write has committed, a completion record is added under ``<root>/_completed``.
+report is published under ``<root>/<report>/week_end=<W>`` (a new version per
+run, nothing deleted) and, only after that write has committed, a completion
+record with the version's path is added under ``<root>/_completed``.
 A re-run for the same date skips reports already completed, so a run stopped
 part-way redoes only what it had not finished; ``force=True`` rewrites all.
 The clock is never read inside a report: everything derives from ``as_of``.
@@ -22,11 +23,13 @@ from waybill.functions.calendar import billing_week
 from waybill.plans.dispatch_billing import dispatch_billing
 from waybill.plans.invoice import location_invoice
 from waybill.plans.settlement import contractor_settlement
+from waybill.sources.publish import publish
 from waybill.sources.tables import Tables
 
 COMPLETION_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("week_end", T.StringType()),
-    T.StructField("n_rows", T.LongType()), T.StructField("written_at", T.TimestampType())])
+    T.StructField("n_rows", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("written_at", T.TimestampType())])
 
 
 def _completed(t: Tables, root: str) -> DataFrame:
@@ -52,11 +55,10 @@ def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int], r
     for report, week_end, build in plan:
         if not force and (report, week_end) in done:
             continue
-        target = f"{root}/{report}/week_end={week_end}"
-        build().write.mode("overwrite").parquet(target)
-        n = t.spark.read.parquet(target).count()
+        path = publish(build(), f"{root}/{report}/week_end={week_end}")
+        n = t.spark.read.parquet(path).count()
         marker = t.spark.createDataFrame(
-            [(report, week_end, n, dt.datetime.now(dt.timezone.utc))], COMPLETION_SCHEMA)
+            [(report, week_end, n, path, dt.datetime.now(dt.timezone.utc))], COMPLETION_SCHEMA)
         marker.write.mode("append").parquet(f"{root}/_completed")
     wanted = t.spark.createDataFrame([(r, w) for r, w, _ in plan], "report string, week_end string")
     latest = (_completed(t, root).groupBy("report", "week_end")

@@ -2,9 +2,9 @@
 
 A row is checked against an ordered list of rules; the first rule it fails is
 its quarantine reason. Valid rows are de-duplicated (exact repeats once) and
-can be written partitioned; writes use dynamic partition overwrite, so loading
-the same files again replaces the partitions they produced instead of adding
-to them, and partitions of other files are left alone.
+can be published partitioned. Each load publishes a new version of its output
+folder, so loading the same files again replaces what readers see instead of
+adding to it, and no earlier file is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import parse_day_key
 from waybill.functions.numbers import is_decimal_text
 from waybill.functions.text import text_key
+from waybill.sources.publish import publish
 from waybill.sources.reference import CHARGE_TYPES
 from waybill.sources.tables import SCHEMAS
 
@@ -44,13 +45,6 @@ def split_valid(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFra
     return valid, tagged.where(F.col("reason").isNotNull())
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                     **options) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**options).partitionBy(*partition_by).format(fmt).save(path))
-
-
 # ---- payment transactions --------------------------------------------------
 
 def payment_txn_rules() -> list[tuple[str, Column]]:
@@ -75,10 +69,10 @@ def load_payment_txns(raw: DataFrame, output: str | None = None,
     valid = valid.distinct()
     if output is not None:
         d = parse_day_key("tr_date")
-        write_partitions(valid.withColumns({"year": F.year(d), "month": F.month(d)}), output,
-                         ["year", "month"])
+        publish(valid.withColumns({"year": F.year(d), "month": F.month(d)}), output,
+                partition_by=["year", "month"])
     if quarantine is not None:
-        bad.write.mode("overwrite").parquet(quarantine)
+        publish(bad, quarantine)
     return valid
 
 
@@ -121,7 +115,7 @@ def load_charges(raw: DataFrame, output: str | None = None,
     valid, bad = split_valid(raw, charge_rules())
     valid = valid.withColumn("charge_type", _canonical_name(F.col("charge_type_id"))).distinct()
     if output is not None:
-        write_partitions(valid, output, ["charge_level"])
+        publish(valid, output, partition_by=["charge_level"])
     if quarantine is not None:
-        bad.write.mode("overwrite").parquet(quarantine)
+        publish(bad, quarantine)
     return valid

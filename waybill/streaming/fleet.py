@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from waybill.functions.calendar import YEAR_2017, Week, week_of_key
 from waybill.plans.invoice import INSTANCE, truck_location_totals
 from waybill.sources.tables import SCHEMAS, Tables
-from waybill.streaming.stores import BatchLog, KeyedResults, read_landing, run_until_caught_up
+from waybill.streaming.stores import (BATCH, BatchLog, KeyedResults, read_landing,
+                                      run_until_caught_up)
 
 COMPENSATION_VALUES = ["payback_amount", "vehicle_deposit", "bond_deposit", "admin_fee",
                        "truck_amount"]
@@ -86,9 +87,10 @@ def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables
 
     Every micro-batch logs its dispatch versions, then recomputes the subtotals
     of the weeks it touched (the weeks of its versions and of the versions they
-    replace) from all versions logged so far, and overwrites those weeks'
-    partitions. A week left with no rows keeps a marker row so its old figures
-    disappear. Replaying a batch recomputes the same weeks from the same log.
+    replace) from all versions logged so far, and appends them under the week
+    and batch. Readers take each week's figures from its latest batch; a week
+    left with no rows gets a marker row so its old figures disappear. Replaying
+    a batch appends the same figures again, which collapse on read.
     """
     weeks = [Week.ending(w) for w in (week_ends or YEAR_2017)]
     log = BatchLog(f"{state}/versions", SCHEMAS["dispatches"])
@@ -112,12 +114,16 @@ def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables
                              F.lit(True).alias("_present"))
         markers = spark.createDataFrame([(w, None, None, None, False) for w in touched_keys],
                                         SUBTOTAL_SCHEMA)
-        out = rows.unionByName(markers)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_end").parquet(results))
+        out = rows.unionByName(markers).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        out.write.mode("append").partitionBy("week_end", BATCH).parquet(results)
 
     stream = read_landing(spark, landing, "dispatches")
     run_until_caught_up(stream.writeStream.foreachBatch(run_batch), checkpoint)
-    stored = spark.read.schema(SUBTOTAL_SCHEMA).parquet(results)
-    return stored.where(F.col("_present")).drop("_present").select(
-        "week_end", "location", "subtotal", "n_dispatches")
+    stored = spark.read.schema(
+        T.StructType([*SUBTOTAL_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    ).parquet(results)
+    last = stored.groupBy("week_end").agg(F.max(BATCH).alias("__last"))
+    latest = stored.join(last, [stored["week_end"] == last["week_end"],
+                                stored[BATCH] == last["__last"]], "left_semi")
+    return (latest.where(F.col("_present")).drop("_present", BATCH).distinct()
+            .select("week_end", "location", "subtotal", "n_dispatches"))

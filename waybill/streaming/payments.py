@@ -122,7 +122,8 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
     Each micro-batch's rows are logged by batch id; the upload is computed over
     everything landed up to that batch, minus ids sent by earlier batches, and
     written under the batch's id together with the ids it sends. A replayed
-    batch rewrites the same upload and ledger entries, so nothing is sent twice.
+    batch writes a new attempt of the same upload and ledger entries, which
+    replaces the earlier attempt for readers, so nothing is sent twice.
     """
     landed = BatchLog(f"{state}/landed", SCHEMAS["payment_txns"])
     sent = BatchLog(f"{state}/sent", T.StructType([T.StructField("Reference", T.LongType())]))
@@ -141,4 +142,4 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
 
     stream = read_landing(spark, landing, "payment_txns")
     run_until_caught_up(stream.writeStream.foreachBatch(run_batch), checkpoint)
-    return spark.read.parquet(uploads)
+    return sends.read(spark)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.operators.current import latest_rows
-from waybill.sources.loads import write_partitions
 from waybill.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -41,9 +43,10 @@ def read_or_empty(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
 class KeyedResults:
     """A result table maintained by micro-batches, one row per key.
 
-    Each micro-batch's changed rows are written to ``batch_id=<id>``; replaying a
-    batch after a restart overwrites exactly that partition. The current value
-    of a key is its row from the highest batch.
+    Each micro-batch appends its changed rows under ``batch_id=<id>``; nothing
+    is ever removed. The current value of a key is its row from the highest
+    batch; a batch replayed after a restart appends the same rows again, and
+    those copies collapse when the table is read.
     """
 
     def __init__(self, folder: str, keys: list[str]):
@@ -53,7 +56,8 @@ class KeyedResults:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         self._schema = df.schema
-        write_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), self.folder, [BATCH])
+        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy(BATCH).parquet(self.folder))
 
     def current(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or self._schema
@@ -64,19 +68,44 @@ class KeyedResults:
         return latest_rows(stored, self.keys, BATCH, null_keys=True).drop(BATCH)
 
 
+ATTEMPT = "attempt"
+
+
+def _attempt_stamp() -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class BatchLog:
-    """Rows of every micro-batch kept by batch id, so a batch can be replayed exactly."""
+    """Rows of every micro-batch kept by batch id, so a batch can be replayed exactly.
+
+    Each write of a batch is a new attempt folder; readers take the latest
+    attempt of each batch, so a replay replaces its batch without deleting it.
+    """
 
     def __init__(self, folder: str, schema: T.StructType | None = None):
         self.folder = folder
         self.schema = schema
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        write_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), self.folder, [BATCH])
+        (df.withColumns({BATCH: F.lit(batch_id).cast("long"), ATTEMPT: F.lit(_attempt_stamp())})
+         .write.mode("append").partitionBy(BATCH, ATTEMPT).parquet(self.folder))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        extra = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        if self.schema is not None:
+            return read_or_empty(spark, self.folder, T.StructType([*self.schema.fields, *extra]))
+        return spark.read.parquet(self.folder)
+
+    def read(self, spark: SparkSession, upto: int | None = None,
+             include: bool = True) -> DataFrame:
+        stored = self._stored(spark)
+        if upto is not None:
+            stored = stored.where(F.col(BATCH) <= upto if include else F.col(BATCH) < upto)
+        last = stored.groupBy(BATCH).agg(F.max(ATTEMPT).alias("__last"))
+        kept = stored.join(last, [stored[BATCH] == last[BATCH], stored[ATTEMPT] == last["__last"]],
+                           "left_semi")
+        return kept.drop(ATTEMPT)
 
     def upto(self, spark: SparkSession, batch_id: int, include: bool = True) -> DataFrame:
-        stored = read_or_empty(
-            spark, self.folder,
-            T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
-        cond = F.col(BATCH) <= batch_id if include else F.col(BATCH) < batch_id
-        return stored.where(cond).drop(BATCH)
+        return self.read(spark, batch_id, include).drop(BATCH)

@@ -141,6 +141,10 @@ def payment_records(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_records(_t(spark, folder))
 
 
+def payment_batch_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_batch_balance(_t(spark, folder))
+
+
 def balanced_ordered_batches(spark: SparkSession, folder: str) -> DataFrame:
     return payments.balanced_ordered_batches(_t(spark, folder))
 

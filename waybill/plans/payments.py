@@ -151,6 +151,16 @@ def payment_submission(t: Tables, dealer: str = DEALER, n: int = BATCHES, batch:
     return out if batch is None else out.where(F.col("Batch") == F.lit(batch))
 
 
+def payment_batch_balance(t: Tables, dealer: str = DEALER, n: int = BATCHES) -> DataFrame:
+    """Rows and money per upload batch and payment type, to check a batch before sending."""
+    batches = payment_submission_all_batches(t, dealer, n)
+    return (batches.groupBy("Batch", "PaymentType")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count("Amount").alias("n_amounts"),
+                 F.sum("Amount").cast("decimal(29,0)").alias("amount"),
+                 F.countDistinct("AccountNumber").alias("n_accounts")))
+
+
 def balanced_ordered_batches(t: Tables, n: int = BATCHES) -> DataFrame:
     """Every payment row numbered into ``n`` batches by borrower, id and load time."""
     p = t["payment_txns"].select("transaction_id", "loaded_at",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waybill.functions.numbers import rounded_sum, whole_number
 from waybill.functions.text import concat_strict, is_blank, iso_from_day_key, text_eq, text_key
 from waybill.operators.batches import balanced_batches
+from waybill.operators.skew import salted_join
 from waybill.sources.tables import Tables
 
 DEALER = "27506"
@@ -92,11 +93,28 @@ def pending_submissions(t: Tables, dealer: str = DEALER) -> DataFrame:
     posted = posted_transaction_ids(t, dealer)
     rows = (p.join(unambiguous, "transaction_id", "left_semi")
             .join(posted, "transaction_id", "left_anti"))
-    accounts = t["account_refs"].select(text_key("hps").alias("_hps_key"), "account_number")
-    rows = rows.join(accounts, text_key(rows["hps_number"]) == accounts["_hps_key"])
+    rows = join_accounts(t, rows, "inner")
     return rows.select(*TXN_COLUMNS, "account_number")
 
 
+def join_accounts(t: Tables, rows: DataFrame, how: str, keys_only: bool = False) -> DataFrame:
+    """Rows with their borrower's account rows (text rule on the borrower number).
+
+    With ``keys_only`` the rows meet the distinct borrower keys that have an
+    account (column ``_hps_key``), so no row is repeated. A borrower may hold a
+    large share of all rows: when the account table is small enough it is
+    broadcast; otherwise hot borrowers are spread over salt buckets so no
+    single task receives all their rows.
+    """
+    accounts = t["account_refs"].select(text_key("hps").alias("_hps_key"), "account_number")
+    if keys_only:
+        accounts = accounts.select("_hps_key").distinct()
+    if t.fits_broadcast("account_refs"):
+        return rows.join(F.broadcast(accounts), text_key(rows["hps_number"]) == accounts["_hps_key"],
+                         how)
+    return salted_join(rows, accounts, text_key(F.col("hps_number")), F.col("_hps_key"), how)
+
+
 def payment_type(tr_code: Column, tr_amt: Column) -> Column:
     """PRNDRADJ / PRNCRADJ for ST or RT adjustments by the sign of the rounded amount."""
     adjustment = text_key(tr_code).isin("st", "rt")

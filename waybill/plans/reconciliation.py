@@ -15,9 +15,9 @@ from waybill.functions.calendar import day_key, saturday_on_or_after
 from waybill.functions.numbers import rounded_sum
 from waybill.functions.text import text_key
 from waybill.operators.graph import component_members, connected_components
-from waybill.plans.payments import (DEALER, eligible_payment_txns, payment_duplicate_keys,
-                                    payment_key, payment_type, posted_transaction_ids,
-                                    qualifying_postings)
+from waybill.plans.payments import (DEALER, eligible_payment_txns, join_accounts,
+                                    payment_duplicate_keys, payment_key, payment_type,
+                                    posted_transaction_ids, qualifying_postings)
 from waybill.sources.tables import Tables
 
 
@@ -79,8 +79,7 @@ def payment_reconciliation_status(t: Tables, dealer: str = DEALER) -> DataFrame:
     per_id_eligible = e.groupBy("transaction_id").agg(
         F.lit(True).alias("_any_eligible"),
         F.max(F.col("_dup").isNull()).alias("_any_unambiguous"))
-    accounts = t["account_refs"].select(text_key("hps").alias("_hps_key")).distinct()
-    rows = p.join(accounts, text_key(p["hps_number"]) == accounts["_hps_key"], "left")
+    rows = join_accounts(t, p, "left", keys_only=True)
     per_id = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("_hps_key").isNotNull()).alias("_any_account"))

@@ -70,8 +70,10 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None,
+                 broadcast_rows: int = DIMENSION_BROADCAST_ROWS):
         self.spark = spark
+        self.broadcast_rows = broadcast_rows
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._frames_given = set(self._frames)
@@ -79,8 +81,9 @@ class Tables:
         self._memo: dict[tuple, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
-        return cls(spark, None, frames)
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame],
+           broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> "Tables":
+        return cls(spark, None, frames, broadcast_rows)
 
     def path(self, name: str) -> str:
         if self.folder is None:
@@ -92,19 +95,27 @@ class Tables:
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
-    def small(self, name: str, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    def rows(self, name: str) -> int:
+        """Row count of a table, counted once per application for tables read from a folder."""
+        key = (self.spark.sparkContext.applicationId, self.path(name)) if (
+            self.folder and name not in self._frames_given) else None
+        if key is not None and key in _checked_rows:
+            return _checked_rows[key]
+        n = self[name].count()
+        if key is not None:
+            _checked_rows[key] = n
+        return n
+
+    def fits_broadcast(self, name: str, max_rows: int | None = None) -> bool:
+        """Whether a table is small enough to broadcast (its row count is checked)."""
+        limit = self.broadcast_rows if max_rows is None else max_rows
+        return self.rows(name) <= limit
+
+    def small(self, name: str, max_rows: int | None = None) -> DataFrame:
         """A reference table, marked for broadcast only after its row count is checked."""
         if name not in self._small:
             df = self[name]
-            key = (self.spark.sparkContext.applicationId, self.path(name)) if (
-                self.folder and name not in self._frames_given) else None
-            if key is not None and key in _checked_rows:
-                n = _checked_rows[key]
-            else:
-                n = df.count()
-                if key is not None:
-                    _checked_rows[key] = n
-            self._small[name] = F.broadcast(df) if n <= max_rows else df
+            self._small[name] = F.broadcast(df) if self.fits_broadcast(name, max_rows) else df
         return self._small[name]
 
     def memo(self, key: tuple, build) -> DataFrame:
@@ -116,7 +127,7 @@ class Tables:
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables replaced."""
         kept = {k: v for k, v in self._frames.items() if k not in frames}
-        out = Tables(self.spark, self.folder, {**kept, **frames})
+        out = Tables(self.spark, self.folder, {**kept, **frames}, self.broadcast_rows)
         out._frames_given = (self._frames_given - set(frames)) | set(frames)
         out._small = {k: v for k, v in self._small.items() if k not in frames}
         return out

@@ -34,3 +34,15 @@ def test_payment_jobs_agree_without_broadcast(spark, job):
     broadcast = job(Tables(spark, folder))
     salted = job(Tables(spark, folder, broadcast_rows=0))
     assert rows_of(salted.collect()) == rows_of(broadcast.collect())
+
+
+@pytest.mark.parametrize("name", ["location_invoice", "dispatch_billing", "contractor_settlement"])
+def test_reports_agree_without_broadcast(spark, name):
+    from waybill.plans import dispatch_billing, invoice, settlement
+    job = {"location_invoice": lambda t: invoice.location_invoice(t, "20171104"),
+           "dispatch_billing": lambda t: dispatch_billing.dispatch_billing(
+               t, "20171104", [1, 2, 3, 4, 5]),
+           "contractor_settlement": lambda t: settlement.contractor_settlement(t, "20171104")}[name]
+    folder = os.path.join(data_root(), "odd")
+    assert rows_of(job(Tables(spark, folder, broadcast_rows=0)).collect()) == \
+        rows_of(job(Tables(spark, folder)).collect())

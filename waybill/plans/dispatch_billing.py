@@ -17,7 +17,7 @@ from waybill.functions.calendar import Week, resolve_week
 from waybill.operators.bands import band_conditions
 from waybill.operators.grouping import group_with_spelling
 from waybill.plans.fleet import (dispatches_in_weeks, distinct_charges, distinct_stops,
-                                 with_truck_branches)
+                                 with_businesses, with_truck_branches)
 from waybill.sources.tables import Tables
 
 # Mileage band edges: [0, 201), [201, 251), [251, 301), [301, inf).
@@ -34,8 +34,7 @@ def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFr
     """Band counts per week, dispatch, division, location and contractor."""
     d = dispatches_in_weeks(t, weeks)
     rows = with_truck_branches(d, t, branch_ids).where(F.col("division_id").isNotNull())
-    biz = t.small("businesses").select("uid", "business_code")
-    rows = rows.join(biz, rows["business_uid"] == biz["uid"])
+    rows = with_businesses(rows, t)
     in_band = dict(zip(BAND_COLUMNS, band_conditions(F.col("miles"), MILEAGE_EDGES)))
     g = group_with_spelling(
         rows, ["week_end", "dispatch_id", "_div_key", "_loc_key", "business_code", "miles"],

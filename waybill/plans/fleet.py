@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import Week, week_of_key
 from waybill.functions.text import text_key
 from waybill.operators.current import latest_rows
+from waybill.operators.skew import salted_join
 from waybill.sources.tables import Tables
 
 
@@ -71,9 +72,22 @@ def distinct_charges(charges: DataFrame) -> DataFrame:
     return charges.distinct()
 
 
+def join_reference(t: Tables, rows: DataFrame, name: str, ref: DataFrame, rows_key: Column,
+                   ref_key: Column, how: str = "inner") -> DataFrame:
+    """Join activity rows to a reference table derived from table ``name``.
+
+    The reference side is broadcast when its row count is within the broadcast
+    limit; otherwise hot keys (one truck or contractor with a large share of
+    the rows) are spread over salt buckets before the shuffle join.
+    """
+    if t.fits_broadcast(name):
+        return rows.join(F.broadcast(ref), rows_key == ref_key, how)
+    return salted_join(rows, ref, rows_key, ref_key, how)
+
+
 def trucks_by_name(t: Tables) -> DataFrame:
     """Trucks with their name's comparison key, ready to match dispatch names."""
-    return t.small("trucks").select(
+    return t["trucks"].select(
         text_key("truck_name").alias("_truck_key"),
         F.col("instance_id").alias("truck_instance_id"),
         F.col("branch_id").alias("truck_branch_id"))
@@ -93,8 +107,14 @@ def branch_table(t: Tables, prefix: str = "") -> DataFrame:
 
 def with_trucks(dispatches: DataFrame, t: Tables) -> DataFrame:
     """Each dispatch once per truck whose name text-matches its service unit name."""
-    trucks = trucks_by_name(t)
-    return dispatches.join(trucks, text_key(dispatches["service_unit_name"]) == trucks["_truck_key"])
+    return join_reference(t, dispatches, "trucks", trucks_by_name(t),
+                          text_key(F.col("service_unit_name")), F.col("_truck_key"))
+
+
+def with_businesses(rows: DataFrame, t: Tables) -> DataFrame:
+    """Rows joined to their contractor (``business_uid`` = ``uid``)."""
+    biz = t["businesses"].select("uid", "business_code")
+    return join_reference(t, rows, "businesses", biz, F.col("business_uid"), F.col("uid"))
 
 
 def with_truck_branches(dispatches: DataFrame, t: Tables,

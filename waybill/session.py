@@ -57,15 +57,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
+_shipped: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas functions run there).
 
     Equivalent to passing the package with ``--py-files``; needed only when the
-    cluster's Python environment does not already have it installed.
+    cluster's Python environment does not already have it installed. Ships once
+    per application.
     """
     sc = spark.sparkContext
-    key = "waybill.shipped"
-    if sc.getLocalProperty(key) == "1":
+    if sc.applicationId in _shipped:
         return
     folder = tempfile.mkdtemp(prefix="waybill-pkg-")
     archive = os.path.join(folder, "waybill.zip")
@@ -76,4 +79,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(PACKAGE_DIR)))
     sc.addPyFile(archive)
-    sc.setLocalProperty(key, "1")
+    _shipped.add(sc.applicationId)

@@ -90,9 +90,11 @@ def pending_submissions(t: Tables, dealer: str = DEALER) -> DataFrame:
     """Source rows (re-read by id) with an account, unambiguous and not yet posted."""
     p = t["payment_txns"]
     unambiguous = unambiguous_payment_txns(t).select("transaction_id")
-    posted = posted_transaction_ids(t, dealer)
+    # Whether an id is posted depends only on its own text, so the rows meet the
+    # qualifying references directly (no separate pass for the posted ids).
+    refs = qualifying_postings(t, dealer).select(text_key("transaction_ref").alias("_ref"))
     rows = (p.join(unambiguous, "transaction_id", "left_semi")
-            .join(posted, "transaction_id", "left_anti"))
+            .join(refs, F.col("transaction_id").cast("string") == F.col("_ref"), "left_anti"))
     rows = join_accounts(t, rows, "inner")
     return rows.select(*TXN_COLUMNS, "account_number")
 

@@ -65,40 +65,63 @@ _checked_rows: dict[tuple[str, str], int] = {}
 class Tables:
     """The inputs of one run: each table read lazily with its declared schema.
 
-    ``Tables(spark, folder)`` reads ``{folder}/{name}.parquet``;
+    ``Tables(spark, folder)`` reads ``{folder}/{name}.parquet`` (or ``.csv``,
+    ``.json``, ``.orc`` with ``fmt``); ``Tables.from_catalog(spark, "db")`` reads
+    catalog tables ``db.<name>`` (for example bucketed or partitioned tables);
     ``Tables.of(spark, frames)`` wraps DataFrames built elsewhere (tests, streams).
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  frames: dict[str, DataFrame] | None = None,
-                 broadcast_rows: int = DIMENSION_BROADCAST_ROWS):
+                 broadcast_rows: int = DIMENSION_BROADCAST_ROWS, fmt: str = "parquet",
+                 catalog: str | None = None):
         self.spark = spark
         self.broadcast_rows = broadcast_rows
+        self.fmt = fmt
+        self.catalog = catalog
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._frames_given = set(self._frames)
         self._small: dict[str, DataFrame] = {}
         self._memo: dict[tuple, DataFrame] = {}
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, catalog: str = "",
+                     broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> "Tables":
+        """Tables of the session catalog, ``<catalog>.<name>`` (or plain names)."""
+        return cls(spark, None, None, broadcast_rows, catalog=catalog)
+
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame],
            broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> "Tables":
         return cls(spark, None, frames, broadcast_rows)
 
     def path(self, name: str) -> str:
+        if self.catalog is not None:
+            return f"{self.catalog}.{name}" if self.catalog else name
         if self.folder is None:
             raise KeyError(f"table {name} was not supplied")
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{self.fmt}"
+
+    def _read(self, name: str) -> DataFrame:
+        schema = SCHEMAS[name]
+        if self.catalog is not None:
+            df = self.spark.table(self.path(name))
+            return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        reader = self.spark.read.schema(schema).format(self.fmt)
+        if self.fmt == "csv":
+            reader = reader.option("header", True)
+        return reader.load(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def rows(self, name: str) -> int:
         """Row count of a table, counted once per application for tables read from a folder."""
         key = (self.spark.sparkContext.applicationId, self.path(name)) if (
-            self.folder and name not in self._frames_given) else None
+            self.folder and self.catalog is None and name not in self._frames_given) else None
         if key is not None and key in _checked_rows:
             return _checked_rows[key]
         n = self[name].count()
@@ -127,7 +150,8 @@ class Tables:
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables replaced."""
         kept = {k: v for k, v in self._frames.items() if k not in frames}
-        out = Tables(self.spark, self.folder, {**kept, **frames}, self.broadcast_rows)
+        out = Tables(self.spark, self.folder, {**kept, **frames}, self.broadcast_rows, self.fmt,
+                     self.catalog)
         out._frames_given = (self._frames_given - set(frames)) | set(frames)
         out._small = {k: v for k, v in self._small.items() if k not in frames}
         return out

@@ -100,3 +100,12 @@ def test_grouping_by_text_matched_labels(spark):
     assert got == {"reno": ("Reno", 3, 2), None: (None, 7, 2), "troy": ("Troy", None, 0)}
     simple = keyed.groupBy("_k_loc").agg(shown("loc")).collect()
     assert {r["_k_loc"]: r["loc"] for r in simple}["reno"] == "Reno"
+
+
+def test_recommended_conf_scales_with_input():
+    from waybill.session import recommended_conf
+    small = recommended_conf(1 << 30, 8)
+    big = recommended_conf(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -43,6 +43,29 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+def recommended_conf(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of input
+    (at least two waves of tasks) and adaptive execution coalesces or splits
+    them from runtime sizes; skewed join partitions are split; scans read
+    256 MB splits; streaming state lives in RocksDB so large key sets spill to disk.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; required for lineage cuts."""
     sc = spark.sparkContext

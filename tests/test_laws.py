@@ -172,3 +172,23 @@ def test_compensation_long_sums_back_to_the_source(tables):
 
 def test_weeks_of_the_year_are_the_52_saturdays():
     assert len(YEAR_2017) == 52 and YEAR_2017[0] == "20170107" and YEAR_2017[-1] == "20171230"
+
+
+def test_stored_tables_merge_batches_idempotently(tables, spark):
+    import tempfile
+    d = tables["dispatches"]
+    early = d.where(F.col("updated_at") < F.lit("2017-07-01").cast("timestamp_ntz"))
+    late = d.where(F.col("updated_at") >= F.lit("2017-07-01").cast("timestamp_ntz"))
+    folder = tempfile.mkdtemp(prefix="waybill-table-")
+    operations.merge_dispatches_into(spark, folder, late)
+    operations.merge_dispatches_into(spark, folder, early)
+    final = operations.merge_dispatches_into(spark, folder, late)
+    assert rows_of(final.collect()) == rows_of(operations.merge_dispatch_versions(None, d).collect())
+    pp = tables["posted_payments"]
+    ledger_folder = tempfile.mkdtemp(prefix="waybill-ledger-")
+    a = pp.where(F.col("dealer_number").startswith("27"))
+    b = pp.where(~F.col("dealer_number").startswith("27"))
+    reconciliation.merge_postings_into(spark, ledger_folder, a, "a")
+    reconciliation.merge_postings_into(spark, ledger_folder, b, "b")
+    ledger = reconciliation.merge_postings_into(spark, ledger_folder, a, "a")
+    assert rows_of(ledger.collect()) == rows_of(reconciliation.posted_payment_upsert(tables).collect())

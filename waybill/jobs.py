@@ -180,7 +180,9 @@ def posting_lag_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posted_payment_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return reconciliation.posted_payment_upsert(_t(spark, folder))
+    return reconciliation.merge_postings_into(
+        spark, _output_folder(spark, "posted_payment_upsert"), _t(spark, folder)["posted_payments"],
+        "posted_payments")
 
 
 def account_link_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +232,8 @@ def top_locations_by_accessorials(spark: SparkSession, folder: str) -> DataFrame
 
 
 def dispatch_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.dispatch_current_upsert(_t(spark, folder))
+    return operations.merge_dispatches_into(
+        spark, _output_folder(spark, "dispatch_current_upsert"), _t(spark, folder)["dispatches"])
 
 
 def contractor_truck_groups(spark: SparkSession, folder: str) -> DataFrame:

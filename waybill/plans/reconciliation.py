@@ -18,6 +18,7 @@ from waybill.operators.graph import component_members, connected_components
 from waybill.plans.payments import (DEALER, eligible_payment_txns, join_accounts,
                                     payment_duplicate_keys, payment_key, payment_type,
                                     posted_transaction_ids, qualifying_postings)
+from waybill.sources.publish import latest_version, publish
 from waybill.sources.tables import Tables
 
 
@@ -154,6 +155,18 @@ def ledger_from_states(states: DataFrame) -> DataFrame:
                     "n_postings"))
 
 
+def merge_postings_into(spark, table: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of postings into the stored ledger states; returns the current ledger.
+
+    States are published as a new version per merge (nothing deleted); the
+    ledger is derived from them, so re-applying a batch id leaves it unchanged.
+    """
+    path = latest_version(spark, table)
+    stored = None if path is None else spark.read.parquet(path)
+    merged = merge_posting_states(stored, posting_states(batch, batch_id))
+    return ledger_from_states(spark.read.parquet(publish(merged, table)))
+
+
 def posted_payment_upsert(t: Tables, states: DataFrame | None = None,
                           batch_id: str = "full") -> DataFrame:
     """Merge the postings table as one batch into ``states`` and return the current ledger."""

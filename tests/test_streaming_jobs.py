@@ -65,3 +65,23 @@ def test_duplicate_key_alerts_need_the_package_on_workers(spark, folder):
     got = payment_streams.duplicate_key_alerts(spark, f"{base}/landing", f"{base}/out",
                                                f"{base}/ckpt")
     assert got.where("n_rows < 2").count() == 0
+
+
+def test_live_location_subtotals_resume_and_equal_batch_runs(spark, folder):
+    from waybill.functions.calendar import YEAR_2017
+    from waybill.plans.invoice import delivery_subtotals
+    ship_package(spark)
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+    raw, early, late = _two_rounds(spark, folder, "dispatches", "updated_at")
+    t = Tables(spark, folder)
+    early.write.mode("append").parquet(f"{base}/landing")
+    fleet.dispatch_location_totals_stream(spark, f"{base}/landing", t, f"{base}/out",
+                                          f"{base}/ckpt")
+    late.write.mode("append").parquet(f"{base}/landing")
+    got = fleet.dispatch_location_totals_stream(spark, f"{base}/landing", t, f"{base}/out",
+                                                f"{base}/ckpt")
+    for week in ("20170107", "20170617", "20171104"):
+        want = delivery_subtotals(t, week).collect()
+        have = got.where(F.col("week_end") == week).drop("week_end").collect()
+        assert rows_of(have) == rows_of(want)
+    assert got.select("week_end").distinct().count() <= len(YEAR_2017)

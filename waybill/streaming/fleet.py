@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from typing import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.functions.calendar import YEAR_2017, Week, week_of_key
-from waybill.plans.invoice import INSTANCE, truck_location_totals
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from waybill.functions.calendar import YEAR_2017, week_of_key
+from waybill.plans.fleet import branch_table, with_trucks
+from waybill.plans.invoice import INSTANCE
 from waybill.sources.tables import SCHEMAS, Tables
-from waybill.streaming.stores import (BATCH, BatchLog, KeyedResults, read_landing,
+from waybill.streaming.stores import (BATCH, KeyedResults, read_landing, read_or_empty,
                                       run_until_caught_up)
 
 COMPENSATION_VALUES = ["payback_amount", "vehicle_deposit", "bond_deposit", "admin_fee",
@@ -73,57 +80,116 @@ def stop_failure_alerts_stream(spark: SparkSession, landing: str, results: str,
     return store.current(spark, schema)
 
 
-SUBTOTAL_SCHEMA = T.StructType([
-    T.StructField("week_end", T.StringType()), T.StructField("location", T.StringType()),
-    T.StructField("subtotal", T.DecimalType(29, 4)), T.StructField("n_dispatches", T.LongType()),
+# ---- live subtotals from per-dispatch deltas ---------------------------------
+
+VERSION_COLUMNS = ["updated_at", "date_key", "service_unit_name", "instance_id", "client_total"]
+DELTA_SCHEMA = T.StructType([
+    T.StructField("date_key", T.StringType()), T.StructField("service_unit_name", T.StringType()),
+    T.StructField("instance_id", T.IntegerType()),
+    T.StructField("client_total", T.DecimalType(19, 4)), T.StructField("sign", T.IntegerType())])
+VERSION_STATE = T.StructType([
+    T.StructField("updated_us", T.LongType()), T.StructField("date_key", T.StringType()),
+    T.StructField("service_unit_name", T.StringType()), T.StructField("instance_id", T.IntegerType()),
+    T.StructField("client_total", T.StringType())])
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("week_end", T.StringType()), T.StructField("_loc_key", T.StringType()),
+    T.StructField("location", T.StringType()), T.StructField("sum_total", T.DecimalType(38, 4)),
+    T.StructField("n_totals", T.LongType()), T.StructField("n_rows", T.LongType()),
     T.StructField("_present", T.BooleanType())])
 
 
-def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables, state: str,
-                                    results: str, checkpoint: str,
-                                    week_ends: list[str] | None = None,
+def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replace a dispatch's contribution when a newer version arrives.
+
+    The state holds the dispatch's current version. A batch whose newest
+    version is not newer than it changes nothing; otherwise the old version is
+    emitted with sign -1 and the new one with sign +1.
+    """
+    newest = None
+    for pdf in batches:
+        stamps = pdf["updated_at"].to_numpy().astype("datetime64[us]").astype("int64")
+        i = int(stamps.argmax())
+        if newest is None or int(stamps[i]) > newest[0]:
+            r = pdf.iloc[i]
+            total = None if pd.isna(r["client_total"]) else str(r["client_total"])
+            newest = (int(stamps[i]), r["date_key"], r["service_unit_name"],
+                      int(r["instance_id"]), total)
+    old = state.get if state.exists else None
+    if newest is None or (old is not None and old[0] >= newest[0]):
+        return
+    rows = []
+    if old is not None:
+        rows.append((*old[1:4], None if old[4] is None else Decimal(old[4]), -1))
+    rows.append((*newest[1:4], None if newest[4] is None else Decimal(newest[4]), 1))
+    state.update(newest)
+    yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
+
+
+def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables, results: str,
+                                    checkpoint: str, week_ends: list[str] | None = None,
                                     instance: int = INSTANCE) -> DataFrame:
-    """Weekly delivery subtotals per location, corrected in place as versions stream in.
-
-    Every micro-batch logs its dispatch versions, then recomputes the subtotals
-    of the weeks it touched (the weeks of its versions and of the versions they
-    replace) from all versions logged so far, and appends them under the week
-    and batch. Readers take each week's figures from its latest batch; a week
-    left with no rows gets a marker row so its old figures disappear. Replaying
-    a batch appends the same figures again, which collapse on read.
+    """Weekly delivery subtotals per location, kept current from per-dispatch deltas.
+
+    The stream's state store keeps each dispatch's current version, so a new
+    or re-rated version yields the removal of the old contribution and the
+    addition of the new one, even months late; an older version arriving after
+    a newer one yields nothing. Each micro-batch adds its deltas to the stored
+    totals of the weeks it touches (read from the batches before it) and
+    appends the new totals of those weeks under its batch id, so a replayed
+    batch writes the same totals again and nothing is counted twice. Per
+    (week, location, spelling) the totals keep the sum, the number of non-NULL
+    amounts and the row count, so NULL sums and the shown spelling stay exact.
     """
-    weeks = [Week.ending(w) for w in (week_ends or YEAR_2017)]
-    log = BatchLog(f"{state}/versions", SCHEMAS["dispatches"])
-
-    def run_batch(df: DataFrame, batch_id: int) -> None:
-        log.append(df, batch_id)
-        before = log.upto(spark, batch_id, include=False)
-        changed_ids = df.select("dispatch_id").distinct()
-        touched = (df.select("date_key")
-                   .unionByName(before.join(changed_ids, "dispatch_id", "left_semi")
-                                .select("date_key"))
-                   .select(week_of_key(F.col("date_key"), [w.end_key for w in weeks])
-                           .alias("week_end"))
-                   .where(F.col("week_end").isNotNull()).distinct())
-        touched_keys = sorted(r[0] for r in touched.collect())
-        if not touched_keys:
+    weeks = list(week_ends or YEAR_2017)
+    rows = read_landing(spark, landing, "dispatches").select("dispatch_id", *VERSION_COLUMNS)
+    deltas = rows.groupBy("dispatch_id").applyInPandasWithState(
+        _version_deltas, DELTA_SCHEMA, VERSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    stored_schema = T.StructType([*TOTALS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        d = (batch.where(F.col("instance_id") == F.lit(instance))
+             .withColumn("week_end", week_of_key(F.col("date_key"), weeks))
+             .where(F.col("week_end").isNotNull()))
+        d = with_trucks(d, t)
+        b = branch_table(t)
+        d = d.join(b, d["truck_branch_id"] == b["branch_id"])
+        change = d.groupBy("week_end", "_loc_key", "location").agg(
+            F.sum(F.coalesce("client_total", F.lit(0)) * F.col("sign")).alias("sum_total"),
+            F.sum(F.when(F.col("client_total").isNotNull(), F.col("sign")).otherwise(F.lit(0)))
+            .alias("n_totals"),
+            F.sum("sign").alias("n_rows"))
+        touched = sorted(r[0] for r in change.select("week_end").distinct().collect())
+        if not touched:
             return
-        current = t.with_frames(dispatches=log.upto(spark, batch_id))
-        totals = truck_location_totals(current, [Week.ending(w) for w in touched_keys], instance)
-        rows = totals.select("week_end", "location", "subtotal", "n_dispatches",
-                             F.lit(True).alias("_present"))
-        markers = spark.createDataFrame([(w, None, None, None, False) for w in touched_keys],
-                                        SUBTOTAL_SCHEMA)
-        out = rows.unionByName(markers).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        out.write.mode("append").partitionBy("week_end", BATCH).parquet(results)
-
-    stream = read_landing(spark, landing, "dispatches")
-    run_until_caught_up(stream.writeStream.foreachBatch(run_batch), checkpoint)
-    stored = spark.read.schema(
-        T.StructType([*SUBTOTAL_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
-    ).parquet(results)
+        before = read_or_empty(spark, results, stored_schema).where(
+            F.col("week_end").isin(touched) & (F.col(BATCH) < batch_id))
+        last = before.groupBy("week_end").agg(F.max(BATCH).alias("__last"))
+        before = before.join(last, [before["week_end"] == last["week_end"],
+                                    before[BATCH] == last["__last"]], "left_semi")
+        totals = (before.where(F.col("_present")).select("week_end", "_loc_key", "location",
+                                                          "sum_total", "n_totals", "n_rows")
+                  .unionByName(change)
+                  .groupBy("week_end", "_loc_key", "location")
+                  .agg(F.sum("sum_total").cast("decimal(38,4)").alias("sum_total"),
+                       F.sum("n_totals").cast("long").alias("n_totals"),
+                       F.sum("n_rows").cast("long").alias("n_rows"))
+                  .where(F.col("n_rows") > 0)
+                  .withColumn("_present", F.lit(True)))
+        markers = spark.createDataFrame([(w, None, None, None, None, None, False) for w in touched],
+                                        TOTALS_SCHEMA)
+        (totals.unionByName(markers).withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("week_end", BATCH).parquet(results))
+
+    run_until_caught_up(deltas.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    stored = read_or_empty(spark, results, stored_schema)
     last = stored.groupBy("week_end").agg(F.max(BATCH).alias("__last"))
-    latest = stored.join(last, [stored["week_end"] == last["week_end"],
-                                stored[BATCH] == last["__last"]], "left_semi")
-    return (latest.where(F.col("_present")).drop("_present", BATCH).distinct()
+    latest = (stored.join(last, [stored["week_end"] == last["week_end"],
+                                 stored[BATCH] == last["__last"]], "left_semi")
+              .where(F.col("_present")).drop(BATCH).distinct())
+    return (latest.groupBy("week_end", "_loc_key")
+            .agg(F.min("location").alias("location"),
+                 F.when(F.sum("n_totals") > 0, F.sum("sum_total")).cast("decimal(29,4)")
+                 .alias("subtotal"),
+                 F.sum("n_rows").alias("n_dispatches"))
             .select("week_end", "location", "subtotal", "n_dispatches"))

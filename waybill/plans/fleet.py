@@ -46,8 +46,9 @@ def dispatches_in_weeks(t: Tables, weeks: list[Week], extra: Column | None = Non
 
     A dispatch is dated in week W when its day key lies between W-6 and W in
     text order, exactly as a single-week run for W selects it. The relation is
-    built once per table bundle and week list, so every stage of a report
-    shares its scans and exchanges; ``extra`` filters apply on top of it.
+    built once per table bundle and week list, so every stage of a report uses
+    one definition (Spark reuses its exchanges where stages read the same
+    columns); ``extra`` filters apply on top of it.
     """
     def build() -> DataFrame:
         d = current_dispatches(t, span_filter(F.col("date_key"), weeks))

@@ -1,5 +1,7 @@
 """The table bundle reads Parquet folders, other formats and catalog tables alike."""
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -23,3 +25,28 @@ def test_catalog_and_csv_bundles_give_the_same_invoice(spark):
     assert rows_of(invoice.location_invoice(Tables.from_catalog(spark),
                                             "20171104").collect()) == want
     assert Tables.from_catalog(spark)["branches"].schema == SCHEMAS["branches"]
+
+
+def test_bucketed_layout_joins_dispatches_without_a_shuffle(spark):
+    import uuid
+
+    from waybill.plans import operations
+    from waybill.plans.fleet import current_dispatches
+    from waybill.sources.layout import write_catalog_layout
+    folder = os.path.join(data_root(), "sf0.001")
+    location = tempfile.mkdtemp(prefix="waybill-layout-")
+    database = f"layout_{uuid.uuid4().hex[:8]}"
+    bucketed = write_catalog_layout(spark, Tables(spark, folder), database, location, 4)
+    plain = Tables(spark, folder)
+    assert rows_of(operations.failed_delivery_rates(bucketed).collect()) == \
+        rows_of(operations.failed_delivery_rates(plain).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            current_dispatches(bucketed).explain()
+        plan = out.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

@@ -83,7 +83,9 @@ def sampled_dispatch_audit(t: Tables, fraction: float = 0.01, seed: int = 201711
     h = F.xxhash64(F.lit(seed), F.col("dispatch_id"), F.coalesce("_loc_key", F.lit("\u0000")))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))
     chosen = pairs.where(u < F.lit(fraction))
-    return (chosen.join(F.broadcast(names), chosen["_loc_key"].eqNullSafe(names["_loc_key"]))
+    if t.fits_broadcast("branches"):
+        names = F.broadcast(names)
+    return (chosen.join(names, chosen["_loc_key"].eqNullSafe(names["_loc_key"]))
             .select("dispatch_id", "location", "client_total"))
 
 

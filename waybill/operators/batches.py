@@ -3,14 +3,14 @@
 ``NTILE(n) OVER (ORDER BY ...)`` with no partitioning moves every row into one
 task. Here rows are range-partitioned on the sort key and sorted inside each
 range; each row's global position is the row count of all earlier ranges plus
-its position inside its own range. Only the per-range counts (one row per
-range) are combined centrally. The tagged rows are checkpointed so that the
+its position inside its own range. Only the per-range counts (one small row per
+range, bounded by the number of ranges) are combined on the driver. The tagged rows are checkpointed so that the
 counts and the rows come from one materialisation, even if executors are lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.session import checkpoint_folder
@@ -51,15 +51,16 @@ def balanced_batches(df: DataFrame, n: int, order: list[Column], batch_col: str
     tagged = (tagged
               .withColumn("__range", F.shiftright("__pos", _INDEX_BITS))
               .withColumn("__idx", F.col("__pos").bitwiseAND((1 << _INDEX_BITS) - 1)))
-    # One row per non-empty range: bounded by the number of ranges, not by data.
-    per_range = tagged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = per_range.select(
-        "__range",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(everything).alias("__total"))
-    placed = tagged.join(F.broadcast(offsets), "__range")
+    # One count per non-empty range: at most ``ranges`` small rows, whatever the
+    # data size, so the prefix sums are taken on the driver.
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("__range")
+                    .agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for rng, cnt in counts:
+        offsets.append((rng, running))
+        running += cnt
+    offset_table = spark.createDataFrame(offsets, "__range long, __offset long")
+    placed = tagged.join(F.broadcast(offset_table), "__range")
     pos = F.col("__offset") + F.col("__idx")
-    return (placed.withColumn(batch_col, ntile_of_position(pos, F.col("__total"), n))
-            .drop("__pos", "__range", "__idx", "__offset", "__total"))
+    return (placed.withColumn(batch_col, ntile_of_position(pos, F.lit(running), n))
+            .drop("__pos", "__range", "__idx", "__offset"))

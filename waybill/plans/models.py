@@ -226,9 +226,14 @@ def charge_anomaly_scores(t: Tables, accuracy: int = 10_000) -> DataFrame:
                                                        F.col("dispatch_id").alias("_sd"))
     scored = scored.join(stops, "stop_id", "left").withColumn(
         "owner_dispatch_id", F.coalesce("dispatch_id", "_sd"))
-    share = Window.partitionBy("owner_dispatch_id")
-    scored = scored.withColumn("dispatch_share",
-                               F.col("amount") / F.sum("amount").over(share))
+    # Per-dispatch totals by aggregation (map-side combined) rather than a window,
+    # so charges without a dispatch never gather in one partition.
+    per_dispatch = (scored.where(F.col("owner_dispatch_id").isNotNull())
+                    .groupBy(F.col("owner_dispatch_id").alias("_owner"))
+                    .agg(F.sum("amount").alias("_dispatch_amount")))
+    scored = (scored.join(per_dispatch, scored["owner_dispatch_id"] == per_dispatch["_owner"],
+                          "left")
+              .withColumn("dispatch_share", F.col("amount") / F.col("_dispatch_amount")))
     return scored.select("charge_id", "charge_type_id", "rate_branch_id",
                          F.col("owner_dispatch_id").alias("dispatch_id"), "client_rate",
                          F.col("group_median").alias("median_amount"),

@@ -223,11 +223,11 @@ def encode_texts(docs: DataFrame, path: str | None = None,
                 null = text.is_null().to_numpy(zero_copy_only=False)
                 back = [None if n else decode(ids[a:b], shared.value)
                         for n, a, b in zip(null, bounds[:-1], bounds[1:])]
-                offsets = pa.array(bounds.astype(np.int32),
-                                   mask=np.append(null, False) if null.any() else None)
+                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.int32()),
+                                                 mask=pa.array(null))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
-                     pa.array(back, pa.string())], [*names, "pieces", "decoded"])
+                    [*part.columns, lists, pa.array(back, pa.string())],
+                    [*names, "pieces", "decoded"])
 
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     schema = T.StructType([*docs.schema, T.StructField("pieces", T.ArrayType(T.IntegerType())),

@@ -96,17 +96,28 @@ def lattice(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocabular
             ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Every piece match in many texts at once, by growing end position.
 
-    Texts must come longest first. Yields ``(end, size, rows, ids)``: the texts
-    in which a piece of ``size`` bytes ends at ``end``.
+    Texts must fill the buffer in order. Yields ``(end, size, rows, ids)``: the
+    texts in which a piece of ``size`` bytes ends at ``end``.
     """
     total, inverse = _running(data)
-    for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
-        live = starts[:np.searchsorted(-lengths, -end, "right")]
-        for size in range(1, min(end, vocabulary.max_bytes) + 1):
-            rows, ids = vocabulary.look_up(
-                _span_hashes(total, inverse, live + (end - size), size))
-            if len(rows):
-                yield end, size, rows, ids
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    offset = np.arange(len(data)) - starts[row]
+    left = lengths[row] - offset
+    at, keys, rows, ids = np.arange(len(data)), [], [], []
+    for size in range(1, vocabulary.max_bytes + 1):
+        at = at[left[at] >= size]
+        found, piece = vocabulary.look_up(_span_hashes(total, inverse, at, size))
+        found = at[found]
+        keys.append((offset[found] + size) * (vocabulary.max_bytes + 1) + size)
+        rows.append(row[found])
+        ids.append(piece)
+    key, row, piece = np.concatenate(keys), np.concatenate(rows), np.concatenate(ids)
+    order = np.argsort(key, kind="stable")
+    key, row, piece = key[order], row[order], piece[order]
+    edges = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+    for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        end, size = divmod(int(key[low]), vocabulary.max_bytes + 1)
+        yield end, size, row[low:high], piece[low:high]
 
 
 def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,

@@ -1,51 +1,71 @@
-"""Connected components of a two-sided graph, by iterative min-label propagation.
-
-Nodes on the left side (the entities being grouped) carry a label, initially
-their own id. Each round sends labels across every edge to the right-side
-nodes and back, keeping the minimum. Rounds repeat until no label changes, so
-the number of rounds follows the graph's diameter, not its size. Labels are
-checkpointed every round so lineage stays short and a lost executor only costs
-the current round. Each round is two shuffle joins and two map-side-combined
-aggregations; a hub node with very many edges is reduced by partial
-aggregation before its shuffle.
+"""Connected components of graphs of any shape, in a logarithmic number of rounds.
+
+Alternating star steps rewire every edge towards the smallest node it is known
+to reach. A long chain halves its length in each round, so rounds grow with the
+logarithm of the chain, not with its length. Every step is a map-side combined
+minimum per node and a join on the node; the edges are checkpointed each round,
+so lineage stays short and a lost executor costs one round. A hub's rows can be
+split by adaptive execution, since no step needs all rows of one node together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.session import checkpoint_folder
 
-MAX_ROUNDS = 200
 
+def _pairs(edges: DataFrame, a: str | Column, b: str | Column) -> DataFrame:
+    return edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v")
 
-def connected_components(edges: DataFrame, nodes: DataFrame, left: str = "left",
-                         right: str = "right", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every left node with the smallest left id of its component.
-
-    ``edges`` has columns ``left`` and ``right`` (no NULLs); ``nodes`` has the
-    column ``left`` and lists every left node, including those without edges.
-    Returns ``(left, group_id, right_label_rows)`` where ``group_id`` is the
-    component's smallest left id. Raises if the labels have not settled after
-    ``max_rounds`` rounds rather than returning partial components.
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node beside it."""
+    both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("low"))
+    return _pairs(both.where("v > u").join(low, "u"), F.col("v"), F.col("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    joined = edges.join(low, "u")
+    return (_pairs(joined, F.col("v"), F.col("low"))
+            .unionAll(_pairs(low, F.col("u"), F.col("low"))).distinct())
+
+
+def smallest_reachable(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)``: each node that has an edge, and the smallest node it reaches.
+
+    Both columns hold values of one type; edges with a NULL end and edges from
+    a node to itself link nothing.
     """
     checkpoint_folder(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = (nodes.select(F.col(left).alias("l")).distinct()
-              .withColumn("lab", F.col("l")).checkpoint())
-    for _ in range(max_rounds):
-        right_lab = e.join(labels, "l").groupBy("r").agg(F.min("lab").alias("lab"))
-        pulled = e.join(right_lab, "r").groupBy("l").agg(F.min("lab").alias("pulled"))
-        new = (labels.join(pulled, "l", "left")
-               .select("l", F.least("lab", F.coalesce("pulled", "lab")).alias("lab"),
-                       (F.col("pulled") < F.col("lab")).alias("moved"))
-               .checkpoint())
-        moved = new.where(F.col("moved")).limit(1).count()
-        labels = new.select("l", "lab")
-        if moved == 0:
-            return labels.select(F.col("l").alias(left), F.col("lab").alias("group_id"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    stars = _pairs(edges, F.col(left), F.col(right)).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if tuple(state) == before:
+            return (stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                    .unionAll(stars.select("v", "v")).distinct())
+        before = tuple(state)
+        stars = _small_star(_large_star(stars)).checkpoint()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, left: str = "left",
+                         right: str = "right") -> DataFrame:
+    """Label every left node of a two-sided graph with the smallest left id it reaches.
+
+    ``edges`` has columns ``left`` and ``right`` (no NULLs); ``nodes`` lists every
+    left node, also those without edges. Returns ``(left, group_id)``. Left nodes
+    that share a right node are linked through its smallest left node.
+    """
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+    hubs = e.groupBy("r").agg(F.min("l").alias("hub"))
+    found = smallest_reachable(e.join(hubs, "r"), "l", "hub")
+    return (nodes.select(F.col(left).alias("node")).distinct().join(found, "node", "left")
+            .select(F.col("node").alias(left), F.coalesce("component", "node").alias("group_id")))
 
 
 def component_members(edges: DataFrame, groups: DataFrame, left: str = "left",

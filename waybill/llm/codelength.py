@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import read, remainder, with_blocks
+from waybill.llm.tables import read, remainder, stored, with_blocks
 from waybill.llm.words import _LOWER, hash_words, row_slices, text_bytes
-from waybill.session import checkpoint_folder, ship_package
+from waybill.session import ship_package
 
 #: Bytes of context at most.
 DEPTH = 5
+#: Bytes of the word before that a context may reach into.
+TAIL = 2
 #: Ends every text, and stands before its first byte; no word holds it.
 _END = 0x0A
 _END_WORD = -1
@@ -35,8 +37,8 @@ _END_WORD = -1
 def _strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the lower-cased texts behind its context, and each text's bounds.
 
-    Context reaches back to the space or newline before the word at most, and
-    is 0 beyond it. A text's bytes are followed by one end mark; its first byte has end marks
+    Context reaches back over the word's own start by a few bytes at most, and is
+    0 beyond that. A text's bytes are followed by one end mark; its first byte has end marks
     as context. Context and byte are packed into one number.
     """
     data, bounds = text_bytes(column)
@@ -47,7 +49,7 @@ def _strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded[np.arange(len(data)) + np.repeat(begin + DEPTH - bounds[:-1], np.diff(bounds))] = _LOWER[data]
     place = np.arange(len(padded))
     gap = np.maximum.accumulate(np.where((padded == 0x20) | (padded == _END), place, 0))
-    reach = (place[1:] - gap[:-1])[DEPTH - 1:]
+    reach = (place[1:] - gap[:-1])[DEPTH - 1:] + TAIL
     packed = np.zeros(max(0, len(padded) - DEPTH), np.uint64)
     for k in range(DEPTH, -1, -1):
         byte = padded[DEPTH - k:len(padded) - k]
@@ -218,15 +220,14 @@ def code_lengths(docs: DataFrame, train: Column) -> DataFrame:
     tokens, and ``n_known`` counts those that training has.
     """
     ship_package(docs.sparkSession)
-    checkpoint_folder(docs.sparkSession)
     blocks = with_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                      F.coalesce(train, F.lit(False)).cast("long").alias("train")))
-    counts = blocks.groupBy("block").applyInArrow(
-        _counted, "kind byte, key long, block int, n long").checkpoint()
+    counts = stored(blocks.groupBy("block").applyInArrow(
+        _counted, "kind byte, key long, block int, n long"))
     total = counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
     words = total.where("kind = 0 and n > 0").agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = words[0] or 0, words[1]
-    strings = string_scores(total.where("kind = 1").select("key", "n").checkpoint())
+    strings = string_scores(stored(total.where("kind = 1").select("key", "n")))
     same = Window.partitionBy("key")
     returned = (counts.where("kind = 0")
                 .select("block", "kind", "key", F.sum("n").over(same).cast("double").alias("value"))

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import read
+from waybill.llm.tables import read, stored
 from waybill.llm.words import hash_words, mix, range_hashes, row_slices, text_bytes
 from waybill.operators.graph import smallest_reachable
-from waybill.session import checkpoint_folder, ship_package
+from waybill.session import ship_package
 
 #: MinHash values per document, coordinates made of them, and values per coordinate.
 VALUES, COORDINATES, TOGETHER = 64, 48, 6
@@ -149,10 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     smallest id reachable by links. Texts without words have no shingles and
     link with nothing. ``doc_id`` must be a unique integer.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    checkpoint_folder(spark)
-    summary = _summaries(docs, shingle_words).checkpoint()
+    ship_package(docs.sparkSession)
+    summary = stored(_summaries(docs, shingle_words))
     full = summary.where("n_shingles > 0")
     classes = full.groupBy("digest").agg(F.min("doc_id").alias("class"))
     nodes = full.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
@@ -173,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .join(own.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other")), "leader")
              .select("doc_id", "leader", "signature", "other")
              .mapInArrow(similar, "doc_id long, leader long"))
-    clusters = smallest_reachable(loose, "doc_id", "leader").checkpoint()
+    clusters = stored(smallest_reachable(loose, "doc_id", "leader"))
     sizes = (clusters.groupBy("component").count()
              .select("component", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks")))
     bundles = max(1, clusters.count() // BLOCK_DOCS)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.session import checkpoint_folder
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -43,3 +47,13 @@ def with_blocks(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows once to the shared checkpoint folder and read them from there.
+
+    Like a checkpoint this ends the rows' lineage, but columnar and compressed.
+    """
+    path = f"{checkpoint_folder(rows.sparkSession)}/table-{uuid.uuid4()}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -181,7 +181,9 @@ def string_scores(strings: DataFrame, bundle: int = 100_000) -> DataFrame:
             p = p + left * level.stay * _next_one(level.zeros, level.ones)
             left = left * (1 - level.stay)
         chance = np.where(bit == 1, p[place], 1 - p[place])
-        return pa.table({"key": key, "value": np.log10(chance).reshape(-1, 8).sum(1)})
+        # Single precision is enough for one byte, and travels in half the space.
+        value = np.log10(chance).reshape(-1, 8).sum(1).astype(np.float32)
+        return pa.table({"key": key, "value": value.astype(float)})
 
     return strings.groupBy("bundle").applyInArrow(resolved, "key long, value double")
 
@@ -221,7 +223,8 @@ def code_lengths(docs: DataFrame, train: Column) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     blocks = with_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                                     F.coalesce(train, F.lit(False)).cast("long").alias("train")))
+                                     F.coalesce(train, F.lit(False)).cast("long").alias("train")),
+                         12 << 20)
     counts = stored(blocks.groupBy("block").applyInArrow(
         _counted, "kind byte, key long, block int, n long"))
     total = counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))

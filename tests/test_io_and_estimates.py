@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.conftest import data_root
 from waybill.plans import estimates, invoice, operations, payments, runs, settlement
+from waybill.plans.dispatch_billing import dispatch_billing
 from waybill.sources import exports, loads
 from waybill.sources.publish import latest_version, read_latest
 from waybill.sources.tables import SCHEMAS, Tables
@@ -111,9 +112,42 @@ def test_weekly_run_resumes_and_matches_the_reports(tables):
     assert got["contractor_settlement"][0] == "20171028"
     again = runs.weekly_billing_run(tables, "2017-11-08", [1, 2, 3], root)
     assert rows_of(again.collect()) == rows_of(first.collect())
+    log = tables.spark.read.parquet(f"{root}/_completed")
+    assert log.groupBy("run").count().select("count").collect() == [(3,), (3,)]
+    more = runs.weekly_billing_run(tables, "2017-11-08", list(range(1, 9)), root)
+    rows = {r["report"]: r["n_rows"] for r in more.collect()}
+    assert rows["dispatch_billing"] == dispatch_billing(tables, "20171104", list(range(1, 9))).count()
+
+
+def test_a_stopped_weekly_run_redoes_only_unfinished_reports(tables, monkeypatch):
+    root, real = _scratch(), runs.contractor_settlement
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(runs, "contractor_settlement", stop)
+    with pytest.raises(RuntimeError):
+        runs.weekly_billing_run(tables, "2017-11-08", [1], root)
+    monkeypatch.setattr(runs, "contractor_settlement", real)
+    assert runs.weekly_billing_run(tables, "2017-11-08", [1], root).count() == 3
     assert tables.spark.read.parquet(f"{root}/_completed").count() == 3
 
 
+def test_not_in_follows_the_null_rule(spark, tables):
+    def left(references):
+        posted = spark.createDataFrame([(r, "27506", None, None) for r in references],
+                                       SCHEMAS["posted_payments"])
+        txns = tables["payment_txns"].limit(5)
+        return payments.unposted_not_in(tables.with_frames(posted_payments=posted,
+                                                           payment_txns=txns)).count()
+
+    everything = tables["payment_txns"].limit(5).select("transaction_id").distinct().count()
+    some = str(tables["payment_txns"].limit(5).first()["transaction_id"])
+    assert left([]) == everything
+    assert left([some, "NA"]) == everything - 1
+    assert left([some, None]) == 0
+
+
 def test_distinct_borrower_estimates_within_five_percent(tables):
     est = {r[0]: r[1] for r in estimates.approx_distinct_borrowers_weekly(tables).collect()}
     p = tables["payment_txns"]

@@ -85,3 +85,17 @@ def test_live_location_subtotals_resume_and_equal_batch_runs(spark, folder):
         have = got.where(F.col("week_end") == week).drop("week_end").collect()
         assert rows_of(have) == rows_of(want)
     assert got.select("week_end").distinct().count() <= len(YEAR_2017)
+
+
+def test_a_file_that_lands_late_loses_nothing_and_repeats_nothing(spark, folder):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+    raw, early, late = _two_rounds(spark, folder, "payment_txns", "loaded_at")
+
+    def run():
+        return payment_streams.dedupe_payment_stream(spark, f"{base}/landing", f"{base}/sink",
+                                                     f"{base}/ckpt")
+
+    for rows in (late, early, early):
+        rows.write.mode("append").parquet(f"{base}/landing")
+        run()
+    assert rows_of(run().collect()) == rows_of(raw.distinct().collect())

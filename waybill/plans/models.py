@@ -224,8 +224,11 @@ def charge_anomaly_scores(t: Tables, accuracy: int = 10_000) -> DataFrame:
                     ["charge_type_id"], "type")
     stops = distinct_stops(t["dispatch_stops"]).select("stop_id",
                                                        F.col("dispatch_id").alias("_sd"))
-    scored = scored.join(stops, "stop_id", "left").withColumn(
-        "owner_dispatch_id", F.coalesce("dispatch_id", "_sd"))
+    # Charges with a dispatch of their own have no stop; they would all meet on its NULL.
+    through_stop = F.col("dispatch_id").isNull() & F.col("stop_id").isNotNull()
+    scored = (scored.where(~through_stop).withColumn("owner_dispatch_id", F.col("dispatch_id"))
+              .unionByName(scored.where(through_stop).join(stops, "stop_id", "left")
+                           .withColumnRenamed("_sd", "owner_dispatch_id")))
     # Per-dispatch totals by aggregation (map-side combined) rather than a window,
     # so charges without a dispatch never gather in one partition.
     per_dispatch = (scored.where(F.col("owner_dispatch_id").isNotNull())

@@ -61,11 +61,18 @@ def payment_duplicate_keys(t: Tables) -> DataFrame:
 
 
 def unambiguous_payment_txns(t: Tables) -> DataFrame:
-    """Eligible rows whose key is not repeated (every row of a repeated key goes)."""
+    """Eligible rows whose key is not repeated (every row of a repeated key goes).
+
+    One grouping both finds and removes repeated keys: a key with a single row
+    gives that row. Rows without a key repeat nothing and skip the grouping.
+    """
     e = eligible_payment_txns(t)
     keyed = e.select("transaction_id", "hps_number", payment_key(e).alias("key"))
-    dups = payment_duplicate_keys(t).select("key")
-    return keyed.join(dups, "key", "left_anti").select("transaction_id", "hps_number", "key")
+    single = (keyed.where(F.col("key").isNotNull()).groupBy("key")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("transaction_id").alias("transaction_id"),
+                   F.min("hps_number").alias("hps_number"))
+              .where(F.col("n") == F.lit(1)).select("transaction_id", "hps_number", "key"))
+    return single.unionAll(keyed.where(F.col("key").isNull()))
 
 
 def qualifying_postings(t: Tables, dealer: str = DEALER) -> DataFrame:
@@ -156,9 +163,15 @@ def payment_records(t: Tables, dealer: str = DEALER,
 
 
 def payment_submission_all_batches(t: Tables, dealer: str = DEALER, n: int = BATCHES,
-                                   labels: PayeeLabels = PayeeLabels()) -> DataFrame:
-    """Upload records numbered into ``n`` ordered batches over the whole load."""
+                                   labels: PayeeLabels = PayeeLabels(),
+                                   sent: DataFrame | None = None) -> DataFrame:
+    """Upload records numbered into ``n`` ordered batches over the whole load.
+
+    References in ``sent`` (column ``Reference``) have gone out before and are left out.
+    """
     records = _records(pending_submissions(t, dealer), labels)
+    if sent is not None:
+        records = records.join(sent, "Reference", "left_anti")
     order = [F.col("_hps_sort").asc_nulls_first(), F.col("Reference").asc_nulls_first(),
              F.col("AccountNumber").asc_nulls_first(), F.col("_loaded_at").asc_nulls_first()]
     return balanced_batches(records, n, order, "Batch").select(*RECORD_COLUMNS, "Batch")
@@ -199,8 +212,10 @@ def unposted_not_in(t: Tables, dealer: str = DEALER) -> DataFrame:
     refs = pp.where(text_eq(pp["dealer_number"], dealer)).select(
         text_key("transaction_ref").alias("ref"))
     ids = t["payment_txns"].select("transaction_id").distinct()
-    # NOT IN over a subquery is planned as a null-aware anti join.
-    return t.spark.sql(
-        "SELECT transaction_id FROM {ids} "
-        "WHERE CAST(transaction_id AS STRING) NOT IN (SELECT ref FROM {refs})",
-        ids=ids, refs=refs)
+    listed = refs.agg(F.count(F.lit(1)).alias("rows"), F.count("ref").alias("known")).first()
+    if listed["rows"] == 0:
+        return ids
+    if listed["known"] < listed["rows"]:
+        return ids.where(F.lit(False))
+    return (ids.where(F.col("transaction_id").isNotNull())
+            .join(refs, F.col("transaction_id").cast("string") == F.col("ref"), "left_anti"))

@@ -5,14 +5,16 @@ the settlement week (one week earlier, as settlement runs a week behind). Each
 report is published under ``<root>/<report>/week_end=<W>`` (a new version per
 run, nothing deleted) and, only after that write has committed, a completion
 record with the version's path is added under ``<root>/_completed``.
-A re-run for the same date skips reports already completed, so a run stopped
-part-way redoes only what it had not finished; ``force=True`` rewrites all.
+A run is known by its date and branches. Calling it again after it finished
+produces all reports anew; after it was stopped part-way, only those that it had
+not finished.
 The clock is never read inside a report: everything derives from ``as_of``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -27,6 +29,7 @@ from waybill.sources.publish import publish
 from waybill.sources.tables import Tables
 
 COMPLETION_SCHEMA = T.StructType([
+    T.StructField("run", T.StringType()), T.StructField("parameters", T.StringType()),
     T.StructField("report", T.StringType()), T.StructField("week_end", T.StringType()),
     T.StructField("n_rows", T.LongType()), T.StructField("path", T.StringType()),
     T.StructField("written_at", T.TimestampType())])
@@ -39,8 +42,18 @@ def _completed(t: Tables, root: str) -> DataFrame:
         return t.spark.createDataFrame([], COMPLETION_SCHEMA)
 
 
-def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int], root: str,
-                       force: bool = False) -> DataFrame:
+def _open_run(t: Tables, root: str, parameters: str, reports: int) -> tuple[str, set[str]]:
+    """The unfinished run with these parameters and its finished reports, or a new run."""
+    last = (_completed(t, root).where(F.col("parameters") == parameters).groupBy("run")
+            .agg(F.max("written_at").alias("at"), F.collect_set("report").alias("reports"))
+            .orderBy(F.desc("at")).first())
+    if last is None or len(last["reports"]) >= reports:
+        return uuid.uuid4().hex, set()
+    return last["run"], set(last["reports"])
+
+
+def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int],
+                       root: str) -> DataFrame:
     """Produce and store the three weekly reports for ``as_of``; returns what was written."""
     bill = billing_week(as_of, 0)
     settle = billing_week(as_of, 1)
@@ -51,16 +64,14 @@ def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int], r
         ("contractor_settlement", settle.end_key,
          lambda: contractor_settlement(t, settle.end_key)),
     ]
-    done = {(r["report"], r["week_end"]) for r in _completed(t, root).collect()}
+    parameters = f"{bill.end_key} {sorted(set(branch_ids))}"
+    run, done = _open_run(t, root, parameters, len(plan))
     for report, week_end, build in plan:
-        if not force and (report, week_end) in done:
+        if report in done:
             continue
         path = publish(build(), f"{root}/{report}/week_end={week_end}")
         n = t.spark.read.parquet(path).count()
         marker = t.spark.createDataFrame(
-            [(report, week_end, n, path, dt.datetime.now(dt.timezone.utc))], COMPLETION_SCHEMA)
+            [(run, parameters, report, week_end, n, path, dt.datetime.now(dt.timezone.utc))], COMPLETION_SCHEMA)
         marker.write.mode("append").parquet(f"{root}/_completed")
-    wanted = t.spark.createDataFrame([(r, w) for r, w, _ in plan], "report string, week_end string")
-    latest = (_completed(t, root).groupBy("report", "week_end")
-              .agg(F.max_by("n_rows", "written_at").alias("n_rows")))
-    return wanted.join(latest, ["report", "week_end"]).select("report", "week_end", "n_rows")
+    return _completed(t, root).where(F.col("run") == run).select("report", "week_end", "n_rows")

@@ -16,26 +16,18 @@ from waybill.sources.tables import SCHEMAS, Tables
 from waybill.streaming.stores import BatchLog, KeyedResults, read_landing, run_until_caught_up
 
 TXN_COLUMNS = payments.TXN_COLUMNS
-# Copies of a row share loaded_at and arrive together; this allowance only bounds
-# how long a key stays in the de-duplication state after its load time.
-DEDUPE_WATERMARK = "1 day"
 
 
-def dedupe_payment_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          watermark: str = DEDUPE_WATERMARK) -> DataFrame:
+def dedupe_payment_stream(spark: SparkSession, landing: str, sink: str,
+                          checkpoint: str) -> DataFrame:
     """Append each distinct transaction row once to a Parquet sink; returns the sink.
 
-    Exact copies share ``loaded_at``, so de-duplicating on every column with a
-    watermark on ``loaded_at`` drops re-deliveries while the state forgets keys
-    once their load time is past. The file sink's commit log makes a restart
-    resume without re-emitting rows.
+    Files may land in any order, so no row is ever too late: the state keeps a
+    key for every distinct row, on disk where the session uses the RocksDB state
+    store. The file sink's commit log makes a restart resume without re-emitting
+    rows.
     """
-    # Watermarks need an instant; the load time is read in the session time zone.
-    rows = (read_landing(spark, landing, "payment_txns")
-            .withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_loaded", watermark)
-            .dropDuplicates([*TXN_COLUMNS, "_loaded"])
-            .drop("_loaded"))
+    rows = read_landing(spark, landing, "payment_txns").dropDuplicates()
     run_until_caught_up(rows.writeStream.format("parquet").outputMode("append")
                         .option("path", sink), checkpoint)
     return spark.read.schema(SCHEMAS["payment_txns"]).parquet(sink)
@@ -121,7 +113,8 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
 
     Each micro-batch's rows are logged by batch id; the upload is computed over
     everything landed up to that batch, minus ids sent by earlier batches, and
-    written under the batch's id together with the ids it sends. A replayed
+    written under the batch's id together with the ids it sends. Batches are cut
+    after the sent ids are gone, so their sizes differ by one at most. A replayed
     batch writes a new attempt of the same upload and ledger entries, which
     replaces the earlier attempt for readers, so nothing is sent twice.
     """
@@ -134,7 +127,7 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
         txns = landed.upto(spark, batch_id)
         already = sent.upto(spark, batch_id, include=False)
         upload = payments.payment_submission_all_batches(
-            t.with_frames(payment_txns=txns), n=n).join(already, "Reference", "left_anti")
+            t.with_frames(payment_txns=txns), n=n, sent=already)
         upload = upload.persist()
         sends.append(upload, batch_id)
         sent.append(upload.select("Reference").distinct(), batch_id)

@@ -68,3 +68,19 @@ def test_anomaly_scores_cover_every_priced_charge(tables):
               .select("charge_id").distinct().count())
     assert a.count() == priced
     assert a.where("score < 0").count() == 0
+
+
+def test_own_label_never_reaches_the_encoded_feature(spark):
+    rows = [(i, "ab"[i % 3 == 0] if i % 7 else None, float(i % 4 == 0)) for i in range(60)]
+
+    def rates(data):
+        df = spark.createDataFrame(data, "id long, k string, y double")
+        out = models.mean_encode(df, F.col("id") % 10 != 0, "id", F.col("k"), "y", "rate")
+        return {r["id"]: r["rate"] for r in out.collect()}
+
+    before = rates(rows)
+    assert len(before) == len(rows)
+    for changed in (1, 7, 10, 33):
+        after = rates([(i, k, 1 - y if i == changed else y) for i, k, y in rows])
+        assert after[changed] == pytest.approx(before[changed])
+    assert rates([(i, k, 1 - y if i == 1 else y) for i, k, y in rows]) != before

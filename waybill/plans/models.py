@@ -1,14 +1,16 @@
 """Predictive jobs: failed stops, reversals, dispatch totals, anomalies and forecasts.
 
 Models are Spark ML pipelines, trained and scored on the cluster. Rows whose
-id ends in 0 are held out and scored; the rest train. High-cardinality keys
-(trucks, contractors, borrowers) enter as smoothed mean encodings computed from
-the training rows only, so no held-out label leaks into a feature. Fitted
-pipelines can be saved (to a new path) for scoring new rows later.
+id ends in 0 are held out and scored; the rest train. Trucks, contractors and
+branches enter the failed-stop model as smoothed failure rates of other training
+rows, so no row's own label reaches its features. Fitted pipelines can be saved
+(to a new path) for scoring new rows later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -20,31 +22,47 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import parse_day_key, week_end_key_of_day_key
 from waybill.functions.numbers import whole_number
 from waybill.functions.text import text_key
+from waybill.operators.skew import salted_join
 from waybill.plans.fleet import (branch_table, current_dispatches, distinct_charges,
-                                 distinct_stops, trucks_by_name)
+                                 distinct_stops, join_reference, trucks_by_name)
 from waybill.session import checkpoint_folder
 from waybill.sources.tables import Tables
 
 PRIOR_WEIGHT = 20.0
+FOLDS = 5
 
 
 def held_out(id_col: Column) -> Column:
     return F.pmod(id_col, F.lit(10)) == F.lit(0)
 
 
-def mean_encode(rows: DataFrame, train: Column, key: Column, label: str, name: str,
+def mean_encode(rows: DataFrame, train: Column, row_id: str, key: Column, label: str, name: str,
                 prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Add ``name``: the label's mean per key over training rows, shrunk to the global mean."""
-    keyed = rows.withColumn("_enc_key", key)
-    t = keyed.where(train)
-    prior = t.select(F.avg(F.col(label).cast("double"))).scalar()
-    stats = t.groupBy("_enc_key").agg(F.sum(F.col(label).cast("double")).alias("_s"),
-                                      F.count(F.lit(1)).alias("_n"))
-    out = keyed.join(stats, keyed["_enc_key"].eqNullSafe(stats["_enc_key"]), "left").drop(
-        stats["_enc_key"])
-    enc = (F.coalesce("_s", F.lit(0.0)) + F.lit(prior_weight) * prior) / (
-        F.coalesce("_n", F.lit(0)) + F.lit(prior_weight))
-    return out.withColumn(name, enc).drop("_enc_key", "_s", "_n")
+    """Add ``name``: the label's mean per key over other training rows, shrunk to the global mean.
+
+    Training rows are dealt over folds by ``row_id`` and take their key's mean, and
+    the global one, from the other folds, so a row's own label never reaches its
+    features. Rows outside training use every fold. A NULL key takes the global mean.
+    """
+    keyed = rows.withColumn("_enc_key", key).withColumn(
+        "_slot", F.when(train, F.pmod(F.xxhash64(row_id), F.lit(FOLDS))).otherwise(F.lit(FOLDS))
+        .cast("int"))
+    value = F.col(label).cast("double")
+
+    def beside(total: Callable[[Column], Column]) -> Column:
+        return F.array(*[total(F.col("_slot") != F.lit(k)) for k in range(FOLDS + 1)])
+
+    seen = keyed.where(train)
+    prior = seen.select(beside(lambda use: F.avg(F.when(use, value)))).scalar()
+    stats = seen.where(F.col("_enc_key").isNotNull()).groupBy("_enc_key").agg(
+        beside(lambda use: F.sum(F.when(use, value))).alias("_s"),
+        beside(lambda use: F.count(F.when(use, value))).alias("_n")
+    ).withColumnRenamed("_enc_key", "_stat_key")
+    out = salted_join(keyed, stats, F.col("_enc_key"), F.col("_stat_key"), "left")
+    enc = (F.coalesce(F.get("_s", "_slot"), F.lit(0.0))
+           + F.lit(prior_weight) * F.get(prior, F.col("_slot"))) / (
+        F.coalesce(F.get("_n", "_slot"), F.lit(0)) + F.lit(prior_weight))
+    return out.withColumn(name, enc).drop("_enc_key", "_stat_key", "_slot", "_s", "_n")
 
 
 MISSING = -1.0  # value of an unknown numeric feature; trees split it off on its own
@@ -68,9 +86,9 @@ def _fit(rows: DataFrame, features: list[str], label: str, estimator) -> Pipelin
 def _dispatch_trucks(t: Tables) -> DataFrame:
     """Per current dispatch: trucks matched by name, their smallest branch and division."""
     d = current_dispatches(t)
-    trucks = trucks_by_name(t)
     b = branch_table(t).select("branch_id", "division_id")
-    per = (d.join(trucks, text_key(d["service_unit_name"]) == trucks["_truck_key"], "left")
+    per = (join_reference(t, d, "trucks", trucks_by_name(t), text_key(F.col("service_unit_name")),
+                          F.col("_truck_key"), "left")
            .join(b, F.col("truck_branch_id") == b["branch_id"], "left")
            .groupBy("dispatch_id")
            .agg(F.count("_truck_key").alias("n_trucks"),
@@ -111,10 +129,11 @@ def failed_stop_model(t: Tables, model_path: str | None = None) -> DataFrame:
            for i in (1, 2, 11)},
         "miles_d": F.col("miles").cast("double"),
     })
+    rows = _materialised(rows)
     train = ~held_out(F.col("stop_id"))
-    rows = mean_encode(rows, train, F.upper(F.rtrim("service_unit_name")), "failed", "truck_rate")
-    rows = mean_encode(rows, train, F.col("business_uid"), "failed", "business_rate")
-    rows = mean_encode(rows, train, F.col("truck_branch"), "failed", "branch_rate")
+    rows = mean_encode(rows, train, "stop_id", text_key("service_unit_name"), "failed", "truck_rate")
+    rows = mean_encode(rows, train, "stop_id", F.col("business_uid"), "failed", "business_rate")
+    rows = mean_encode(rows, train, "stop_id", F.col("truck_branch"), "failed", "branch_rate")
     rows = _materialised(rows)
     features = ["position", "late_position", "relative_position", "n_stops", "instance_1",
                 "instance_2", "instance_11", "truck_rate", "business_rate", "branch_rate", "dow",
@@ -148,11 +167,9 @@ def reversal_model(t: Tables, model_path: str | None = None) -> DataFrame:
                               | amt.isNull()).cast("double"),
     }).withColumn("negative_adjustment", F.col("negative") * F.col("adjustment"))
     train = ~held_out(F.col("transaction_id"))
-    rows = mean_encode(rows, train, F.upper(F.rtrim("hps_number")), "reversed", "borrower_rate",
-                       prior_weight=100.0)
     rows = _materialised(rows)
     features = ["adjustment", "other_code", "negative", "negative_adjustment", "log_amount",
-                "amount_unreadable", "borrower_rate"]
+                "amount_unreadable"]
     model = _fit(rows.where(train), features, "reversed",
                  LogisticRegression(labelCol="reversed", regParam=0.001, maxIter=100))
     if model_path:
@@ -173,16 +190,13 @@ def dispatch_total_model(t: Tables, model_path: str | None = None) -> DataFrame:
         "instance_d": F.col("instance_id").cast("double"),
         "branch_d": F.col("truck_branch").cast("double"),
         "division_d": F.col("division").cast("double"),
+        "n_trucks_d": F.col("n_trucks").cast("double"),
         **_date_features("date_key"),
     })
     train = ~held_out(F.col("dispatch_id"))
-    rows = rows.withColumn("per_mile", F.col("total") / F.greatest(F.abs("miles_d"), F.lit(1.0)))
-    rows = mean_encode(rows, train, text_key("service_unit_name"), "per_mile", "truck_per_mile")
-    rows = mean_encode(rows, train, text_key("service_unit_name"), "total", "truck_total")
-    rows = mean_encode(rows, train, F.col("business_uid"), "total", "business_total")
     rows = _materialised(rows)
-    features = ["miles_d", "instance_d", "branch_d", "division_d", "dow", "week", "month",
-                "truck_per_mile", "truck_total", "business_total"]
+    features = ["miles_d", "instance_d", "branch_d", "division_d", "n_trucks_d", "dow", "week",
+                "month"]
     model = _fit(rows.where(train), features, "total",
                  GBTRegressor(labelCol="total", maxIter=60, maxDepth=5, seed=7))
     if model_path:

@@ -3,6 +3,7 @@
 import csv
 import glob
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.conftest import data_root
+from waybill import jobs
 from waybill.plans import estimates, invoice, operations, payments, runs, settlement
 from waybill.plans.dispatch_billing import dispatch_billing
 from waybill.sources import exports, loads
@@ -178,3 +180,23 @@ def test_audit_sample_is_reproducible_and_real(tables):
     assert rows_of(a.collect()) == rows_of(b.collect())
     ids = {r[0] for r in tables["dispatches"].select("dispatch_id").collect()}
     assert {r["dispatch_id"] for r in a.collect()} <= ids
+
+
+def test_registered_runs_share_the_configured_output_folder(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    spark.conf.set("spark.waybill.output.dir", str(tmp_path))
+    try:
+        first = jobs.contractor_settlement_export(spark, folder).count()
+        assert jobs.contractor_settlement_export(spark, folder).count() == first
+        merged = jobs.dispatch_current_upsert(spark, folder).count()
+        assert jobs.dispatch_current_upsert(spark, folder).count() == merged
+    finally:
+        spark.conf.unset("spark.waybill.output.dir")
+    # A reader without Spark: the newest line of the manifest names the files that count.
+    week = tmp_path / "contractor_settlement_export" / "week_end=20171104"
+    lines = [line.rsplit(",", 1) for part in (week / "_versions").glob("*.csv")
+             for line in part.read_text().splitlines()[1:]]
+    assert len(lines) == 2
+    newest = max(lines, key=lambda line: line[1])[0].removeprefix("file:")
+    rows = sum(len(p.read_text().splitlines()) - 1 for p in pathlib.Path(newest).glob("*.csv"))
+    assert rows == first

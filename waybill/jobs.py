@@ -33,10 +33,22 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 
 def _output_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a job's files inside the cluster's shared checkpoint folder."""
+    """Where a job keeps its files: ``<spark.waybill.output.dir>/<job>``.
+
+    Runs that share this setting replace or extend each other's outputs. Without
+    it a run is a trial, with a folder of its own beside the checkpoints.
+    """
+    root = spark.conf.get("spark.waybill.output.dir", None)
+    if root:
+        return f"{root}/{job}"
     return f"{checkpoint_folder(spark)}/waybill-output/{job}/{uuid.uuid4().hex}"
 
 
+def _model_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one fitted model; earlier models stay."""
+    return f"{_output_folder(spark, job)}/model-{uuid.uuid4().hex}"
+
+
 # ---- location invoice ----------------------------------------------------
 
 def location_invoice(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,16 +376,16 @@ def weekly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_stop_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.failed_stop_model(_t(spark, folder),
-                                    _output_folder(spark, "failed_stop_model"))
+                                    _model_folder(spark, "failed_stop_model"))
 
 
 def reversal_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.reversal_model(_t(spark, folder), _output_folder(spark, "reversal_model"))
+    return models.reversal_model(_t(spark, folder), _model_folder(spark, "reversal_model"))
 
 
 def dispatch_total_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.dispatch_total_model(_t(spark, folder),
-                                       _output_folder(spark, "dispatch_total_model"))
+                                       _model_folder(spark, "dispatch_total_model"))
 
 
 def charge_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

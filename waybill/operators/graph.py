@@ -4,8 +4,8 @@ Alternating star steps rewire every edge towards the smallest node it is known
 to reach. A long chain halves its length in each round, so rounds grow with the
 logarithm of the chain, not with its length. Every step is a map-side combined
 minimum per node and a join on the node; the edges are checkpointed each round,
-so lineage stays short and a lost executor costs one round. A hub's rows can be
-split by adaptive execution, since no step needs all rows of one node together.
+so lineage stays short and a lost executor costs one round. No step needs all
+rows of one node together: a hub's neighbours are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.skew import salted_join
 from waybill.session import checkpoint_folder
 
 
@@ -24,7 +25,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node beside it."""
     both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("low"))
-    return _pairs(both.where("v > u").join(low, "u"), F.col("v"), F.col("low")).distinct()
+    joined = salted_join(both.where("v > u"), low.withColumnRenamed("u", "hub"), F.col("u"),
+                         F.col("hub"))
+    return _pairs(joined, F.col("v"), F.col("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from waybill.llm.tables import read, stored
 from waybill.llm.words import hash_words, mix, range_hashes, row_slices, text_bytes
 from waybill.operators.graph import smallest_reachable
+from waybill.operators.skew import salted_join
 from waybill.session import ship_package
 
 #: MinHash values per document, coordinates made of them, and values per coordinate.
@@ -157,7 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     posts = nodes.select("doc_id", F.explode("coordinates").alias("post"))
     leaders = (posts.groupBy("post").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
                .where("n > 1").select("post", "leader"))
-    met = posts.join(leaders, "post").where("doc_id <> leader").select("doc_id", "leader").distinct()
+    met = stored(posts.join(leaders, "post").where("doc_id <> leader")
+                 .select("doc_id", "leader").distinct())
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,8 +169,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             yield pa.record_batch({"doc_id": batch.column(0), "leader": batch.column(1)}).filter(keep)
 
     own = nodes.select("doc_id", "signature")
-    loose = (met.join(own, "doc_id")
-             .join(own.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other")), "leader")
+    others = own.select(F.col("doc_id").alias("first"), F.col("signature").alias("other"))
+    # The leader of a large group meets many documents; those are spread over tasks.
+    loose = (salted_join(met, others, F.col("leader"), F.col("first")).join(own, "doc_id")
              .select("doc_id", "leader", "signature", "other")
              .mapInArrow(similar, "doc_id long, leader long"))
     clusters = stored(smallest_reachable(loose, "doc_id", "leader"))

@@ -162,6 +162,24 @@ def test_licences_in_other_spelling_are_found(spark):
     assert {(r.doc_id, r.licence, r.scope) for r in found} == {(1, "ISC", "text"), (2, "MIT", "notice")}
 
 
+def test_licences_are_found_under_any_title_and_wrapping(spark):
+    # Made-up holders in front of licence texts as they are usually handed out.
+    own = {name: text.split("\n", 1)[1] for name, text in licences.TEXTS.items() if name in ("MIT", "ISC")}
+    files = dict(reversed(licences._filed_texts()))
+    texts = {1: ("MIT", "Copyright JS People and others\n\n" + own["MIT"]),
+             2: ("MIT", "The MIT License (MIT)\n\nCopyright © 2020 A. Person\n\n" + own["MIT"]),
+             3: ("ISC", "Copyright 2020 A. Person\n" + own["ISC"].replace("\n", " ").replace(
+                 "above copyright", "above\ncopyright")),
+             4: ("Apache-2.0", files["Apache-2.0"].split("END OF TERMS")[0]),
+             5: ("GPL-2.0", files["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+                                                     "59 Temple Place, Suite 330, Boston, MA  02111-1307"))}
+    texts[6] = ("BSD-2-Clause", licences.TEXTS["BSD-2-Clause"].replace("\n1.", "\n *").replace("\n2.", "\n *"))
+    texts |= {10 + k: (name, text) for k, (name, text) in enumerate(files.items())}
+    docs = _docs(spark, {i: text for i, (_, text) in texts.items()} | {90: "MIT License", 91: own["MIT"][:-60]})
+    found = licences.licensed_documents(docs, licences.known_licences(spark)).where("scope = 'text'").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, (name, _) in texts.items()]
+
+
 def test_classifiers_hold_on_unseen_rows(spark):
     rng = random.Random(4)
     plain = [f"word{k}" for k in range(300)]

@@ -2,12 +2,16 @@
 
 The canonical form ignores case, punctuation, spacing, copyright lines and
 spelling variants. A document is compared as a whole with known licence texts,
-and line by line with the short notices that name a licence. The digests meet
-in a hash join; only lines as long as some known notice are looked up.
+whatever title it has, and line by line with the short notices that name a
+licence. The digests meet in a hash join; only lines as long as some known
+notice are looked up.
 """
 
 from __future__ import annotations
 
+import pkgutil
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,22 @@ from waybill.llm.tables import read
 EQUIVALENT = (("licence", "license"), ("sub-license", "sublicense"),
               ("non-commercial", "noncommercial"), ("organisation", "organization"),
               ("acknowledgement", "acknowledgment"), ("whilst", "while"),
-              ("copyright holder", "copyright owner"), ("http://", "https://"))
+              ("copyright holder", "copyright owner"), ("http://", "https://"), ("©", "(c)"))
+#: A canonical line that names who holds the copyright. Licence texts also have lines that
+#: start with the word: "copyright notice and this permission notice appear in all copies".
+_HOLDER = (r"^(c )?copyright (c\b|\d|(?!(notices?|owners?|ownership|licenses?|laws?|line|disclaimer|"
+           r"interests?|permission|treaty|statement|patent|doctrines|resulting|those|like|also|and|or|"
+           r"of|on|if|in|is|are|to|the (software|library|program))\b))|^c \d{4}\b|^all rights reserved$")
+#: Titles in front of a licence's own words, in canonical form.
+_TITLES = (r"^((the )?(license|mit( license)?( mit)?|expat license|isc license( isc)?|"
+           r"((new|modified|revised|simplified) )?bsd( [23] clause)?( (new or revised|simplified))?"
+           r"( license)?|apache license|gnu ((lesser|library) )?general public license|"
+           r"gnu free documentation license|mozilla public license|creative commons legal code|"
+           r"cc0 1 0 universal|version \d( \d)?( (\d+ )?[a-z]+ \d{4})?|"
+           r"https www apache org licenses) )+")
+#: The publisher's postal address, which changed while the licences did not.
+_ADDRESS = (r" ?\b(51 franklin st(reet)? fifth floor|59 temple place( suite 330)?|675 mass ave) "
+            r"(boston|cambridge) ma \d{5}( \d{4})?( usa)?\b")
 
 _WARRANTY_BSD = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
@@ -37,7 +56,13 @@ and the following disclaimer.
 conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
 
-#: Whole licence texts by their usual short names.
+#: Licences whose texts lie in the folder ``licence_texts``.
+FILES = ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+         "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
+#: Ends the terms; the advice after it on how to apply a licence is often left out.
+_END = "END OF TERMS AND CONDITIONS"
+
+#: Whole texts of the short licences by their usual names.
 TEXTS = {
     "MIT": """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -96,12 +121,30 @@ def canonical_lines(text: Column) -> Column:
         text = F.replace(text, F.lit(spelling), F.lit(common))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n")
     return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: (line != "")
-                    & ~line.rlike(r"^(c )?copyright( c)? |^all rights reserved$"))
+                    & ~line.rlike(_HOLDER))
+
+
+def _whole(lines: Column) -> Column:
+    """The canonical form of a whole text: its lines joined, without titles and addresses."""
+    joined = F.regexp_replace(F.array_join(lines, " "), _ADDRESS, "")
+    return F.trim(F.regexp_replace(joined, _TITLES, ""))
+
+
+def _filed_texts() -> list[tuple[str, str]]:
+    """Licence names and texts from the package's files, with and without what follows the terms."""
+    out = []
+    for name in FILES:
+        text = pkgutil.get_data(__package__, f"licence_texts/{name}.txt").decode()
+        terms, end, _ = text.partition(_END)
+        out += [(name, t) for t in dict.fromkeys((text, terms + end, terms))]
+    return out
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, scope, text``: whole texts and one-line notices."""
-    rows = [(name, "text", text) for name, text in TEXTS.items()]
+    rows = [(name, "text", text) for name, text in [*TEXTS.items(), *_filed_texts()]]
+    # The short licences' conditions are numbered or have bullets.
+    rows += [(name, "text", re.sub(r"(?m)^\d\. ", "", text)) for name, text in TEXTS.items()]
     rows += [(name, "notice", text) for name, text in NOTICES]
     return spark.createDataFrame(rows, "licence string, scope string, text string")
 
@@ -113,9 +156,9 @@ def licensed_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``notice`` when one of its lines is a notice. Each licence counts once per
     document and scope; NULL and empty texts match nothing.
     """
-    joined = F.array_join("lines", " ")
     known = (known.select("licence", "scope", canonical_lines(F.col("text")).alias("lines"))
-             .select("licence", "scope", joined.alias("form")).where("form <> ''"))
+             .select("licence", "scope", F.when(F.col("scope") == "text", _whole(F.col("lines")))
+                     .otherwise(F.array_join("lines", " ")).alias("form")).where("form <> ''"))
     lengths = known.where("scope = 'notice'").agg(F.min(F.length("form")), F.max(F.length("form"))).first()
     low, high = lengths[0] or 0, lengths[1] or -1
     digests = known.select("licence", "scope", F.sha2("form", 256).alias("digest")).distinct()
@@ -123,7 +166,7 @@ def licensed_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
     notices = F.transform(F.filter("lines", lambda line: F.length(line).between(low, high)),
                           lambda line: F.struct(F.lit("notice").alias("scope"),
                                                 F.sha2(line, 256).alias("digest")))
-    whole = F.array(F.struct(F.lit("text").alias("scope"), F.sha2(joined, 256).alias("digest")))
+    whole = F.array(F.struct(F.lit("text").alias("scope"), F.sha2(_whole(F.col("lines")), 256).alias("digest")))
     return (lines.select("doc_id", F.inline(F.concat(whole, notices)))
             .join(digests, ["scope", "digest"]).select("doc_id", "licence", "scope").distinct())
 

@@ -123,6 +123,16 @@ def test_encoding_is_best_and_exact_whole_or_in_chunks(spark, texts):
                 vocabulary.scores[parts[i].pieces].sum())
 
 
+def test_long_rows_without_or_with_equal_ids_are_encoded_each(spark):
+    rows = [(None, "one two three " * 20), (None, "four five " * 30), (1, "six seven " * 25),
+            (1, "six seven " * 25), (1, "eight nine " * 25), (None, "ten"), (1, "ten")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, parts = ([(r.doc_id, r.text, r.decoded, len(r.pieces)) for r in encoding.encode_texts(
+        docs, chunk_chars=size).collect()] for size in (1000, 100))
+    assert sorted(parts, key=str) == sorted(whole, key=str)
+    assert sorted([(i, t) for i, t, back, _ in parts if t == back], key=str) == sorted(rows, key=str)
+
+
 def test_encoding_finds_the_greatest_score():
     vocabulary = pieces.load()
     plain = {t.replace(b" ", pieces.SPACE): i for i, t in enumerate(vocabulary.text)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill.llm import pieces
-from waybill.llm.tables import read
+from waybill.llm.tables import read, stored
 from waybill.llm.words import SLICE_BYTES, range_hashes, row_slices, text_bytes
 from waybill.session import ship_package
 
@@ -204,7 +204,8 @@ def encode_texts(docs: DataFrame, path: str | None = None,
 
     Texts longer than ``chunk_chars`` take the chunked way with the same result.
     A NULL text has NULL in both; an empty one has the leading space mark alone.
-    ``doc_id`` must be unique. Existing columns named like the results are replaced.
+    Every row is encoded on its own, whatever its other columns hold. Existing
+    columns named like the results are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -233,8 +234,11 @@ def encode_texts(docs: DataFrame, path: str | None = None,
     schema = T.StructType([*docs.schema, T.StructField("pieces", T.ArrayType(T.IntegerType())),
                            T.StructField("decoded", T.StringType())])
     short = docs.where(~giant).mapInArrow(encoded, schema)
-    chunked = _encode_giants(docs.where(giant).select("doc_id", "text"), shared, chunk_chars)
-    return short.unionByName(docs.where(giant).join(chunked, "doc_id"))
+    # A random key tells giant rows apart; storing them keeps it the same in every use.
+    giants = stored(docs.where(giant).select(F.expr("uuid()").alias("key"),
+                                             F.struct(*names).alias("doc")))
+    chunked = _encode_giants(giants.select("key", "doc.text"), shared, chunk_chars)
+    return short.unionByName(giants.join(chunked, "key").select("doc.*", "pieces", "decoded"))
 
 
 def _encode_giants(giants: DataFrame, shared, chunk_chars: int) -> DataFrame:
@@ -242,7 +246,7 @@ def _encode_giants(giants: DataFrame, shared, chunk_chars: int) -> DataFrame:
         for batch in batches:
             rows = batch.to_pylist()
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "chunk": batch["chunk"],
+                "key": batch["key"], "chunk": batch["chunk"],
                 "matrix": [transfer_matrix(r["part"].encode(), r["ahead"].encode(),
                                            r["chunk"] == 0, shared.value).tobytes()
                            for r in rows]})
@@ -254,7 +258,7 @@ def _encode_giants(giants: DataFrame, shared, chunk_chars: int) -> DataFrame:
                 ordered = [np.frombuffer(m["matrix"]).reshape(side, side)
                            for m in row["matrices"]]
                 found = entry_states(ordered)
-                yield pa.record_batch({"doc_id": [row["doc_id"]] * len(ordered),
+                yield pa.record_batch({"key": [row["key"]] * len(ordered),
                                        "chunk": pa.array(range(len(ordered)), pa.int32()),
                                        "enter": pa.array(found[:-1], pa.int32()),
                                        "leave": pa.array(found[1:], pa.int32())})
@@ -270,7 +274,7 @@ def _encode_giants(giants: DataFrame, shared, chunk_chars: int) -> DataFrame:
                 cuts = cuts[(cuts >= low) & (cuts <= high)]
                 out.append(best_pieces(data, original, cuts[:-1], cuts[1:], shared.value)[0])
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "chunk": batch["chunk"],
+                "key": batch["key"], "chunk": batch["chunk"],
                 "ids": pa.array(out, pa.list_(pa.int32())),
                 "bytes": pa.array([b"".join([shared.value.text[i] for i in ids]) for ids in out],
                                   pa.binary())})
@@ -278,23 +282,23 @@ def _encode_giants(giants: DataFrame, shared, chunk_chars: int) -> DataFrame:
     size = F.lit(chunk_chars)
     count = F.ceil(F.length("text") / size).cast("int")
     # A piece has fewer characters than bytes, so this much lookahead always suffices.
-    chunks = (giants.select("doc_id", "text", F.explode(F.sequence(F.lit(0), count - 1))
+    chunks = (giants.select("key", "text", F.explode(F.sequence(F.lit(0), count - 1))
                             .alias("chunk"))
-              .select("doc_id", "chunk",
+              .select("key", "chunk",
                       F.substring("text", F.col("chunk") * size + 1, size).alias("part"),
                       F.substring("text", (F.col("chunk") + 1) * size + 1, F.lit(64))
                       .alias("ahead"))
-              .repartition("doc_id", "chunk"))
-    paths = (chunks.mapInArrow(transfer, "doc_id long, chunk int, matrix binary")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("chunk", "matrix")))
+              .repartition("key", "chunk"))
+    paths = (chunks.mapInArrow(transfer, "key string, chunk int, matrix binary")
+             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("chunk", "matrix")))
                                     .alias("matrices"))
-             .mapInArrow(states, "doc_id long, chunk int, enter int, leave int"))
-    parts = chunks.join(paths, ["doc_id", "chunk"]).mapInArrow(
-        segment, "doc_id long, chunk int, ids array<int>, bytes binary")
+             .mapInArrow(states, "key string, chunk int, enter int, leave int"))
+    parts = chunks.join(paths, ["key", "chunk"]).mapInArrow(
+        segment, "key string, chunk int, ids array<int>, bytes binary")
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "ids", "bytes")))
     joined = F.aggregate("parts.bytes", F.lit(b""), lambda a, b: F.concat(a, b))
-    return (parts.groupBy("doc_id").agg(ordered.alias("parts"))
-            .select("doc_id", F.flatten("parts.ids").alias("pieces"),
+    return (parts.groupBy("key").agg(ordered.alias("parts"))
+            .select("key", F.flatten("parts.ids").alias("pieces"),
                     F.substring(joined.cast("string"), 2, 2**31 - 1).alias("decoded")))
 
 

@@ -57,3 +57,18 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{checkpoint_folder(rows.sparkSession)}/table-{uuid.uuid4()}"
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: each document as a struct, with a number of its own that grows with ``doc_id``.
+
+    The number is the id where ids are unique. Otherwise rows that share an id
+    get different numbers, and rows without an id come last; these are stored,
+    so that every use sees the same numbers.
+    """
+    doc = F.struct(*docs.columns).alias("doc")
+    count, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if count == ids:
+        return docs.select(F.col("doc_id").alias("row"), doc)
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), doc))

@@ -10,7 +10,7 @@ Each interval keeps its positions in text order with the word on their left. The
 pair with the smallest period is always made by neighbours in that order, so a
 merge looks only at the places where two lists interlock.
 
-All texts of a batch are sorted together in numpy. Only positions whose next few
+Texts are sorted together in numpy, a few megabytes at a time. Only positions whose next few
 words occur again in the same text can belong to a run, and only those enter a tree.
 """
 
@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.llm.words import Words, hash_words, range_hashes
+from waybill.llm.words import Words, hash_words, range_hashes, row_slices, text_bytes
 from waybill.session import ship_package
 
 MIN_WORDS = 12
-#: Words sorted at a time, which bounds the working memory of a task.
-SORT_WORDS = 1 << 21
+#: Text handled at a time, one document at least, which bounds the working memory of a task.
+SLICE_BYTES = 2 << 20
 
 RUN = T.StructType([T.StructField(n, T.LongType()) for n in ("start", "length", "period")])
 
@@ -140,40 +140,35 @@ def find_runs(words: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...
 
     ``start`` counts words within the row.
     """
+    nothing = (np.empty(0, np.int64),) * 4
     # A run of n words agrees with itself over n / 2 words at least, one period on.
     size = (min_words + 1) // 2
     some = _repeated(words, size)
+    if not len(some):
+        return nothing
     all_rows = words.row_of_word()
-    found: list[tuple] = []
-    rows = np.unique(all_rows[some])
-    totals = np.cumsum(np.diff(words.rows)[rows])
-    for part in np.split(rows, np.flatnonzero(np.diff(totals // SORT_WORDS)) + 1):
-        if not len(part):
-            continue
-        chosen = np.concatenate([np.arange(*words.rows[r:r + 2]) for r in part])
-        hashes, row = words.hashes[chosen], all_rows[chosen]
-        wanted = np.isin(chosen, some, assume_unique=True)
-        order = sort_suffixes(row, hashes)
-        order = order[wanted[order]]
-        last = np.searchsorted(row, row, "right")
-        shared = np.zeros(len(order), np.int64)
-        same = np.flatnonzero(row[order][1:] == row[order][:-1]) + 1
-        a, b = order[same - 1], order[same]
-        shared[same] = common_words(hashes, last[a], a, b)
-        shared[shared < size] = 0
-        # The word on the left as a number, or one of its own at the start of a row.
-        left = np.empty(len(hashes), np.int64)
-        left[1:] = np.unique(hashes, return_inverse=True)[1][:-1]
-        starts = np.flatnonzero(np.diff(row, prepend=-1))
-        left[starts] = -1 - starts
-        pairs = list(maximal_pairs(order.tolist(), shared.tolist(), left.tolist()))
-        if pairs:
-            first, distance, length = np.array(pairs, np.int64).T
-            found.append((row[first], chosen[first] - words.rows[row[first]], length + distance,
-                          distance))
-    if not found:
-        return (np.empty(0, np.int64),) * 4
-    row, start, length, period = (np.concatenate(x) for x in zip(*found))
+    chosen = np.concatenate([np.arange(*words.rows[r:r + 2]) for r in np.unique(all_rows[some])])
+    hashes, row = words.hashes[chosen], all_rows[chosen]
+    wanted = np.isin(chosen, some, assume_unique=True)
+    order = sort_suffixes(row, hashes)
+    order = order[wanted[order]]
+    last = np.searchsorted(row, row, "right")
+    shared = np.zeros(len(order), np.int64)
+    same = np.flatnonzero(row[order][1:] == row[order][:-1]) + 1
+    a, b = order[same - 1], order[same]
+    shared[same] = common_words(hashes, last[a], a, b)
+    shared[shared < size] = 0
+    # The word on the left as a number, or one of its own at the start of a row.
+    left = np.empty(len(hashes), np.int64)
+    left[1:] = np.unique(hashes, return_inverse=True)[1][:-1]
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    left[starts] = -1 - starts
+    pairs = list(maximal_pairs(order.tolist(), shared.tolist(), left.tolist()))
+    if not pairs:
+        return nothing
+    first, distance, length = np.array(pairs, np.int64).T
+    row, start = row[first], chosen[first] - words.rows[row[first]]
+    length, period = length + distance, distance
     keep = length >= min_words
     row, start, length, period = (x[keep] for x in (row, start, length, period))
     # One stretch shows up under each multiple of its period; the smallest counts.
@@ -235,9 +230,11 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, runs, text = _collapse(batch.column(1), min_words)
-            yield pa.record_batch({"doc_id": batch.column(0), "n_words": n_words, "runs": runs,
-                                   "collapsed_text": text})
+            for first, last in row_slices(text_bytes(batch.column(1))[1], SLICE_BYTES):
+                part = batch.slice(first, last - first)
+                n_words, runs, text = _collapse(part.column(1), min_words)
+                yield pa.record_batch({"doc_id": part.column(0), "n_words": n_words,
+                                       "runs": runs, "collapsed_text": text})
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()),
                            T.StructField("runs", T.ArrayType(RUN)),

@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans import dispatch_billing as billing
-from waybill.plans import (estimates, history, invoice, models, operations, payments, quality,
-                           reconciliation, runs, settlement)
+from waybill.plans import (corrections, estimates, held_back, history, invoice, models, operations,
+                           payments, quality, reconciliation, runs, settlement, settlement_audit)
 from waybill.session import checkpoint_folder
 from waybill.sources import exports, loads
 from waybill.sources.publish import read_latest
@@ -83,6 +83,10 @@ def accessorial_pivot_all_types(spark: SparkSession, folder: str) -> DataFrame:
     return invoice.accessorial_pivot_all_types(_t(spark, folder), WEEK_END)
 
 
+def late_invoice_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.late_invoice_corrections(_t(spark, folder))
+
+
 # ---- dispatch billing ----------------------------------------------------
 
 def dispatch_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,6 +169,10 @@ def unposted_not_in(spark: SparkSession, folder: str) -> DataFrame:
     return payments.unposted_not_in(_t(spark, folder))
 
 
+def held_back_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return held_back.held_back_payments(_t(spark, folder))
+
+
 # ---- reconciliation ------------------------------------------------------
 
 def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,6 +302,10 @@ def contractor_deposit_running(spark: SparkSession, folder: str) -> DataFrame:
     return history.contractor_deposit_running(_t(spark, folder))
 
 
+def settlement_export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement_audit.settlement_export_reconciliation(_t(spark, folder))
+
+
 def insurance_unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.insurance_unmatched_codes(_t(spark, folder))
 

@@ -5,8 +5,9 @@ dispatch's truck; extra ("accessorial") charges follow the branch that owns the
 rate they were billed under. Extra charges and guarantees are pivoted into a
 fixed list of columns, so no discovery pass over the data is needed.
 
-Every stage is keyed by ``week_end``, so one pass computes any number of
-weeks: the single-week report and the yearly history share the same plan.
+The stages work on dispatches tagged with keys: the week, and for comparisons
+the state of the books they are read from. So one pass computes any number of
+weeks and readings, and all reports share the same plan.
 """
 
 from __future__ import annotations
@@ -42,17 +43,19 @@ CHARGE_TYPE_COLUMNS = {
 }
 
 AMOUNT = "decimal(29,4)"
+WEEK = ["week_end"]
 INVOICE_COLUMNS = ["Location", "Delivery_Subtotal", "Trucks", *PIVOT_LABELS]
 
 
-def truck_location_totals(t: Tables, weeks: list[Week], instance: int = INSTANCE) -> DataFrame:
-    """Per week and truck-branch location group: subtotal, dispatches, guarantees."""
-    d = dispatches_in_weeks(t, weeks, F.col("instance_id") == F.lit(instance))
+def truck_location_totals(t: Tables, dispatches: DataFrame, keys: list[str],
+                          instance: int = INSTANCE) -> DataFrame:
+    """Per ``keys`` and truck-branch location group: subtotal, dispatches, guarantees."""
+    d = dispatches.where(F.col("instance_id") == F.lit(instance))
     g = group_with_spelling(
-        with_truck_branches(d, t), ["week_end", "_loc_key"], {"location": "location"},
+        with_truck_branches(d, t), [*keys, "_loc_key"], {"location": "location"},
         sums={"subtotal": F.col("client_total"), "guarantee_amount": F.col("client_guarantee")},
         counts={"n_dispatches": F.col("dispatch_id")})
-    return g.select("week_end", "_loc_key", "location",
+    return g.select(*keys, "_loc_key", "location",
                     F.col("subtotal").cast(AMOUNT).alias("subtotal"), "n_dispatches",
                     F.col("guarantee_amount").cast(AMOUNT).alias("guarantee_amount"))
 
@@ -61,47 +64,50 @@ def delivery_subtotals(t: Tables, week_end: str | None = None, instance: int = I
                        as_of=None) -> DataFrame:
     """Per truck-branch location: the week's billed total and number of dispatches."""
     week = resolve_week(week_end, as_of)
-    return truck_location_totals(t, [week], instance).select("location", "subtotal",
-                                                             "n_dispatches")
+    return truck_location_totals(t, dispatches_in_weeks(t, [week]), WEEK, instance).select(
+        "location", "subtotal", "n_dispatches")
 
 
 def guarantee_totals(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
                      as_of=None) -> DataFrame:
     """Per truck-branch location: the week's minimum-pay guarantees, named 'Guarantees'."""
     week = resolve_week(week_end, as_of)
-    return truck_location_totals(t, [week], instance).select(
+    return truck_location_totals(t, dispatches_in_weeks(t, [week]), WEEK, instance).select(
         "location", F.lit("Guarantees").alias("name"),
         F.col("guarantee_amount").alias("amount"))
 
 
-def dispatch_charge_rows(t: Tables, weeks: list[Week], instance: int | None) -> DataFrame:
-    """Dispatch-level charges of current dispatches dated in the weeks, once each."""
-    extra = None if instance is None else F.col("instance_id") == F.lit(instance)
-    d = dispatches_in_weeks(t, weeks, extra).select("dispatch_id", "week_end")
+def dispatch_charge_rows(t: Tables, dispatches: DataFrame, keys: list[str],
+                         instance: int | None) -> DataFrame:
+    """Dispatch-level charges of the dispatches, once each per ``keys``."""
+    if instance is not None:
+        dispatches = dispatches.where(F.col("instance_id") == F.lit(instance))
+    d = dispatches.select("dispatch_id", *keys)
     charges = t["accessorial_charges"].where(F.col("dispatch_id").isNotNull())
     return distinct_charges(charges.join(d, "dispatch_id"))
 
 
-def stop_charge_rows(t: Tables, weeks: list[Week], type_id: int | None) -> DataFrame:
-    """Stop-level charges whose stop's current dispatch is dated in the weeks, once each."""
-    d = dispatches_in_weeks(t, weeks).select("dispatch_id", "week_end")
+def stop_charge_rows(t: Tables, dispatches: DataFrame, keys: list[str],
+                     type_id: int | None) -> DataFrame:
+    """Stop-level charges of the dispatches' stops, once each per ``keys``."""
+    d = dispatches.select("dispatch_id", *keys)
     stops = distinct_stops(t["dispatch_stops"].join(d, "dispatch_id"))
     charges = t["accessorial_charges"].where(F.col("stop_id").isNotNull())
     if type_id is not None:
         charges = charges.where(F.col("charge_type_id") == F.lit(type_id))
-    return distinct_charges(charges.join(stops.select("stop_id", "week_end"), "stop_id"))
+    return distinct_charges(charges.join(stops.select("stop_id", *keys), "stop_id"))
 
 
-def charges_by_rate_location(charges: DataFrame, t: Tables,
+def charges_by_rate_location(charges: DataFrame, t: Tables, keys: list[str],
                              division: int | None = None) -> DataFrame:
-    """Per week, rate-owning location group and charge name: the summed client rate."""
+    """Per ``keys``, rate-owning location group and charge name: the summed client rate."""
     b = branch_table(t, prefix="rate_")
     if division is not None:
         b = b.where(F.col("rate_division_id") == F.lit(division))
     rows = (charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
             .withColumns({"_loc_key": F.col("rate__loc_key"),
                           "_name_key": text_key("charge_type")}))
-    g = group_with_spelling(rows, ["week_end", "_loc_key", "_name_key"],
+    g = group_with_spelling(rows, [*keys, "_loc_key", "_name_key"],
                             {"location": "rate_location", "name": "charge_type"},
                             sums={"amount": F.col("client_rate")})
     return g.withColumn("amount", F.col("amount").cast(AMOUNT))
@@ -111,16 +117,16 @@ def dispatch_accessorials(t: Tables, week_end: str | None = None, instance: int
                           as_of=None) -> DataFrame:
     """The week's dispatch-level charges per rate-owning location and charge name."""
     week = resolve_week(week_end, as_of)
-    return charges_by_rate_location(dispatch_charge_rows(t, [week], instance), t).select(
-        "location", "name", "amount")
+    charges = dispatch_charge_rows(t, dispatches_in_weeks(t, [week]), WEEK, instance)
+    return charges_by_rate_location(charges, t, WEEK).select("location", "name", "amount")
 
 
 def stop_accessorials(t: Tables, week_end: str | None = None, division: int = DIVISION,
                       type_id: int = STOP_TYPE, as_of=None) -> DataFrame:
     """The week's stop-level charges of one type per rate-owning location of a division."""
     week = resolve_week(week_end, as_of)
-    return charges_by_rate_location(stop_charge_rows(t, [week], type_id), t, division).select(
-        "location", "name", "amount")
+    charges = stop_charge_rows(t, dispatches_in_weeks(t, [week]), WEEK, type_id)
+    return charges_by_rate_location(charges, t, WEEK, division).select("location", "name", "amount")
 
 
 def adjustment_totals(t: Tables, weeks: list[Week], division: int = DIVISION,
@@ -144,33 +150,41 @@ def invoice_adjustments(t: Tables, week_end: str | None = None, division: int =
     return adjustment_totals(t, [week], division, known_types).select("location", "amount")
 
 
-def location_invoices(t: Tables, weeks: list[Week], instance: int = INSTANCE,
-                      division: int = DIVISION, stop_type: int = STOP_TYPE) -> DataFrame:
-    """Invoice rows of every week in ``weeks``, with ``week_end`` and ``_loc_key`` kept."""
-    totals = truck_location_totals(t, weeks, instance)
-    dispatch_level = charges_by_rate_location(dispatch_charge_rows(t, weeks, instance), t)
-    stop_level = charges_by_rate_location(stop_charge_rows(t, weeks, stop_type), t, division)
-    guarantees = totals.select("week_end", "_loc_key", F.lit("guarantees").alias("_name_key"),
+def invoices_of(t: Tables, dispatches: DataFrame, keys: list[str], instance: int = INSTANCE,
+                division: int = DIVISION, stop_type: int = STOP_TYPE) -> DataFrame:
+    """Invoice rows of the given dispatches per ``keys``, with the keys and ``_loc_key`` kept."""
+    totals = truck_location_totals(t, dispatches, keys, instance)
+    dispatch_level = charges_by_rate_location(
+        dispatch_charge_rows(t, dispatches, keys, instance), t, keys)
+    stop_level = charges_by_rate_location(
+        stop_charge_rows(t, dispatches, keys, stop_type), t, keys, division)
+    guarantees = totals.select(*keys, "_loc_key", F.lit("guarantees").alias("_name_key"),
                                F.col("guarantee_amount").alias("amount"))
-    cols = ["week_end", "_loc_key", "_name_key", "amount"]
+    cols = [*keys, "_loc_key", "_name_key", "amount"]
     amounts = (dispatch_level.select(*cols).unionByName(stop_level.select(*cols))
                .unionByName(guarantees).where(F.col("_loc_key").isNotNull()))
     labels = {col: label.lower() for col, label in PIVOT_LABELS.items()}
-    pivoted = (amounts.groupBy("week_end", "_loc_key")
+    pivoted = (amounts.groupBy(*keys, "_loc_key")
                .pivot("_name_key", list(labels.values()))
                .agg(F.sum("amount")))
-    pivoted = pivoted.select("week_end", "_loc_key",
+    pivoted = pivoted.select(*keys, "_loc_key",
                              *[F.col(f"`{lab}`").cast(AMOUNT).alias(col)
                                for col, lab in labels.items()])
-    joined = totals.join(pivoted, ["week_end", "_loc_key"], "left")
+    joined = totals.join(pivoted, [*keys, "_loc_key"], "left")
     return joined.select(
-        "week_end", "_loc_key",
+        *keys, "_loc_key",
         F.col("location").alias("Location"),
         F.col("subtotal").alias("Delivery_Subtotal"),
         F.col("n_dispatches").alias("Trucks"),
         *PIVOT_LABELS.keys())
 
 
+def location_invoices(t: Tables, weeks: list[Week], instance: int = INSTANCE,
+                      division: int = DIVISION, stop_type: int = STOP_TYPE) -> DataFrame:
+    """Invoice rows of every week in ``weeks``, with ``week_end`` and ``_loc_key`` kept."""
+    return invoices_of(t, dispatches_in_weeks(t, weeks), WEEK, instance, division, stop_type)
+
+
 def location_invoice(t: Tables, week_end: str | None = None, instance: int = INSTANCE,
                      division: int = DIVISION, stop_type: int = STOP_TYPE, as_of=None) -> DataFrame:
     """Weekly invoice per location: subtotal, dispatch count and pivoted extra charges.
@@ -204,7 +218,8 @@ def accessorial_pivot_all_types(t: Tables, week_end: str | None = None, as_of=No
     Both charge levels and all instances count; columns are chosen by type id.
     """
     week = resolve_week(week_end, as_of)
-    charges = dispatch_charge_rows(t, [week], None).unionByName(stop_charge_rows(t, [week], None))
+    d = dispatches_in_weeks(t, [week])
+    charges = dispatch_charge_rows(t, d, WEEK, None).unionByName(stop_charge_rows(t, d, WEEK, None))
     # A charge with both ids set is reachable both ways; keep it once.
     charges = distinct_charges(charges)
     b = branch_table(t, prefix="rate_")

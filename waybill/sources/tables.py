@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("truck_amount", MONEY), ("issued_at", _TS)),
     "insurance_invoices": _schema(
         ("business_code", _S), ("month", _I), ("weekly_amount", MONEY)),
+    "settlement_exports": _schema(
+        ("line_id", _L), ("week_end", _S), ("ref_number", _S), ("business_code", _S),
+        ("transaction_date", _S), ("description", _S), ("item", _S), ("price", _S),
+        ("ar_account", _S), ("class", _S)),
 }
 
 # Reference tables grow with the number of sites, not with activity. Below this

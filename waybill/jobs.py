@@ -12,19 +12,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.functions.calendar import YEAR_2017
 from waybill.plans import dispatch_billing as billing
 from waybill.plans import (corrections, estimates, held_back, history, invoice, models, operations,
                            payments, quality, reconciliation, runs, settlement, settlement_audit)
 from waybill.session import checkpoint_folder
 from waybill.sources import exports, loads
-from waybill.sources.publish import read_latest
+from waybill.sources.publish import latest_version, read_latest
+from waybill.sources.replaceable import replace_partitions, show_version
 from waybill.sources.tables import Tables
 
 WEEK_END = "20171104"
-# Branches billed on the per-dispatch report; repeats are allowed and change nothing.
-BRANCH_IDS = [1, 2, 3, 4, 4, 5, 8, 12, 999]
-
-
 RUN_DATE = "2017-11-08"
 
 
@@ -44,6 +42,12 @@ def _output_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_folder(spark)}/waybill-output/{job}/{uuid.uuid4().hex}"
 
 
+def _output_table(spark: SparkSession, job: str) -> str:
+    """Catalog table that shows a job's newest files, in ``spark.waybill.output.database``."""
+    database = spark.conf.get("spark.waybill.output.database", None)
+    return f"{database}.waybill_{job}" if database else f"waybill_{job}"
+
+
 def _model_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one fitted model; earlier models stay."""
     return f"{_output_folder(spark, job)}/model-{uuid.uuid4().hex}"
@@ -90,19 +94,19 @@ def late_invoice_corrections(spark: SparkSession, folder: str) -> DataFrame:
 # ---- dispatch billing ----------------------------------------------------
 
 def dispatch_billing(spark: SparkSession, folder: str) -> DataFrame:
-    return billing.dispatch_billing(_t(spark, folder), WEEK_END, BRANCH_IDS)
+    return billing.dispatch_billing(_t(spark, folder), WEEK_END)
 
 
 def dispatch_mileage_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return billing.dispatch_mileage_bands(_t(spark, folder), WEEK_END, BRANCH_IDS)
+    return billing.dispatch_mileage_bands(_t(spark, folder), WEEK_END)
 
 
 def failed_stop_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return billing.failed_stop_counts(_t(spark, folder), WEEK_END, BRANCH_IDS)
+    return billing.failed_stop_counts(_t(spark, folder), WEEK_END)
 
 
 def dock_delay_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return billing.dock_delay_counts(_t(spark, folder), WEEK_END, BRANCH_IDS)
+    return billing.dock_delay_counts(_t(spark, folder), WEEK_END)
 
 
 # ---- contractor settlement -----------------------------------------------
@@ -271,15 +275,21 @@ def billing_week_bounds(spark: SparkSession, folder: str) -> DataFrame:
 # ---- history and settlement analytics -------------------------------------
 
 def location_invoice_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.location_invoice_history(_t(spark, folder))
+    job = "location_invoice_history"
+    return replace_partitions(history.location_invoice_history(_t(spark, folder)),
+                              _output_table(spark, job), _output_folder(spark, job), "week_end",
+                              YEAR_2017)
 
 
 def dispatch_billing_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.dispatch_billing_history(_t(spark, folder), BRANCH_IDS)
+    return history.dispatch_billing_history(_t(spark, folder))
 
 
 def contractor_settlement_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.contractor_settlement_history(_t(spark, folder))
+    job = "contractor_settlement_history"
+    return replace_partitions(history.contractor_settlement_history(_t(spark, folder)),
+                              _output_table(spark, job), _output_folder(spark, job), "week_end",
+                              YEAR_2017)
 
 
 def contractor_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,6 +366,7 @@ def payment_txn_load(spark: SparkSession, folder: str) -> DataFrame:
     out = _output_folder(spark, "payment_txn_load")
     raw = loads.read_declared(spark, f"{folder}/payment_txns.parquet", "payment_txns")
     loads.load_payment_txns(raw, f"{out}/clean", f"{out}/quarantine")
+    show_version(spark, _output_table(spark, "payment_txn_load"), latest_version(spark, f"{out}/clean"))
     return read_latest(spark, f"{out}/clean").select(*raw.columns)
 
 
@@ -364,24 +375,35 @@ def charge_load_validation(spark: SparkSession, folder: str) -> DataFrame:
     raw = loads.read_declared(spark, f"{folder}/accessorial_charges.parquet",
                               "accessorial_charges")
     loads.load_charges(raw, f"{out}/clean", f"{out}/quarantine")
+    show_version(spark, _output_table(spark, "charge_load_validation"),
+                 latest_version(spark, f"{out}/clean"))
     return read_latest(spark, f"{out}/clean").select(*raw.columns)
 
 
 def payment_batch_export(spark: SparkSession, folder: str) -> DataFrame:
     records = payments.payment_submission_all_batches(_t(spark, folder))
     return exports.export_payment_batches(records, RUN_DATE,
-                                          _output_folder(spark, "payment_batch_export"))
+                                          _output_folder(spark, "payment_batch_export"),
+                                          _output_table(spark, "payment_batch_export"))
+
+
+def payment_batch_send(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.send_payment_batch(_t(spark, folder), RUN_DATE,
+                                      _output_folder(spark, "payment_batch_send"),
+                                      table=_output_table(spark, "payment_batch_send"))
 
 
 def contractor_settlement_export(spark: SparkSession, folder: str) -> DataFrame:
     lines = settlement.contractor_settlement(_t(spark, folder), WEEK_END)
     return exports.export_settlement(lines, WEEK_END,
-                                     _output_folder(spark, "contractor_settlement_export"))
+                                     _output_folder(spark, "contractor_settlement_export"),
+                                     _output_table(spark, "contractor_settlement_export"))
 
 
 def weekly_billing_run(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.weekly_billing_run(_t(spark, folder), RUN_DATE, BRANCH_IDS,
-                                   _output_folder(spark, "weekly_billing_run"))
+    return runs.weekly_billing_run(_t(spark, folder), RUN_DATE, None,
+                                   _output_folder(spark, "weekly_billing_run"),
+                                   _output_table(spark, "weekly"))
 
 
 # ---- models and forecasts --------------------------------------------------

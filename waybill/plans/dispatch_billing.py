@@ -1,11 +1,11 @@
-"""Weekly per-dispatch billing detail for chosen branches.
+"""Weekly per-dispatch billing detail, for all branches or chosen ones.
 
-For each dispatch of the week on the chosen branches: its division, location,
+For each dispatch of the week on these branches: its division, location,
 contractor, miles and mileage band, the number of failed stops (refused or not
 at home) and the number of dock-delay charges. The three measures are
 aggregated separately per dispatch and then attached with left joins, so stops
 never multiply charges. Stages are keyed by ``week_end`` so a yearly history is
-a single pass.
+a single pass. ``branch_ids`` limits the trucks' branches; without it all count.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ BILLING_COLUMNS = ["WeekendDate", "Name", "Location", "Id", "BusinessId", "Miles
                    "Delayed_60"]
 
 
-def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int] | None = None) -> DataFrame:
     """Band counts per week, dispatch, division, location and contractor."""
     d = dispatches_in_weeks(t, weeks)
     rows = with_truck_branches(d, t, branch_ids).where(F.col("division_id").isNotNull())
@@ -45,13 +45,13 @@ def mileage_bands(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFr
 
 
 def dispatch_mileage_bands(t: Tables, week_end: str | None = None,
-                           branch_ids: list[int] = (), as_of=None) -> DataFrame:
-    """Per dispatch of the week on the branches: division, location, contractor, band counts."""
+                           branch_ids: list[int] | None = None, as_of=None) -> DataFrame:
+    """Per dispatch of the week: division, location, contractor and band counts."""
     week = resolve_week(week_end, as_of)
-    return mileage_bands(t, [week], list(branch_ids)).drop("week_end")
+    return mileage_bands(t, [week], branch_ids).drop("week_end")
 
 
-def failed_stops(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+def failed_stops(t: Tables, weeks: list[Week], branch_ids: list[int] | None = None) -> DataFrame:
     """Refused or not-at-home stops per dispatch, times matching trucks on the branches."""
     d = dispatches_in_weeks(t, weeks)
     stops = t["dispatch_stops"].where(F.col("not_delivery_reason").isin(list(FAILED_REASONS)))
@@ -61,14 +61,14 @@ def failed_stops(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFra
     return rows.groupBy("week_end", "dispatch_id").agg(F.count(F.lit(1)).alias("n_failed"))
 
 
-def failed_stop_counts(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
-                       as_of=None) -> DataFrame:
-    """Per dispatch of the week on the branches: stops refused or not at home."""
+def failed_stop_counts(t: Tables, week_end: str | None = None,
+                       branch_ids: list[int] | None = None, as_of=None) -> DataFrame:
+    """Per dispatch of the week: stops refused or not at home."""
     week = resolve_week(week_end, as_of)
-    return failed_stops(t, [week], list(branch_ids)).drop("week_end")
+    return failed_stops(t, [week], branch_ids).drop("week_end")
 
 
-def dock_delays(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+def dock_delays(t: Tables, weeks: list[Week], branch_ids: list[int] | None = None) -> DataFrame:
     """30-minute and 1-hour dock-delay charges per dispatch on the branches."""
     d = dispatches_in_weeks(t, weeks)
     charges = t["accessorial_charges"].where(
@@ -82,20 +82,19 @@ def dock_delays(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFram
           for name, i in DOCK_DELAY_TYPES.items()])
 
 
-def dock_delay_counts(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
-                      as_of=None) -> DataFrame:
-    """Per dispatch of the week on the branches: 30-minute and 1-hour dock delays."""
+def dock_delay_counts(t: Tables, week_end: str | None = None,
+                      branch_ids: list[int] | None = None, as_of=None) -> DataFrame:
+    """Per dispatch of the week: 30-minute and 1-hour dock delays."""
     week = resolve_week(week_end, as_of)
-    return dock_delays(t, [week], list(branch_ids)).drop("week_end")
+    return dock_delays(t, [week], branch_ids).drop("week_end")
 
 
-def billing_details(t: Tables, weeks: list[Week], branch_ids: list[int]) -> DataFrame:
+def billing_details(t: Tables, weeks: list[Week], branch_ids: list[int] | None = None) -> DataFrame:
     """Billing rows of every week in ``weeks``; ``WeekendDate`` carries the week."""
-    ids = list(branch_ids)
     keys = ["week_end", "dispatch_id"]
-    rows = (mileage_bands(t, weeks, ids)
-            .join(failed_stops(t, weeks, ids), keys, "left")
-            .join(dock_delays(t, weeks, ids), keys, "left"))
+    rows = (mileage_bands(t, weeks, branch_ids)
+            .join(failed_stops(t, weeks, branch_ids), keys, "left")
+            .join(dock_delays(t, weeks, branch_ids), keys, "left"))
     return rows.select(
         F.col("week_end").alias("WeekendDate"),
         F.col("division_name").alias("Name"),
@@ -112,7 +111,7 @@ def billing_details(t: Tables, weeks: list[Week], branch_ids: list[int]) -> Data
         F.col("delayed_60").alias("Delayed_60"))
 
 
-def dispatch_billing(t: Tables, week_end: str | None = None, branch_ids: list[int] = (),
+def dispatch_billing(t: Tables, week_end: str | None = None, branch_ids: list[int] | None = None,
                      as_of=None) -> DataFrame:
     """The weekly billing detail: bands, failed stops and dock delays per dispatch."""
-    return billing_details(t, [resolve_week(week_end, as_of)], list(branch_ids))
+    return billing_details(t, [resolve_week(week_end, as_of)], branch_ids)

@@ -26,6 +26,7 @@ from waybill.plans.dispatch_billing import dispatch_billing
 from waybill.plans.invoice import location_invoice
 from waybill.plans.settlement import contractor_settlement
 from waybill.sources.publish import publish
+from waybill.sources.replaceable import show_partition
 from waybill.sources.tables import Tables
 
 COMPLETION_SCHEMA = T.StructType([
@@ -52,9 +53,12 @@ def _open_run(t: Tables, root: str, parameters: str, reports: int) -> tuple[str,
     return last["run"], set(last["reports"])
 
 
-def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int],
-                       root: str) -> DataFrame:
-    """Produce and store the three weekly reports for ``as_of``; returns what was written."""
+def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int] | None,
+                       root: str, tables: str | None = None) -> DataFrame:
+    """Produce and store the three weekly reports for ``as_of``; returns what was written.
+
+    With ``tables`` the catalog table ``<tables>_<report>`` shows each week's newest run.
+    """
     bill = billing_week(as_of, 0)
     settle = billing_week(as_of, 1)
     plan = [
@@ -64,12 +68,16 @@ def weekly_billing_run(t: Tables, as_of: str | dt.date, branch_ids: list[int],
         ("contractor_settlement", settle.end_key,
          lambda: contractor_settlement(t, settle.end_key)),
     ]
-    parameters = f"{bill.end_key} {sorted(set(branch_ids))}"
+    branches = "all branches" if branch_ids is None else sorted(set(branch_ids))
+    parameters = f"{bill.end_key} {branches}"
     run, done = _open_run(t, root, parameters, len(plan))
     for report, week_end, build in plan:
         if report in done:
             continue
-        path = publish(build(), f"{root}/{report}/week_end={week_end}")
+        rows = build()
+        path = publish(rows, f"{root}/{report}/week_end={week_end}")
+        if tables:
+            show_partition(rows, f"{tables}_{report}", {"week_end": week_end}, path)
         n = t.spark.read.parquet(path).count()
         marker = t.spark.createDataFrame(
             [(run, parameters, report, week_end, n, path, dt.datetime.now(dt.timezone.utc))], COMPLETION_SCHEMA)

@@ -1,4 +1,4 @@
--- Per-dispatch billing detail for the week ending 2017-11-04 on branches (1, 2, 3, 4, 4, 5, 8, 12, 999).
+-- Per-dispatch billing detail for the week ending 2017-11-04 on all branches.
 WITH cur AS (
     SELECT * FROM dispatches
     QUALIFY row_number() OVER (PARTITION BY dispatch_id ORDER BY updated_at DESC) = 1
@@ -15,7 +15,7 @@ bands AS (
     JOIN branches b ON b.branch_id = tr.branch_id
     JOIN businesses bz ON bz.uid = d.business_uid
     WHERE d.date_key BETWEEN '20171029' AND '20171104'
-      AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999) AND b.division_id IS NOT NULL
+      AND b.division_id IS NOT NULL
     GROUP BY d.dispatch_id, lower(rtrim(b.division_name)), lower(rtrim(b.location)),
              bz.business_code, d.miles
 ),
@@ -26,7 +26,6 @@ failed AS (
     JOIN trucks tr ON lower(rtrim(tr.truck_name)) = lower(rtrim(d.service_unit_name))
     JOIN branches b ON b.branch_id = tr.branch_id
     WHERE s.not_delivery_reason IN (3, 7) AND d.date_key BETWEEN '20171029' AND '20171104'
-      AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999)
     GROUP BY d.dispatch_id
 ),
 delays AS (
@@ -38,7 +37,7 @@ delays AS (
     JOIN trucks tr ON lower(rtrim(tr.truck_name)) = lower(rtrim(d.service_unit_name))
     JOIN branches b ON b.branch_id = tr.branch_id
     WHERE c.dispatch_id IS NOT NULL AND c.charge_type_id IN (53, 54)
-      AND d.date_key BETWEEN '20171029' AND '20171104' AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999)
+      AND d.date_key BETWEEN '20171029' AND '20171104'
     GROUP BY d.dispatch_id
 )
 SELECT '20171104' AS WeekendDate, m.division_name AS Name, m.location AS Location,

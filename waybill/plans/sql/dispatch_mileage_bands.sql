@@ -1,4 +1,4 @@
--- Mileage band counts per dispatch of the week ending 2017-11-04 on branches (1, 2, 3, 4, 4, 5, 8, 12, 999).
+-- Mileage band counts per dispatch of the week ending 2017-11-04 on all branches.
 WITH cur AS (
     SELECT * FROM dispatches
     QUALIFY row_number() OVER (PARTITION BY dispatch_id ORDER BY updated_at DESC) = 1
@@ -15,7 +15,7 @@ bands AS (
     JOIN branches b ON b.branch_id = tr.branch_id
     JOIN businesses bz ON bz.uid = d.business_uid
     WHERE d.date_key BETWEEN '20171029' AND '20171104'
-      AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999) AND b.division_id IS NOT NULL
+      AND b.division_id IS NOT NULL
     GROUP BY d.dispatch_id, lower(rtrim(b.division_name)), lower(rtrim(b.location)),
              bz.business_code, d.miles
 )

@@ -1,4 +1,4 @@
--- Dock-delay charges per dispatch of the week ending 2017-11-04 on branches (1, 2, 3, 4, 4, 5, 8, 12, 999).
+-- Dock-delay charges per dispatch of the week ending 2017-11-04 on all branches.
 WITH cur AS (
     SELECT * FROM dispatches
     QUALIFY row_number() OVER (PARTITION BY dispatch_id ORDER BY updated_at DESC) = 1
@@ -12,7 +12,7 @@ delays AS (
     JOIN trucks tr ON lower(rtrim(tr.truck_name)) = lower(rtrim(d.service_unit_name))
     JOIN branches b ON b.branch_id = tr.branch_id
     WHERE c.dispatch_id IS NOT NULL AND c.charge_type_id IN (53, 54)
-      AND d.date_key BETWEEN '20171029' AND '20171104' AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999)
+      AND d.date_key BETWEEN '20171029' AND '20171104'
     GROUP BY d.dispatch_id
 )
 SELECT * FROM delays

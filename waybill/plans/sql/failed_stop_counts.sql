@@ -1,4 +1,4 @@
--- Refused / not-at-home stops per dispatch of the week ending 2017-11-04 on branches (1, 2, 3, 4, 4, 5, 8, 12, 999).
+-- Refused / not-at-home stops per dispatch of the week ending 2017-11-04 on all branches.
 WITH cur AS (
     SELECT * FROM dispatches
     QUALIFY row_number() OVER (PARTITION BY dispatch_id ORDER BY updated_at DESC) = 1
@@ -10,7 +10,6 @@ failed AS (
     JOIN trucks tr ON lower(rtrim(tr.truck_name)) = lower(rtrim(d.service_unit_name))
     JOIN branches b ON b.branch_id = tr.branch_id
     WHERE s.not_delivery_reason IN (3, 7) AND d.date_key BETWEEN '20171029' AND '20171104'
-      AND b.branch_id IN (1, 2, 3, 4, 4, 5, 8, 12, 999)
     GROUP BY d.dispatch_id
 )
 SELECT * FROM failed

@@ -200,3 +200,18 @@ def test_registered_runs_share_the_configured_output_folder(spark, tmp_path):
     newest = max(lines, key=lambda line: line[1])[0].removeprefix("file:")
     rows = sum(len(p.read_text().splitlines()) - 1 for p in pathlib.Path(newest).glob("*.csv"))
     assert rows == first
+
+
+def test_heavy_borrowers_are_found_whatever_the_number_of_others(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "TRACKED_BORROWERS", 1000)
+    # Made-up borrowers: 20,000 with one row each, and four around the limit of 1 %.
+    sizes = {"A": 5000, "B ": 400, "C": 300, "D": 40}
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("hps_number"))
+    for name, n in sizes.items():
+        rows = rows.unionAll(spark.range(n).select(F.lit(name)))
+    rows = rows.unionAll(spark.range(2000).select(F.lit(None).cast("string")))
+    t = Tables.of(spark, {"payment_txns": rows.repartition(5)})
+    found = {r.hps_number: r.est_rows for r in estimates.approx_heavy_borrowers(t).collect()}
+    total = rows.count()
+    assert found.keys() == {"A", "B", "C"}
+    assert all(abs(n - sizes.get(b, sizes.get(b + " "))) <= 0.005 * total for b, n in found.items())

@@ -1,12 +1,15 @@
 """Held-out quality of the predictive jobs on the sf0.01 tables."""
 
 import os
+import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from waybill.operators.mean_encoding import fit_mean_encoding
 from waybill.plans import models
 from waybill.plans.fleet import current_dispatches, distinct_stops
 from waybill.sources.tables import Tables
@@ -32,6 +35,15 @@ def test_failed_stop_model_auc(tables):
     assert _auc(scored, "failed", "p_fail") >= 0.60
 
 
+def test_saved_stop_model_scores_stops_without_an_outcome(tables):
+    path = f"{tempfile.mkdtemp(prefix='waybill-model-')}/stops"
+    expected = {r.stop_id: r.p_fail for r in models.failed_stop_model(tables, path).collect()}
+    new = tables.with_frames(dispatch_stops=tables["dispatch_stops"].drop("not_delivery_reason"))
+    found = models.score_stops(PipelineModel.load(path), models.stop_features(new)).where(
+        "stop_id % 10 = 0")
+    assert {r.stop_id: r.p_fail for r in found.collect()} == pytest.approx(expected)
+
+
 def test_reversal_model_auc(tables):
     p = models.reversal_model(tables)
     labels = (tables["payment_txns"].where("rev IS NOT NULL").distinct()
@@ -75,7 +87,10 @@ def test_own_label_never_reaches_the_encoded_feature(spark):
 
     def rates(data):
         df = spark.createDataFrame(data, "id long, k string, y double")
-        out = models.mean_encode(df, F.col("id") % 10 != 0, "id", F.col("k"), "y", "rate")
+        train = df.where("id % 10 <> 0")
+        model = fit_mean_encoding(train, "id", "k", "y", "rate")
+        out = model.transform_training(train, "id").unionByName(
+            model.transform(df.where("id % 10 = 0")))
         return {r["id"]: r["rate"] for r in out.collect()}
 
     before = rates(rows)

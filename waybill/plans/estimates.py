@@ -17,6 +17,7 @@ from waybill.sources.tables import Tables
 
 DISTINCT_RSD = 0.01          # HyperLogLog++ relative standard deviation
 QUANTILE_ACCURACY = 10_000   # rank error at most 1 / accuracy of the group size
+TRACKED_BORROWERS = 100_000  # size of the frequent-borrower sketch
 HEAVY_SHARE = 0.01
 
 
@@ -42,18 +43,19 @@ def approx_miles_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> Data
 
 
 def approx_heavy_borrowers(t: Tables, share: float = HEAVY_SHARE) -> DataFrame:
-    """Borrowers holding at least ``share`` of all payment rows.
+    """Borrowers holding at least ``share`` of all payment rows, give or take the sketch's error.
 
-    Counts are combined map-side per borrower, so memory per task is bounded by
-    the borrowers it sees, and the hot borrower reaches the shuffle as one row
-    per task. The total is a scalar subquery; the counts reported are exact.
+    One pass with a mergeable sketch of the most frequent borrowers. Its size does not
+    depend on their number; counts are exact up to 100,000 borrowers and too high by less
+    than 0.01 % of all rows beyond that.
     """
-    p = t["payment_txns"]
-    total = p.select(F.count(F.lit(1))).scalar()
-    counts = (p.where(F.col("hps_number").isNotNull())
-              .groupBy(F.rtrim("hps_number").alias("hps_number"))
-              .agg(F.count(F.lit(1)).alias("est_rows")))
-    return counts.where(F.col("est_rows") >= total * F.lit(share))
+    borrower = F.rtrim("hps_number").alias("borrower")
+    most = F.expr(f"approx_top_k(borrower, {int(2 / share)}, {TRACKED_BORROWERS})")
+    found = t["payment_txns"].select(borrower).agg(F.count("*").alias("total"), most.alias("top"))
+    # One row: the top list has at most 2 / share entries.
+    return (found.select("total", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * F.lit(share)))
+            .select(F.col("item").alias("hps_number"), F.col("count").alias("est_rows")))
 
 
 def approx_charge_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -9,8 +9,6 @@ rows, so no row's own label reaches its features. Fitted pipelines can be saved
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -22,49 +20,16 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import parse_day_key, week_end_key_of_day_key
 from waybill.functions.numbers import whole_number
 from waybill.functions.text import text_key
-from waybill.operators.skew import salted_join
+from waybill.operators.mean_encoding import fit_mean_encoding
 from waybill.plans.fleet import (branch_table, current_dispatches, distinct_charges,
                                  distinct_stops, join_reference, trucks_by_name)
 from waybill.session import checkpoint_folder
 from waybill.sources.tables import Tables
 
-PRIOR_WEIGHT = 20.0
-FOLDS = 5
-
-
 def held_out(id_col: Column) -> Column:
     return F.pmod(id_col, F.lit(10)) == F.lit(0)
 
 
-def mean_encode(rows: DataFrame, train: Column, row_id: str, key: Column, label: str, name: str,
-                prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Add ``name``: the label's mean per key over other training rows, shrunk to the global mean.
-
-    Training rows are dealt over folds by ``row_id`` and take their key's mean, and
-    the global one, from the other folds, so a row's own label never reaches its
-    features. Rows outside training use every fold. A NULL key takes the global mean.
-    """
-    keyed = rows.withColumn("_enc_key", key).withColumn(
-        "_slot", F.when(train, F.pmod(F.xxhash64(row_id), F.lit(FOLDS))).otherwise(F.lit(FOLDS))
-        .cast("int"))
-    value = F.col(label).cast("double")
-
-    def beside(total: Callable[[Column], Column]) -> Column:
-        return F.array(*[total(F.col("_slot") != F.lit(k)) for k in range(FOLDS + 1)])
-
-    seen = keyed.where(train)
-    prior = seen.select(beside(lambda use: F.avg(F.when(use, value)))).scalar()
-    stats = seen.where(F.col("_enc_key").isNotNull()).groupBy("_enc_key").agg(
-        beside(lambda use: F.sum(F.when(use, value))).alias("_s"),
-        beside(lambda use: F.count(F.when(use, value))).alias("_n")
-    ).withColumnRenamed("_enc_key", "_stat_key")
-    out = salted_join(keyed, stats, F.col("_enc_key"), F.col("_stat_key"), "left")
-    enc = (F.coalesce(F.get("_s", "_slot"), F.lit(0.0))
-           + F.lit(prior_weight) * F.get(prior, F.col("_slot"))) / (
-        F.coalesce(F.get("_n", "_slot"), F.lit(0)) + F.lit(prior_weight))
-    return out.withColumn(name, enc).drop("_enc_key", "_stat_key", "_slot", "_s", "_n")
-
-
 MISSING = -1.0  # value of an unknown numeric feature; trees split it off on its own
 
 
@@ -105,21 +70,27 @@ def _date_features(key: str) -> dict[str, Column]:
 
 # ---- failed stops ------------------------------------------------------------
 
-def failed_stop_model(t: Tables, model_path: str | None = None) -> DataFrame:
-    """Chance that each held-out stop fails, from its dispatch, trucks, branch and position.
+STOP_FEATURES = ["position", "late_position", "relative_position", "n_stops", "instance_1",
+                 "instance_2", "instance_11", "truck_rate", "business_rate", "branch_rate", "dow",
+                 "miles_d"]
+# Categories of a stop whose failure rates are features: column -> feature.
+STOP_RATES = {"truck_key": "truck_rate", "business_uid": "business_rate",
+              "truck_branch": "branch_rate"}
 
-    A regularised logistic regression over the stop's position in its dispatch,
-    the dispatch's size, instance and date, and the smoothed failure rates of its
-    truck and contractor in the training stops.
+
+def stop_features(t: Tables) -> DataFrame:
+    """Each stop with a current dispatch, with what is known before it is attempted.
+
+    ``dispatch_stops`` needs no outcome column.
     """
     d = _dispatch_trucks(t)
     stops = distinct_stops(t["dispatch_stops"]).join(d, "dispatch_id")
     order = Window.partitionBy("dispatch_id").orderBy("stop_id")
     per_dispatch = Window.partitionBy("dispatch_id")
     rows = stops.withColumns({
-        "failed": F.col("not_delivery_reason").isNotNull().cast("double"),
         "position": F.row_number().over(order).cast("double"),
         "n_stops": F.count(F.lit(1)).over(per_dispatch).cast("double"),
+        "truck_key": text_key("service_unit_name"),
         **_date_features("date_key"),
     })
     rows = rows.withColumns({
@@ -129,21 +100,46 @@ def failed_stop_model(t: Tables, model_path: str | None = None) -> DataFrame:
            for i in (1, 2, 11)},
         "miles_d": F.col("miles").cast("double"),
     })
-    rows = _materialised(rows)
+    return rows.fillna(MISSING, subset=[f for f in STOP_FEATURES if f not in STOP_RATES.values()])
+
+
+def fit_failed_stops(rows: DataFrame) -> PipelineModel:
+    """A pipeline that scores stops, fitted on ``stop_features`` with a ``failed`` column.
+
+    A regularised logistic regression over the stop's position in its dispatch,
+    the dispatch's size, instance and date, and the smoothed failure rates of its
+    truck, contractor and branch. The rates' tables are part of the pipeline.
+    """
+    rates = [fit_mean_encoding(rows, "stop_id", column, "failed", name)
+             for column, name in STOP_RATES.items()]
+    train = rows
+    for rate in rates:
+        train = rate.transform_training(train, "stop_id")
+    assembler = VectorAssembler(inputCols=STOP_FEATURES, outputCol="features")
+    regression = LogisticRegression(labelCol="failed", regParam=0.001, maxIter=100)
+    return PipelineModel([*rates, assembler, regression.fit(
+        assembler.transform(_materialised(train)))])
+
+
+def score_stops(model: PipelineModel, stops: DataFrame) -> DataFrame:
+    """Chance of failure per stop; ``stops`` come from :func:`stop_features`."""
+    return model.transform(stops).select("stop_id",
+                                         vector_to_array("probability")[1].alias("p_fail"))
+
+
+def failed_stop_model(t: Tables, model_path: str | None = None) -> DataFrame:
+    """Chance that each held-out stop fails, by a model fitted on the other stops.
+
+    The model is saved under ``model_path``; ``PipelineModel.load`` reads it back
+    to score new stops.
+    """
+    rows = _materialised(stop_features(t).withColumn(
+        "failed", F.col("not_delivery_reason").isNotNull().cast("double")))
     train = ~held_out(F.col("stop_id"))
-    rows = mean_encode(rows, train, "stop_id", text_key("service_unit_name"), "failed", "truck_rate")
-    rows = mean_encode(rows, train, "stop_id", F.col("business_uid"), "failed", "business_rate")
-    rows = mean_encode(rows, train, "stop_id", F.col("truck_branch"), "failed", "branch_rate")
-    rows = _materialised(rows)
-    features = ["position", "late_position", "relative_position", "n_stops", "instance_1",
-                "instance_2", "instance_11", "truck_rate", "business_rate", "branch_rate", "dow",
-                "miles_d"]
-    model = _fit(rows.where(train), features, "failed",
-                 LogisticRegression(labelCol="failed", regParam=0.001, maxIter=100))
+    model = fit_failed_stops(rows.where(train))
     if model_path:
         model.write().save(model_path)
-    scored = model.transform(_prepared(rows.where(~train), features))
-    return scored.select("stop_id", vector_to_array("probability")[1].alias("p_fail"))
+    return score_stops(model, rows.where(~train).drop("failed", "not_delivery_reason"))
 
 
 # ---- payment reversals -------------------------------------------------------

@@ -43,7 +43,17 @@ def _words(text, lower=False):
     return (text or "").encode().lower().split() if lower else (text or "").encode().split()
 
 
-def test_near_duplicate_groups_match_brute_force(spark, texts):
+@pytest.mark.parametrize("block", [400, 6])
+def test_near_duplicate_groups_match_brute_force(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK_DOCS", block)
+    monkeypatch.setattr(neardup, "GUIDES", 2)
+    rng = random.Random(12)
+    base = [f"v{k}" for k in range(60)]
+    for i in range(200, 230):  # one large cluster of copies with one to four words changed
+        copy = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            copy[rng.randrange(60)] = f"x{i}"
+        texts = texts | {i: " ".join(copy)}
     sets = {}
     for i, t in texts.items():
         w = _words(t, True)

@@ -5,8 +5,8 @@ together. Documents are posted under every (coordinate, value) pair. A posting
 list is merged by its smallest document only: each member meets that leader
 once, however many lists they share, and stays linked to it when enough MinHash
 values match. Lists with one document are skipped. The linked documents form
-loose clusters; inside a cluster all pairs are compared on their full shingle
-sets, in blocks of bounded size.
+loose clusters; inside a cluster documents are compared on their full shingle
+sets, in blocks of bounded size, until no further link could join two parts.
 
 Documents with equal sets are one node throughout, and confirmed links leave a
 task as a spanning forest, so a group of n copies costs n rows.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import read, stored
@@ -31,6 +31,8 @@ from waybill.session import ship_package
 VALUES, COORDINATES, TOGETHER = 64, 48, 6
 #: Documents of one cluster that one side of a comparison holds.
 BLOCK_DOCS = 400
+#: Documents of a large cluster that all its blocks meet.
+GUIDES = 16
 
 _random = np.random.default_rng(17)
 _SEEDS = _random.integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,6 +144,55 @@ def _confirm(group: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"node": np.concatenate(node), "root": np.concatenate(root)})
 
 
+def _confirmed(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, root`` edges that join all documents of a cluster which links connect.
+
+    A cluster within one block is compared in full. In a larger one each block meets
+    a few guides that are the same for all its blocks, which joins nearly all of the
+    cluster by work in proportion to it. Only documents still apart from the largest
+    part meet the whole cluster afterwards.
+    """
+    spot = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    spread = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_DOCS)).cast("int")
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return (docs.select("doc_id", "text").join(placed, "doc_id").groupBy("task", "low", "high")
+                .applyInArrow(lambda t: _confirm(t.select(["doc_id", "text", "cluster"]), size,
+                                                 percent), "node long, root long"))
+
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = members.join(members.groupBy("cluster").agg(blocks(F.count("*")).alias("blocks")),
+                           "cluster")
+    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+    # Small clusters share a task by hash.
+    bundles = max(1, clusters.count() // BLOCK_DOCS)
+    shared = small.select("doc_id", "cluster", F.lit(-1).cast("long").alias("task"), F.lit(0).alias("low"),
+                          F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("int").alias("high"))
+    drawn = Window.partitionBy("cluster").orderBy(F.xxhash64(F.lit("guide"), "doc_id"))
+    guides = (large.withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= GUIDES)
+              .select("doc_id", "cluster", spread(F.col("blocks")).alias("low"),
+                      spot(F.col("blocks")).alias("own")).where("low <> own").drop("own"))
+    own = large.select("doc_id", "cluster", spot(F.col("blocks")).alias("low")).unionByName(guides)
+    first = stored(compared(shared.unionByName(own.select(
+        "doc_id", "cluster", F.col("cluster").alias("task"), "low", F.lit(0).alias("high")))))
+
+    found = smallest_reachable(first, "node", "root").withColumnRenamed("node", "doc_id")
+    parts = large.join(found, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    largest = (parts.groupBy("cluster", "part").count().groupBy("cluster")
+               .agg(F.max_by("part", F.struct("count", "part")).alias("largest"),
+                    blocks(F.sum("count") - F.max("count")).alias("apart"),
+                    (F.count("*") > 1).alias("open")).where("open"))
+    parts = parts.join(largest, "cluster").select("doc_id", "cluster", "blocks", "apart",
+                                                  (F.col("part") != F.col("largest")).alias("alone"))
+    rows = parts.select("doc_id", "cluster", spot(F.col("blocks")).alias("low"),
+                        spread(F.col("apart")).alias("high"))
+    columns = parts.where("alone").select("doc_id", "cluster", spread(F.col("blocks")).alias("low"),
+                                          spot(F.col("apart")).alias("high"))
+    rest = rows.unionByName(columns).distinct().withColumn("task", F.col("cluster"))
+    return first.unionByName(compared(rest))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component`` of every document.
 
@@ -175,24 +226,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .select("doc_id", "leader", "signature", "other")
              .mapInArrow(similar, "doc_id long, leader long"))
     clusters = stored(smallest_reachable(loose, "doc_id", "leader"))
-    sizes = (clusters.groupBy("component").count()
-             .select("component", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks")))
-    bundles = max(1, clusters.count() // BLOCK_DOCS)
-    spot = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Small clusters share a task by hash; a large one is a grid of block pairs.
-    placed = (clusters.join(sizes, "component")
-              .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks",
-                      spot.alias("own"), other.alias("other"))
-              .select("doc_id", "cluster", F.when(F.col("blocks") == 1, F.lit(-1))
-                      .otherwise(F.least("own", "other")).alias("low"),
-                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles)))
-                      .otherwise(F.greatest("own", "other")).alias("high")))
-    task = F.when(F.col("low") == -1, F.lit(-1)).otherwise(F.col("cluster"))
-    confirmed = (docs.select("doc_id", "text").join(placed, "doc_id")
-                 .groupBy(task.alias("task"), "low", "high")
-                 .applyInArrow(lambda t: _confirm(t.select(["doc_id", "text", "cluster"]),
-                                                  shingle_words, percent), "node long, root long"))
+    confirmed = _confirmed(docs, clusters, shingle_words, percent)
     component = smallest_reachable(confirmed, "node", "root")
     grouped = (classes.join(component.withColumnRenamed("node", "class"), "class", "left")
                .select("digest", F.coalesce("component", "class").alias("component")))

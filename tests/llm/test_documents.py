@@ -43,7 +43,7 @@ def _words(text, lower=False):
     return (text or "").encode().lower().split() if lower else (text or "").encode().split()
 
 
-@pytest.mark.parametrize("block", [400, 6])
+@pytest.mark.parametrize("block", [1000, 6])
 def test_near_duplicate_groups_match_brute_force(spark, texts, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK_DOCS", block)
     monkeypatch.setattr(neardup, "GUIDES", 2)

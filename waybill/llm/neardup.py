@@ -30,9 +30,10 @@ from waybill.session import ship_package
 #: MinHash values per document, coordinates made of them, and values per coordinate.
 VALUES, COORDINATES, TOGETHER = 64, 48, 6
 #: Documents of one cluster that one side of a comparison holds.
-BLOCK_DOCS = 400
+BLOCK_DOCS = 1000
 #: Documents of a large cluster that all its blocks meet.
 GUIDES = 16
+MAX_BROADCAST_ROWS = 1_000_000
 
 _random = np.random.default_rng(17)
 _SEEDS = _random.integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -156,18 +157,25 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, size: int, percent: int) ->
     spread = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_DOCS)).cast("int")
 
+    # Texts of clustered documents are looked up once; the rest of the corpus stays where it is.
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    texts = stored(docs.select("doc_id", "text").join(members, "doc_id"))
+
     def compared(placed: DataFrame) -> DataFrame:
-        return (docs.select("doc_id", "text").join(placed, "doc_id").groupBy("task", "low", "high")
+        return (texts.join(placed, ["doc_id", "cluster"]).groupBy("task", "low", "high")
                 .applyInArrow(lambda t: _confirm(t.select(["doc_id", "text", "cluster"]), size,
                                                  percent), "node long, root long"))
 
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = members.join(members.groupBy("cluster").agg(blocks(F.count("*")).alias("blocks")),
-                           "cluster")
-    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+    # One row per large cluster: few, but broadcast only after a look at their number.
+    sizes = stored(members.groupBy("cluster").agg(blocks(F.count("*")).alias("blocks"))
+                   .where("blocks > 1"))
+    light = F.broadcast if sizes.count() <= MAX_BROADCAST_ROWS else lambda rows: rows
+    small = members.join(light(sizes), "cluster", "left_anti")
+    large = members.join(light(sizes), "cluster")
     # Small clusters share a task by hash.
     bundles = max(1, clusters.count() // BLOCK_DOCS)
-    shared = small.select("doc_id", "cluster", F.lit(-1).cast("long").alias("task"), F.lit(0).alias("low"),
+    shared = small.select("doc_id", "cluster", F.lit(-1).cast("long").alias("task"),
+                          F.lit(0).alias("low"),
                           F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("int").alias("high"))
     drawn = Window.partitionBy("cluster").orderBy(F.xxhash64(F.lit("guide"), "doc_id"))
     guides = (large.withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= GUIDES)
@@ -183,7 +191,7 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, size: int, percent: int) ->
                .agg(F.max_by("part", F.struct("count", "part")).alias("largest"),
                     blocks(F.sum("count") - F.max("count")).alias("apart"),
                     (F.count("*") > 1).alias("open")).where("open"))
-    parts = parts.join(largest, "cluster").select("doc_id", "cluster", "blocks", "apart",
+    parts = parts.join(light(largest), "cluster").select("doc_id", "cluster", "blocks", "apart",
                                                   (F.col("part") != F.col("largest")).alias("alone"))
     rows = parts.select("doc_id", "cluster", spot(F.col("blocks")).alias("low"),
                         spread(F.col("apart")).alias("high"))

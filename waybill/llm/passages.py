@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import read, with_blocks
-from waybill.llm.words import Words, hash_words
+from waybill.llm.words import Words, hash_words, join_words
 from waybill.session import ship_package
 
 ANCHOR_WORDS = 6
+#: Characters per word in the automata, and bits in each.
+CODE, CODE_BITS = 6, 6
 
 
 def _anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +83,15 @@ def _windows(docs: pa.Table, shared: pa.Table, size: int) -> pa.Table:
 
 
 def _coded(hashes: np.ndarray) -> str:
-    """Words as text: two characters each, from two alphabets, so matches stay aligned."""
-    mask = np.uint64((1 << 19) - 1)
-    pair = np.stack([hashes & mask, (hashes >> np.uint64(19)) & mask], 1).astype(np.uint32)
-    return (pair + np.uint32([0x10000, 0x90000])).ravel().tobytes().decode("utf-32-le")
+    """Words as text of ``CODE`` characters each.
+
+    Every place has a small alphabet of its own: matches stay aligned with words, and
+    no state of an automaton has many branches to search through.
+    """
+    places = np.arange(CODE, dtype=np.uint64)
+    parts = (hashes[:, None] >> (places * np.uint64(CODE_BITS))) & np.uint64((1 << CODE_BITS) - 1)
+    codes = (parts + (places << np.uint64(CODE_BITS)) + np.uint64(0x100)).astype(np.uint32)
+    return codes.ravel().tobytes().decode("utf-32-le")
 
 
 def _removed(words: Words, ids: np.ndarray, window: np.ndarray, first: np.ndarray,
@@ -104,20 +111,26 @@ def _removed(words: Words, ids: np.ndarray, window: np.ndarray, first: np.ndarra
     begins = np.append(True, np.diff(at) != 1)
     run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0)) if len(at) else at
     tile = ((np.arange(len(at)) - run) % size == 0) | np.append(begins[1:], True)[:len(at)]
+    text = _coded(words.hashes)
     automaton = ahocorasick.Automaton()
-    for start, low in zip(at[tile].tolist(), owner[tile].tolist()):
-        automaton.add_word(_coded(words.hashes[start:start + size]), low)
+    for start, low in zip((CODE * at[tile]).tolist(), owner[tile].tolist()):
+        automaton.add_word(text[start:start + CODE * size], low)
     if not len(automaton):
         return removed[:-1] > 0
     automaton.make_automaton()
-    for r, doc_id in enumerate(ids.tolist()):
-        begin, end = words.rows[r], words.rows[r + 1]
-        if end - begin >= size:
-            for last, low in automaton.iter(_coded(words.hashes[begin:end])):
-                if low < doc_id:
-                    last = begin + last // 2 + 1
-                    removed[last - size] += 1
-                    removed[last] -= 1
+    ends, limits = [], []
+    bounds = (CODE * words.rows).tolist()
+    for doc_id, begin, end in zip(ids.tolist(), bounds, bounds[1:]):
+        if end - begin >= CODE * size:
+            found = [last for last, low in automaton.iter(text[begin:end]) if low < doc_id]
+            if found:
+                ends += found
+                limits.append((begin, len(found)))
+    if ends:
+        begin, count = np.array(limits).T
+        last = (np.array(ends) + np.repeat(begin, count)) // CODE + 1
+        np.add.at(removed, last - size, 1)
+        np.add.at(removed, last, -1)
     return np.cumsum(removed[:-1]) > 0
 
 
@@ -127,15 +140,8 @@ def _kept(docs: pa.Table, confirmed: pa.Table, size: int) -> pa.Table:
     removed = _removed(words, ids, confirmed["window"].to_numpy().view(np.uint64),
                        confirmed["first"].to_numpy(), size)
     total = np.concatenate([[0], np.cumsum(removed)])[words.rows]
-    kept = []
-    for r, t in enumerate(text.cast(pa.binary()).fill_null(b"").to_pylist()):
-        own = t.split()
-        if total[r + 1] > total[r]:
-            gone = removed[words.rows[r]:words.rows[r + 1]]
-            own = [own[k] for k in np.flatnonzero(~gone)]
-        kept.append(b" ".join(own))
     return pa.table({"doc_id": ids, "n_words": np.diff(words.rows), "n_removed": np.diff(total),
-                     "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
+                     "kept_text": join_words(words, ~removed)})
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:

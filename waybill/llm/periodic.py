@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.llm.words import Words, hash_words, range_hashes, row_slices, text_bytes
+from waybill.llm.words import (Words, hash_words, join_words, range_hashes, row_slices,
+                               text_bytes)
 from waybill.session import ship_package
 
 MIN_WORDS = 12
@@ -181,27 +182,6 @@ def find_runs(words: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...
     return row[order], start[order], length[order], period[order]
 
 
-def join_words(words: Words, keep: np.ndarray) -> pa.Array:
-    """Each row's kept words, one space between them."""
-    size = np.where(keep, words.ends - words.starts + 1, 0)
-    ends = np.cumsum(size)
-    total = int(ends[-1]) if len(ends) else 0
-    source = np.repeat(words.starts - ends + size, size) + np.arange(total)
-    out = np.full(total, 0x20, np.uint8)
-    letters = np.ones(total, bool)
-    letters[ends[keep] - 1] = False
-    out[letters] = words.data[source[letters]]
-    bounds = np.concatenate([[0], ends])[words.rows]
-    # The space after a row's last word goes.
-    closing = bounds[1:][np.diff(bounds) > 0] - 1
-    bounds = bounds - np.concatenate([[0], np.cumsum(np.diff(bounds) > 0)])
-    data = np.delete(out, closing)
-    text = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(bounds) - 1,
-        [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-    return text.cast(pa.large_string()).cast(pa.string())
-
-
 def _collapse(column: pa.Array, min_words: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     words = hash_words(column)
     row, start, length, period = find_runs(words, min_words)

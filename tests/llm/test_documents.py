@@ -1,5 +1,6 @@
 """The operators on whole documents against brute force, round trips and held-out rows."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -109,6 +110,14 @@ def test_code_lengths_learn_from_training_rows_only(spark, texts):
     assert seen < unseen < 5
 
 
+def test_probabilities_of_different_texts_sum_to_one_at_most(spark):
+    short = ["".join(t) for n in range(4) for t in itertools.product("ab\n", repeat=n)]
+    docs = _docs(spark, dict(enumerate(short)) | {100 + i: t for i, t in enumerate(["ab\nab", "a", "b\n"] * 9)})
+    found = codelength.code_lengths(docs, F.col("doc_id") >= 100).where("doc_id < 100").collect()
+    total = sum(10 ** r.score for r in found)
+    assert len(found) == len(short) and 0.3 < total <= 1
+
+
 def test_next_byte_probabilities_sum_to_one(spark):
     # Made-up training counts: every byte after the context "ab", and a few that were seen.
     context = (ord("b") | ord("a") << 8) << 8
@@ -221,6 +230,7 @@ def test_classifiers_hold_on_unseen_rows(spark):
         right = [(found[r[0]] >= 0.5) == bool(r[label]) for r in known.where("doc_id >= 400").collect()]
         assert np.mean(right) > 0.9
     none = known.limit(0)
+    assert quality.fit(docs.limit(0), seen, "quality") is None
     assert {r.score for r in toxicity.score(docs, toxicity.fit(docs, none, "toxic")).collect()} == {0}
     assert {r.score for r in quality.score(docs, quality.fit(docs, none, "quality")).collect()} == {0}
 

@@ -29,8 +29,8 @@ from waybill.session import ship_package
 DEPTH = 5
 #: Bytes of the word before that a context may reach into.
 TAIL = 2
-#: Ends every text, and stands before its first byte; no word holds it.
-_END = 0x0A
+#: Ends every text, and stands before its first byte; UTF-8 never holds it.
+_END = 0xFF
 _END_WORD = -1
 
 
@@ -48,7 +48,7 @@ def _strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.full(int(sizes.sum()), _END, np.uint64)
     padded[np.arange(len(data)) + np.repeat(begin + DEPTH - bounds[:-1], np.diff(bounds))] = _LOWER[data]
     place = np.arange(len(padded))
-    gap = np.maximum.accumulate(np.where((padded == 0x20) | (padded == _END), place, 0))
+    gap = np.maximum.accumulate(np.where(np.isin(padded, (0x20, 0x0A, _END)), place, 0))
     reach = (place[1:] - gap[:-1])[DEPTH - 1:] + TAIL
     packed = np.zeros(max(0, len(padded) - DEPTH), np.uint64)
     for k in range(DEPTH, -1, -1):

@@ -184,6 +184,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str,
 
     rows = (train.mapInArrow(featured, "doc_id long, label double, x array<float>")
             .toPandas().sort_values("doc_id"))
+    if rows.empty:  # no document has a label
+        return None
     return fit_network(np.stack(rows["x"]), rows["label"].to_numpy(), context)
 
 

@@ -29,7 +29,7 @@ from waybill.llm.tables import read, with_blocks
 from waybill.llm.words import Words, hash_words, join_words
 from waybill.session import ship_package
 
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 7
 #: Characters per word in the automata, and bits in each.
 CODE, CODE_BITS = 6, 6
 

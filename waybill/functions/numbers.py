@@ -16,16 +16,21 @@ def is_decimal_text(c: Column | str) -> Column:
     return F.trim(col(c)).rlike(DECIMAL_TEXT)
 
 
-def whole_number(c: Column | str, precision: int = 18) -> Column:
-    """Text read as a number and rounded to a whole number, halves away from zero.
+def decimal_number(c: Column | str, scale: int, precision: int = 18) -> Column:
+    """Text read as a number and rounded to ``scale`` decimals, halves away from zero.
 
     NULL when the text is NULL or not a plain decimal number. The cast works on
-    the full text, so ``0.4999`` rounds to 0 and ``10.50`` to 11.
+    the full text, so at scale 0 ``0.4999`` rounds to 0 and ``10.50`` to 11.
     """
     t = F.trim(col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision},0)"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision},{scale})"))
+
+
+def whole_number(c: Column | str, precision: int = 18) -> Column:
+    """Text read as a number and rounded to a whole number."""
+    return decimal_number(c, 0, precision)
 
 
-def rounded_sum(a: Column | str, b: Column | str) -> Column:
-    """Each part rounded to a whole number before adding; NULL if either part is unreadable."""
-    return (whole_number(a) + whole_number(b)).cast("decimal(19,0)")
+def rounded_sum(a: Column | str, b: Column | str, scale: int = 0) -> Column:
+    """Each part rounded to ``scale`` decimals before adding; NULL if either is unreadable."""
+    return (decimal_number(a, scale) + decimal_number(b, scale)).cast(f"decimal(19,{scale})")

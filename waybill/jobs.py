@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.calendar import YEAR_2017
 from waybill.plans import dispatch_billing as billing
-from waybill.plans import (corrections, estimates, held_back, history, invoice, models, operations,
-                           payments, quality, reconciliation, runs, settlement, settlement_audit)
+from waybill.plans import (corrections, estimates, held_back, history, invoice, invoice_detail, models,
+                           operations, payments, quality, reconciliation, runs, settlement,
+                           settlement_audit)
 from waybill.session import checkpoint_folder
 from waybill.sources import exports, loads
 from waybill.sources.publish import latest_version, read_latest
@@ -91,6 +92,14 @@ def late_invoice_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.late_invoice_corrections(_t(spark, folder))
 
 
+def location_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_detail.location_invoice_lines(_t(spark, folder))
+
+
+def division_week_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return invoice_detail.division_week_invoice_summary(_t(spark, folder))
+
+
 # ---- dispatch billing ----------------------------------------------------
 
 def dispatch_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +146,10 @@ def payment_submission_all_batches(spark: SparkSession, folder: str) -> DataFram
     return payments.payment_submission_all_batches(_t(spark, folder))
 
 
+def payment_submission_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_submission_all_batches(_t(spark, folder), scale=2, separate_keys=True)
+
+
 def posted_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     return payments.posted_transaction_ids(_t(spark, folder))
 

@@ -89,7 +89,7 @@ def join_reference(t: Tables, rows: DataFrame, name: str, ref: DataFrame, rows_k
 def trucks_by_name(t: Tables) -> DataFrame:
     """Trucks with their name's comparison key, ready to match dispatch names."""
     return t["trucks"].select(
-        text_key("truck_name").alias("_truck_key"),
+        text_key("truck_name").alias("_truck_key"), "truck_name",
         F.col("instance_id").alias("truck_instance_id"),
         F.col("branch_id").alias("truck_branch_id"))
 

@@ -98,16 +98,20 @@ def stop_charge_rows(t: Tables, dispatches: DataFrame, keys: list[str],
     return distinct_charges(charges.join(stops.select("stop_id", *keys), "stop_id"))
 
 
-def charges_by_rate_location(charges: DataFrame, t: Tables, keys: list[str],
-                             division: int | None = None) -> DataFrame:
-    """Per ``keys``, rate-owning location group and charge name: the summed client rate."""
+def with_rate_branches(charges: DataFrame, t: Tables, division: int | None = None) -> DataFrame:
+    """Charges with the branch that owns their rate, and their location and name keys."""
     b = branch_table(t, prefix="rate_")
     if division is not None:
         b = b.where(F.col("rate_division_id") == F.lit(division))
-    rows = (charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
+    return (charges.join(b, charges["rate_branch_id"] == b["rate_branch_id"])
             .withColumns({"_loc_key": F.col("rate__loc_key"),
                           "_name_key": text_key("charge_type")}))
-    g = group_with_spelling(rows, [*keys, "_loc_key", "_name_key"],
+
+
+def charges_by_rate_location(charges: DataFrame, t: Tables, keys: list[str],
+                             division: int | None = None) -> DataFrame:
+    """Per ``keys``, rate-owning location group and charge name: the summed client rate."""
+    g = group_with_spelling(with_rate_branches(charges, t, division), [*keys, "_loc_key", "_name_key"],
                             {"location": "rate_location", "name": "charge_type"},
                             sums={"amount": F.col("client_rate")})
     return g.withColumn("amount", F.col("amount").cast(AMOUNT))
@@ -129,15 +133,20 @@ def stop_accessorials(t: Tables, week_end: str | None = None, division: int = DI
     return charges_by_rate_location(charges, t, WEEK, division).select("location", "name", "amount")
 
 
-def adjustment_totals(t: Tables, weeks: list[Week], division: int = DIVISION,
-                      known_types: tuple[int, ...] = ADJUSTMENT_TYPES) -> DataFrame:
-    """Invoiced adjustments of known types dated on a week end, per week and location."""
+def adjustment_rows(t: Tables, weeks: list[Week],
+                    known_types: tuple[int, ...] = ADJUSTMENT_TYPES) -> DataFrame:
+    """Invoiced adjustments of known types dated on a week end, with their branch."""
     adj = t["billing_adjustments"].where(
         F.col("date_key").isin([w.end_key for w in weeks])
         & (F.col("is_invoiced") == F.lit(True))
         & F.col("type_id").isin(list(known_types)))
-    b = branch_table(t).where(F.col("division_id") == F.lit(division))
-    rows = adj.join(b, "branch_id").withColumn("week_end", F.col("date_key"))
+    return adj.join(branch_table(t), "branch_id").withColumn("week_end", F.col("date_key"))
+
+
+def adjustment_totals(t: Tables, weeks: list[Week], division: int = DIVISION,
+                      known_types: tuple[int, ...] = ADJUSTMENT_TYPES) -> DataFrame:
+    """Invoiced adjustments of known types dated on a week end, per week and location."""
+    rows = adjustment_rows(t, weeks, known_types).where(F.col("division_id") == F.lit(division))
     g = group_with_spelling(rows, ["week_end", "_loc_key"], {"location": "location"},
                             sums={"amount": F.col("client_amount")})
     return g.withColumn("amount", F.col("amount").cast(AMOUNT))

@@ -4,6 +4,10 @@ Transactions that are valid, unambiguous and not yet posted, for borrowers
 with an account, are formatted as upload records and cut into ordered batches
 that are sent one at a time. Ambiguity is judged on an undelimited key of
 date, borrower and amount texts; every row of a repeated key is held back.
+
+Two corrections can be switched on. ``scale=2`` keeps cents, which are rounded
+away otherwise. ``separate_keys=True`` compares date, borrower and amount one by
+one, so payments whose texts only run together to the same key are not held back.
 """
 
 from __future__ import annotations
@@ -37,37 +41,43 @@ class PayeeLabels:
     payment: str = "PAYMENT RECEIVED"
 
 
-def payment_key(df: DataFrame) -> Column:
-    """Undelimited date || borrower || amount texts; NULL when any part is NULL."""
-    return concat_strict(df["tr_date"], df["hps_number"], df["tr_amt"])
+def payment_key(df: DataFrame, separate_keys: bool = False) -> Column:
+    """Undelimited date || borrower || amount texts; NULL when any part is NULL.
+
+    With ``separate_keys`` the three texts stay apart, as fields of a struct.
+    """
+    joined = concat_strict(df["tr_date"], df["hps_number"], df["tr_amt"])
+    if separate_keys:
+        return F.when(joined.isNotNull(), F.struct(df["tr_date"], df["hps_number"], df["tr_amt"]))
+    return joined
 
 
-def eligible_payment_txns(t: Tables) -> DataFrame:
-    """Rows that may be submitted: non-zero amount text, not reversed, non-zero whole sum."""
+def eligible_payment_txns(t: Tables, scale: int = 0) -> DataFrame:
+    """Rows that may be submitted: non-zero amount text, not reversed, non-zero rounded sum."""
     p = t["payment_txns"]
-    amount = rounded_sum(p["ap_int"], p["ap_cur"])
+    amount = rounded_sum(p["ap_int"], p["ap_cur"], scale)
     return (p.where((F.rtrim(p["tr_amt"]) != F.lit("0"))
                     & is_blank(p["rev"]) & is_blank(p["rev_tr_code"])
                     & (amount != F.lit(0)))
             .withColumn("amount", amount))
 
 
-def payment_duplicate_keys(t: Tables) -> DataFrame:
+def payment_duplicate_keys(t: Tables, scale: int = 0, separate_keys: bool = False) -> DataFrame:
     """Keys held by two or more eligible rows, with their row count."""
-    e = eligible_payment_txns(t)
-    return (e.select(payment_key(e).alias("key")).where(F.col("key").isNotNull())
+    e = eligible_payment_txns(t, scale)
+    return (e.select(payment_key(e, separate_keys).alias("key")).where(F.col("key").isNotNull())
             .groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > F.lit(1)))
 
 
-def unambiguous_payment_txns(t: Tables) -> DataFrame:
+def unambiguous_payment_txns(t: Tables, scale: int = 0, separate_keys: bool = False) -> DataFrame:
     """Eligible rows whose key is not repeated (every row of a repeated key goes).
 
     One grouping both finds and removes repeated keys: a key with a single row
     gives that row. Rows without a key repeat nothing and skip the grouping.
     """
-    e = eligible_payment_txns(t)
-    keyed = e.select("transaction_id", "hps_number", payment_key(e).alias("key"))
+    e = eligible_payment_txns(t, scale)
+    keyed = e.select("transaction_id", "hps_number", payment_key(e, separate_keys).alias("key"))
     single = (keyed.where(F.col("key").isNotNull()).groupBy("key")
               .agg(F.count(F.lit(1)).alias("n"), F.min("transaction_id").alias("transaction_id"),
                    F.min("hps_number").alias("hps_number"))
@@ -93,10 +103,11 @@ def posted_transaction_ids(t: Tables, dealer: str = DEALER) -> DataFrame:
             .distinct())
 
 
-def pending_submissions(t: Tables, dealer: str = DEALER) -> DataFrame:
+def pending_submissions(t: Tables, dealer: str = DEALER, scale: int = 0,
+                        separate_keys: bool = False) -> DataFrame:
     """Source rows (re-read by id) with an account, unambiguous and not yet posted."""
     p = t["payment_txns"]
-    unambiguous = unambiguous_payment_txns(t).select("transaction_id")
+    unambiguous = unambiguous_payment_txns(t, scale, separate_keys).select("transaction_id")
     # Whether an id is posted depends only on its own text, so the rows meet the
     # qualifying references directly (no separate pass for the posted ids).
     refs = qualifying_postings(t, dealer).select(text_key("transaction_ref").alias("_ref"))
@@ -139,13 +150,13 @@ def payee_label(ptype: Column, labels: PayeeLabels) -> Column:
             .otherwise(F.lit(labels.payment)))
 
 
-def _records(pending: DataFrame, labels: PayeeLabels) -> DataFrame:
+def _records(pending: DataFrame, labels: PayeeLabels, scale: int = 0) -> DataFrame:
     ptype = payment_type(F.col("tr_code"), F.col("tr_amt"))
     return pending.select(
         F.col("account_number").alias("AccountNumber"),
         iso_from_day_key("tr_date").alias("TRDATE"),
         F.lit(None).cast("int").alias("IsReversal"),
-        F.abs(rounded_sum("ap_int", "ap_cur")).cast("decimal(19,0)").alias("Amount"),
+        F.abs(rounded_sum("ap_int", "ap_cur", scale)).cast(f"decimal(19,{scale})").alias("Amount"),
         F.col("transaction_id").alias("Reference"),
         F.lit("BLANK").alias("Comment"),
         F.lit("BLANK").alias("Deposit"),
@@ -157,19 +168,22 @@ def _records(pending: DataFrame, labels: PayeeLabels) -> DataFrame:
 
 
 def payment_records(t: Tables, dealer: str = DEALER,
-                    labels: PayeeLabels = PayeeLabels()) -> DataFrame:
+                    labels: PayeeLabels = PayeeLabels(), scale: int = 0,
+                    separate_keys: bool = False) -> DataFrame:
     """Pending rows formatted as upload records."""
-    return _records(pending_submissions(t, dealer), labels).select(*RECORD_COLUMNS)
+    pending = pending_submissions(t, dealer, scale, separate_keys)
+    return _records(pending, labels, scale).select(*RECORD_COLUMNS)
 
 
 def payment_submission_all_batches(t: Tables, dealer: str = DEALER, n: int = BATCHES,
                                    labels: PayeeLabels = PayeeLabels(),
-                                   sent: DataFrame | None = None) -> DataFrame:
+                                   sent: DataFrame | None = None, scale: int = 0,
+                                   separate_keys: bool = False) -> DataFrame:
     """Upload records numbered into ``n`` ordered batches over the whole load.
 
     References in ``sent`` (column ``Reference``) have gone out before and are left out.
     """
-    records = _records(pending_submissions(t, dealer), labels)
+    records = _records(pending_submissions(t, dealer, scale, separate_keys), labels, scale)
     if sent is not None:
         records = records.join(sent, "Reference", "left_anti")
     order = [F.col("_hps_sort").asc_nulls_first(), F.col("Reference").asc_nulls_first(),
@@ -178,9 +192,11 @@ def payment_submission_all_batches(t: Tables, dealer: str = DEALER, n: int = BAT
 
 
 def payment_submission(t: Tables, dealer: str = DEALER, n: int = BATCHES, batch: int = BATCH,
-                       labels: PayeeLabels = PayeeLabels()) -> DataFrame:
+                       labels: PayeeLabels = PayeeLabels(), scale: int = 0,
+                       separate_keys: bool = False) -> DataFrame:
     """The batch of the upload that is due; ``batch=None`` returns every batch."""
-    out = payment_submission_all_batches(t, dealer, n, labels)
+    out = payment_submission_all_batches(t, dealer, n, labels, scale=scale,
+                                         separate_keys=separate_keys)
     return out if batch is None else out.where(F.col("Batch") == F.lit(batch))
 
 

@@ -183,6 +183,31 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (6, 4)}
 
 
+def test_short_items_and_long_quotes_are_found(spark):
+    rng = random.Random(9)
+    words = [f"t{k}" for k in range(3000)]
+    text = lambda n: [rng.choice(words) for _ in range(n)]
+    items = {1: text(5), 2: text(6), 3: text(80), 4: text(24), 5: text(3), 6: text(60)}
+    items[7] = items[4]
+    docs = _docs(spark, {
+        1: " ".join(text(30) + items[1] + text(30)),                 # a short item as it is
+        2: " ".join(text(30) + items[2][:5] + text(30)),             # a short item without its last word
+        3: " ".join(text(9) + items[3][50:75] + text(9)),            # 25 words of a long item
+        4: " ".join(text(9) + items[4][:12] + ["and"] + items[4][12:]),  # one word put in its middle
+        5: " ".join(items[5]),                                       # too short to tell
+        6: " ".join(text(9) + items[6][20:30] + text(9)),            # too little of it
+        7: " ".join(items[6][25:]),                                  # begins within the item
+        8: " ".join(text(20_000) + items[6] + text(20_000))})
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.overlap
+             for r in decontamination.benchmark_overlaps(docs.union(docs), benchmark).collect()}
+    assert found.keys() == {(1, 1), (3, 3), (4, 4), (4, 7), (7, 6), (8, 6)}
+    assert found[1, 1] == found[8, 6] == 1 and found[4, 4] == 0.5 and found[7, 6] == 35 / 60
+    assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+    assert decontamination.benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
 def test_licences_in_other_spelling_are_found(spark):
     text = licences.TEXTS["ISC"].upper().replace("LICENSE", "LICENCE").replace(",", " ;")
     docs = _docs(spark, {1: "Copyright (c) 2020 A. Person\n\n" + text, 2: "words\nreleased under the MIT licence",
@@ -270,6 +295,30 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component == i for i, _ in odd)
 
 
+def test_vectors_link_within_their_length(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "INDEXED_LENGTHS", 2)
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [2.0, 4.0, 6.1]), (3, [-1.0, 0.0, 0.0]), (4, [1.0, 2.0]),
+            (5, [1.0, 2.0]), (6, [2.0]), (7, [1.0]), (8, [-1.0]), (9, [1.0, 2.0, 3.0, 0.0]),
+            (10, [0.0, 1.0, 0.0])]
+    found = {r.id: (r.n_links, r.component) for r in vectors.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    linked = {1: 1, 2: 1, 4: 4, 5: 4, 6: 6, 7: 6}
+    assert found == {i: (int(i in linked), linked.get(i, i)) for i, _ in rows}
+
+
+def test_visited_cells_are_those_within_reach():
+    random = np.random.default_rng(3)
+    x = random.normal(size=(300, 6))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = vectors.fit_index(x, 0.95, codes=9)
+    left, right = index.distances(x)
+    for own, cells, a, b in zip(*index.visits(x), left, right):
+        total = (a[:, None] + b).ravel()
+        near = np.flatnonzero(total <= a.min() + b.min() + index.reach)
+        assert own == cells[0] and sorted(cells) == near.tolist()
+        assert (np.diff(total[cells]) >= 0).all()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, {1: "x"}).limit(0)
     assert neardup.near_duplicates(docs).count() == 0

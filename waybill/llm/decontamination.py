@@ -2,15 +2,18 @@
 
 A spaced seed hashes the words at the chosen places of a short span and ignores
 the others, so a substitution at an ignored place leaves the hash as it is.
-Seeds of all documents meet the benchmark's seeds in one join. Hits of the same
-document, item and alignment are then put together: every word that some seed
-confirmed counts once, and the item is found if enough of it is confirmed.
+A seed that a document and a benchmark item share proposes one alignment of the
+two. All words of the item are then compared with the document's words at that
+alignment, so what counts is the overlap itself and not where seeds happened to hit.
 
-All of it is column expressions; texts are read once and never shuffled.
+All of it is column expressions. Seeds are joined where the texts are read; then the
+texts meet their own alignments in a second join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,10 @@ from waybill.llm.tables import read
 
 #: Word places that count in each seed's span.
 MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 7))
-#: Benchmark seeds up to this number are sent to every executor; more are joined by shuffle.
+#: Items too short for the spans above are looked up by their first five words.
+SHORT_MASK = (0, 1, 2, 3, 4)
+SHORTEST_ITEM = len(SHORT_MASK)
+#: Benchmark seeds sent to every executor at a time; larger benchmarks take several passes.
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -27,48 +33,77 @@ def _words(text: str) -> Column:
                        lambda w: F.xxhash64(w))
 
 
-def _seeds(mask: int) -> Column:
-    places = MASKS[mask]
-    last = F.size("words") - F.lit(places[-1] + 1)
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
-        F.lit(mask), *[F.get("words", i + p) for p in places]))).otherwise(
-            F.array().cast("array<bigint>"))
+def _seeds(mask: tuple[int, ...]) -> Column:
+    """One hash per word, that of the mask's places from there on; NULL where they pass the end."""
+    return F.transform("words", lambda _, i: F.when(
+        i + mask[-1] < F.size("words"),
+        F.xxhash64(F.lit(str(mask)), *[F.get("words", i + p) for p in mask])))
 
 
-def _posted(texts: DataFrame, key: str, *more: Column) -> DataFrame:
-    """One row per seed: the text's key, the seed's mask and first word, and its hash."""
-    texts = texts.select(key, _words("text").alias("words")).select(
-        key, *more, _seeds(0).alias("first"), _seeds(1).alias("second"))
-    kept = [c for c in texts.columns if c not in ("first", "second")]
-    return (texts.select(*kept, F.size("first").alias("n_first"),
-                         F.posexplode(F.concat("first", "second")).alias("at", "seed"))
-            .select(*kept, "seed", (F.col("at") >= F.col("n_first")).cast("int").alias("mask"),
-                    F.when(F.col("at") >= F.col("n_first"), F.col("at") - F.col("n_first"))
-                    .otherwise(F.col("at")).alias("at")))
+def _posted(texts: DataFrame, key: str, masks: tuple[tuple[int, ...], ...], at: str) -> DataFrame:
+    """``key, seed`` and the word ``at`` which the seed starts, for every seed of ``words``."""
+    names = [f"seeds{k}" for k in range(len(masks))]
+    seeds = texts.select(key, F.size("words").alias("size"),
+                         *[_seeds(m).alias(n) for m, n in zip(masks, names)])
+    # Joined inside the generator: Spark would filter on a plain column first, and for that
+    # split the text again for every word.
+    return (seeds.select(key, "size", F.posexplode(F.concat(*names)).alias("place", "seed"))
+            .where(F.col("seed").isNotNull())
+            .select(key, "seed", F.pmod("place", "size").alias(at)))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
-                       min_overlap: float = 0.5, min_words: int = 8) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: float = 0.5,
+                       min_words: int = 8, min_run: int = 13) -> DataFrame:
     """``doc_id, item_id, n_words, overlap``: benchmark items found in documents.
 
-    ``overlap`` is the confirmed share of the item's ``n_words`` words in the
-    best alignment; at least ``min_overlap`` of them and ``min_words`` words
-    must be confirmed. Case is ignored. NULL texts and items shorter than a
-    seed's span match nothing.
+    ``overlap`` is the share of the item's ``n_words`` words that the document has
+    at the same places, in the best alignment. An item is found if
+
+    * all its words are there, or
+    * at least ``min_overlap`` of them and ``min_words`` words are, or
+    * ``min_run`` words in a row are, however long the item is.
+
+    Case is ignored. NULL texts match nothing, nor do items under five words,
+    which ordinary sentences hold by chance. Documents that share an id, or have
+    none, are reported as one.
     """
-    items = _posted(benchmark.where(F.col("text").isNotNull()), "item_id",
-                    F.size("words").alias("n_words")).withColumnRenamed("at", "item_at")
-    if items.count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
-    hits = (_posted(docs.where(F.col("text").isNotNull()), "doc_id").join(items, ["seed", "mask"])
-            .select("doc_id", "item_id", "n_words", "mask", "item_at",
-                    (F.col("at") - F.col("item_at")).alias("shift")))
-    confirmed = F.explode(F.when(F.col("mask") == 0, F.array(*[F.col("item_at") + p for p in MASKS[0]]))
-                          .otherwise(F.array(*[F.col("item_at") + p for p in MASKS[1]])))
-    return (hits.select("doc_id", "item_id", "n_words", "shift", confirmed.alias("word")).distinct()
-            .groupBy("doc_id", "item_id", "n_words", "shift").agg(F.count("*").alias("found"))
-            .where((F.col("found") >= min_words) & (F.col("found") >= min_overlap * F.col("n_words")))
-            .groupBy("doc_id", "item_id", "n_words")
+    items = (benchmark.where(F.col("text").isNotNull()).select("item_id", _words("text").alias("words"))
+             .where(F.size("words") >= SHORTEST_ITEM)
+             .select("item_id", "words", F.xxhash64("words").alias("item"),
+                     F.size("words").alias("n_words")))
+    # Items with the same words are looked up once, and so are documents with the same text.
+    is_short = F.col("n_words") <= MASKS[0][-1]
+    known, masks = items.dropDuplicates(["item"]), MASKS
+    n_words, n_short = known.agg(F.sum("n_words"), F.count_if(is_short)).first()
+    seeds = _posted(known.where(~is_short), "item", MASKS, "item_at")
+    if n_short:
+        masks = (*MASKS, SHORT_MASK)
+        seeds = seeds.unionByName(_posted(known.where(is_short), "item", (SHORT_MASK,), "item_at")
+                                  .where(F.col("item_at") == 0))
+    docs = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("doc"))
+    posted = _posted(docs.select("doc", _words("text").alias("words")), "doc", masks, "at")
+    passes = max(1, -(-(n_words or 0) * len(MASKS) // BROADCAST_SEEDS))
+    hits = [posted.join(F.broadcast(seeds.where(F.pmod("item", F.lit(passes)) == k)), "seed")
+            .select("doc", "item", (F.col("at") - F.col("item_at")).alias("start"))
+            for k in range(passes)]
+    places = (reduce(DataFrame.unionByName, hits).distinct()
+              .join(known.select("item", "n_words"), "item")
+              .groupBy("doc").agg(F.collect_list(F.struct("item", "start", "n_words")).alias("places")))
+    beside = F.transform("places", lambda p: F.struct(
+        p["item"].alias("item"), p["start"].alias("start"),
+        F.slice("words", F.greatest(p["start"], F.lit(0)) + 1,
+                p["n_words"] + F.least(p["start"], F.lit(0))).alias("beside")))
+    hits = (docs.join(places, "doc").select("doc_id", "places", _words("text").alias("words"))
+            .select("doc_id", F.inline(beside)))
+    # One sign per compared word: 1 where document and item agree.
+    own = F.slice("words", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("beside"))
+    agree = F.array_join(F.zip_with("beside", own, lambda a, b: F.when(a == b, "1").otherwise("0")), "")
+    found = F.length(F.replace("agree", F.lit("0"), F.lit("")))
+    enough = ((F.col("found") == F.col("n_words"))
+              | ((F.col("found") >= min_words) & (F.col("found") >= min_overlap * F.col("n_words")))
+              | F.contains("agree", F.lit("1" * min_run)))
+    return (hits.join(items, "item").withColumn("agree", agree).withColumn("found", found)
+            .where(enough).groupBy("doc_id", "item_id", "n_words")
             .agg((F.max("found") / F.col("n_words")).alias("overlap")))
 
 

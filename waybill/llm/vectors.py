@@ -7,6 +7,10 @@ to be covered; the stopping distance is learned from sample vectors moved to
 exactly the threshold. Every vector met on the way is compared in double
 precision.
 
+Vectors of different lengths have no cosine and never link. Each length has an
+index of its own; where a table mixes very many lengths, the rarer ones have one
+cell each, whose vectors are all compared.
+
 Links are counted where they are found, never written out as pairs: a group of
 n mutual near copies costs n rows, not n squared. A crowded cell is split, and
 so are its visitors, so no task holds more than two bounded blocks.
@@ -19,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +33,8 @@ from waybill.session import ship_package
 
 #: Vectors of a cell, and of its visitors, that one task compares at a time.
 BLOCK_ROWS = 2048
+#: Vector lengths, commonest first, that have an index of their own.
+INDEXED_LENGTHS = 8
 
 
 @dataclass(frozen=True)
@@ -47,11 +54,18 @@ class MultiIndex:
         left, right = self.distances(unit)
         own = left.argmin(1) * len(self.right) + right.argmin(1)
         limit = left.min(1) + right.min(1) + self.reach
+        by_left, by_right = left.argsort(1, kind="stable"), right.argsort(1, kind="stable")
         cells = []
-        for a, b, most in zip(left, right, limit):
-            total = (a[:, None] + b[None, :]).ravel()
-            near = np.flatnonzero(total <= most)
-            cells.append(near[np.argsort(total[near], kind="stable")])
+        for a, b, i, j, most in zip(left, right, by_left, by_right, limit):
+            # Both codebooks are walked from their nearest code; each further left code
+            # is paired with fewer right ones, and cells beyond the limit are never met.
+            a, b = a[i], b[j]
+            a = a[:np.searchsorted(a, most - b[0], "right")]
+            reached = np.searchsorted(b, most - a, "right")
+            at = np.repeat(np.arange(len(a)), reached)
+            to = np.arange(len(at)) - np.repeat(np.cumsum(reached) - reached, reached)
+            order = np.argsort(a[at] + b[to], kind="stable")
+            cells.append((i[at] * len(self.right) + j[to])[order])
         return own, cells
 
 
@@ -94,18 +108,34 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame, key: str, column: str) -> DataFrame:
-    """``id, vector`` of the vectors that can have a cosine, those of the commonest length.
+    """``id, vector`` of the vectors that can have a cosine.
 
     NULL, empty and all-zero vectors and those with a NULL or non-finite
     component are left out.
     """
     v = F.col("vector")
     finite = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = (vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector"))
-              .where(v.isNotNull() & (F.size(v) > 0)).where(finite)
-              .where(F.exists(v, lambda x: x != 0)))
-    size = usable.groupBy(F.size(v).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.where(F.size(v) == (size["n"] if size else 0))
+    return (vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector"))
+            .where(v.isNotNull() & (F.size(v) > 0)).where(finite)
+            .where(F.exists(v, lambda x: x != 0)))
+
+
+def fit_indexes(usable: DataFrame, threshold: float, max_sample: int) -> dict[int, MultiIndex]:
+    """An index per vector length, fitted on about ``max_sample`` vectors in all."""
+    length = F.size("vector")
+    counts = (usable.groupBy(length.alias("n")).count().orderBy(F.desc("count"), "n")
+              .limit(INDEXED_LENGTHS).collect())
+    if not counts:
+        return {}
+    share = max_sample / len(counts)
+    rate = F.coalesce(*[F.when(length == r.n, F.lit(int((1 << 30) * min(1.0, share / r["count"]))))
+                        for r in counts])
+    samples: dict[int, list[np.ndarray]] = {r.n: [] for r in counts}
+    for r in (usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= rate)
+              .select("id", "vector").orderBy("id").collect()):
+        samples[len(r.vector)].append(np.array(r.vector) / np.linalg.norm(r.vector))
+    # A length without a sampled vector is rare, and goes without an index.
+    return {n: fit_index(np.stack(x), threshold) for n, x in samples.items() if x}
 
 
 def _compare(stored: pa.Table, visiting: pa.Table, threshold: float) -> pa.Table:
@@ -142,31 +172,32 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", column: str
     """``id, n_links, component`` of every row, linked where cosine reaches ``threshold``.
 
     Ids must be unique integers. Equal vectors are one node with a number of
-    copies. Rows without a usable vector link with nothing. The index is fitted
-    on about ``max_sample`` vectors and holds all of them.
+    copies. Rows without a usable vector link with nothing. The indexes are fitted
+    on about ``max_sample`` vectors and hold all of them.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     usable = usable_vectors(vectors, key, column)
     classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    known = usable.count()
     everything = vectors.select(F.col(key).alias("id"))
-    if not known:
+    indexes = fit_indexes(usable, threshold, max_sample)
+    if not indexes:
         return everything.select("id", F.lit(0).cast("long").alias("n_links"),
                                  F.col("id").alias("component"))
-    drawn = usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-                         <= int((1 << 30) * min(1.0, max_sample / known)))
-    sample = np.stack([np.array(r.vector) for r in drawn.select("id", "vector").orderBy("id").collect()]
-                      or [np.eye(1, len(usable.first().vector))[0]])
-    index = fit_index(sample / np.linalg.norm(sample, axis=1, keepdims=True), threshold)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                own, cells = index.visits(_unit(batch.column(1)))
-                yield pa.record_batch({"id": batch.column(0), "vector": batch.column(1),
-                                       "copies": batch.column(2), "own": own,
-                                       "cells": pa.array(cells, pa.list_(pa.int64()))})
+            lengths = pc.list_value_length(batch.column(1)).to_numpy()
+            for n in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == n))
+                own, cells = np.zeros(len(part), np.int64), [np.zeros(1, np.int64)] * len(part)
+                if n in indexes:
+                    own, cells = indexes[n].visits(_unit(part.column(1)))
+                first = int(n) << 32  # cells of one length are numbered from here
+                yield pa.record_batch({"id": part.column(0), "vector": part.column(1),
+                                       "copies": part.column(2), "own": own + first,
+                                       "cells": pa.array([c + first for c in cells],
+                                                         pa.list_(pa.int64()))})
 
     nodes = classes.select("id", "vector", "copies").mapInArrow(
         placed, "id long, vector array<double>, copies long, own long, cells array<long>")

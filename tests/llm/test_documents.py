@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,6 +261,22 @@ def test_classifiers_hold_on_unseen_rows(spark):
     assert {r.score for r in quality.score(docs, quality.fit(docs, none, "quality")).collect()} == {0}
 
 
+def test_word_vectors_sum_their_neighbours(monkeypatch):
+    texts = ["Red fox runs, Red fox", None, "", "one", "a b", "fox runs home now 7"]
+    index = quality.index_vectors()
+    expected = np.zeros_like(index)
+    for text in texts:
+        word, shape, _ = quality.tokens(pa.array([text], pa.string()))
+        for i in range(len(word)):
+            for j in (i - 2, i - 1, i + 1, i + 2):
+                if 0 <= j < len(word):
+                    for slot in (word[i], shape[i]):
+                        expected[slot] += index[word[j]] + index[shape[j]]
+    for at_once in (1 << 16, 3, 1):
+        monkeypatch.setattr(quality, "_WORDS_AT_ONCE", at_once)
+        assert (quality.neighbour_sums(pa.array(texts), index) == expected).all()
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences from a few words of each language.
     source = {"en": "the house and water with their morning would never", "fr": "les maisons et leur "

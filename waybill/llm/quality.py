@@ -1,7 +1,7 @@
 """Quality scores from random-indexing word vectors and a small neural network.
 
 Every token owns a fixed sparse random index vector; its word vector sums the
-index vectors of its neighbours over the training texts. A document is the mean
+index vectors of its neighbours over all texts of the corpus. A document is the mean
 word vector of its tokens beside the mean of their own index vectors. A
 two-layer network reads that, and one temperature, fitted on rows the network
 did not see, calibrates its probabilities. Tokens are the words themselves and
@@ -27,6 +27,8 @@ DIMENSIONS = 64
 #: Words share this many vectors by hash, which bounds the model's size.
 SLOTS = 1 << 15
 _NONZERO = 4
+#: Words whose vectors are held at a time, so that a text of any length fits in memory.
+_WORDS_AT_ONCE = 1 << 16
 
 _KIND = np.arange(256, dtype=np.uint8)
 _KIND[48:58] = ord("0")
@@ -64,16 +66,24 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def neighbour_sums(column: pa.Array, index: np.ndarray) -> np.ndarray:
-    """Per slot, the summed index vectors of the words up to two places away."""
+    """Per slot, the summed index vectors of the words and shapes up to two places away."""
     word, shape, row = tokens(column)
     total = np.zeros((SLOTS, DIMENSIONS), np.float32)
-    for gap in (1, 2):
-        same = np.flatnonzero(row[gap:] == row[:-gap])
-        for a, b in ((same, same + gap), (same + gap, same)):
-            for slots in (word, shape):
-                pair, n = np.unique(slots[a].astype(np.int64) * SLOTS + shape[b],
-                                    return_counts=True)
-                np.add.at(total, pair // SLOTS, index[pair % SLOTS] * n[:, None].astype("f4"))
+    for low in range(0, len(row), _WORDS_AT_ONCE):
+        high = min(len(row), low + _WORDS_AT_ONCE)
+        # Two words more on each side, whose own sums belong to the next ranges.
+        begin, end = max(0, low - 2), min(len(row), high + 2)
+        own, text = index[word[begin:end]] + index[shape[begin:end]], row[begin:end]
+        around = np.zeros_like(own)
+        for gap in (1, 2):
+            same = (text[gap:] == text[:-gap])[:, None]
+            around[:-gap] += own[gap:] * same
+            around[gap:] += own[:-gap] * same
+        around = around[low - begin:high - begin]
+        for slots in (word[low:high], shape[low:high]):
+            order = np.argsort(slots, kind="stable")
+            used, first = np.unique(slots[order], return_index=True)
+            total[used] += np.add.reduceat(around[order], first)
     return total
 
 
@@ -148,7 +158,10 @@ def fit_network(x: np.ndarray, y: np.ndarray, context: np.ndarray, width: int =
 
 def fit(docs: DataFrame, labels: DataFrame, label: str,
         max_train_docs: int = 8_000) -> Network | None:
-    """Fit on about ``max_train_docs`` labelled documents; None without any."""
+    """Fit on about ``max_train_docs`` labelled documents; None without any.
+
+    Word vectors need no labels and are summed over all of ``docs``.
+    """
     ship_package(docs.sparkSession)
     train, known = sample_labelled(docs, labels, label, max_train_docs)
     if not known:
@@ -158,14 +171,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str,
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, total = index_vectors(), np.zeros((SLOTS, DIMENSIONS), np.float32)
         for batch in batches:
-            for low, high in row_slices(text_bytes(batch.column(1))[1]):
-                total += neighbour_sums(batch.column(1).slice(low, high - low), index)
+            for low, high in row_slices(text_bytes(batch.column(0))[1]):
+                total += neighbour_sums(batch.column(0).slice(low, high - low), index)
         used = np.flatnonzero(total.any(1))
         yield pa.record_batch({"slot": used, "vector": pa.FixedSizeListArray.from_arrays(
             pa.array(total[used].ravel()), DIMENSIONS).cast(pa.list_(pa.float32()))})
 
     # A fixed number of vectors of fixed length, whatever the corpus.
-    sums = (train.coalesce(4).mapInArrow(summed, "slot long, vector array<float>")
+    sums = (docs.select("text").mapInArrow(summed, "slot long, vector array<float>")
             .groupBy("slot").agg(*[F.sum(F.col("vector")[k]).alias(f"v{k}")
                                    for k in range(DIMENSIONS)]).toPandas())
     context = np.zeros((SLOTS, DIMENSIONS), np.float32)

@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop: files land in two rounds on one checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -99,3 +100,25 @@ def test_a_file_that_lands_late_loses_nothing_and_repeats_nothing(spark, folder)
         rows.write.mode("append").parquet(f"{base}/landing")
         run()
     assert rows_of(run().collect()) == rows_of(raw.distinct().collect())
+
+
+def test_repeated_keys_are_flagged_across_files_without_per_key_state(spark):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+
+    def land(*rows):  # payments made up for this test: borrower, minute of loading
+        spark.createDataFrame(
+            [(i, hps, "20170105", "10", "4", "6", "P", "", "", dt.datetime(2017, 1, 5, 0, minute))
+             for i, (hps, minute) in enumerate(rows)],
+            SCHEMAS["payment_txns"]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+
+    def run():
+        got = payment_streams.duplicate_key_alerts(spark, f"{base}/landing", f"{base}/out",
+                                                   f"{base}/ckpt")
+        return {r["key"]: (r["n_rows"], r["flagged_at"].minute) for r in got.collect()}
+
+    land(("A", 5), ("B", 3), ("B", 3), ("C", 9))
+    assert run() == {"20170105B10": (2, 3)}
+    land(("A", 7), ("A", 8), ("B", 1))
+    land(("A", 6), ("D", 1))
+    assert run() == {"20170105A10": (4, 6), "20170105B10": (3, 3)}
+    assert not os.path.exists(f"{base}/ckpt/state/0")

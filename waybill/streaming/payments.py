@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from waybill.functions.text import text_key
 from waybill.plans import payments
@@ -18,8 +14,8 @@ from waybill.streaming.stores import BatchLog, KeyedResults, read_landing, run_u
 TXN_COLUMNS = payments.TXN_COLUMNS
 
 
-def dedupe_payment_stream(spark: SparkSession, landing: str, sink: str,
-                          checkpoint: str) -> DataFrame:
+def dedupe_payment_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                          files_per_batch: int = 1) -> DataFrame:
     """Append each distinct transaction row once to a Parquet sink; returns the sink.
 
     Files may land in any order, so no row is ever too late: the state keeps a
@@ -27,24 +23,25 @@ def dedupe_payment_stream(spark: SparkSession, landing: str, sink: str,
     store. The file sink's commit log makes a restart resume without re-emitting
     rows.
     """
-    rows = read_landing(spark, landing, "payment_txns").dropDuplicates()
+    rows = read_landing(spark, landing, "payment_txns", files_per_batch).dropDuplicates()
     run_until_caught_up(rows.writeStream.format("parquet").outputMode("append")
                         .option("path", sink), checkpoint)
     return spark.read.schema(SCHEMAS["payment_txns"]).parquet(sink)
 
 
 def posted_match_stream(spark: SparkSession, txn_landing: str, posting_landing: str,
-                        results: str, checkpoint: str, dealer: str = payments.DEALER) -> DataFrame:
+                        results: str, checkpoint: str, dealer: str = payments.DEALER,
+                        files_per_batch: int = 1) -> DataFrame:
     """Posted transaction ids kept current as transactions and postings stream in.
 
     Both streams are reduced to (id text, earliest load, earliest qualifying
     posting) and merged per id in one streaming aggregation, so a match is found
     whichever side arrives first or late.
     """
-    txns = read_landing(spark, txn_landing, "payment_txns").select(
+    txns = read_landing(spark, txn_landing, "payment_txns", files_per_batch).select(
         F.col("transaction_id").cast("string").alias("ref"), "transaction_id",
         F.col("loaded_at").alias("loaded"), F.lit(None).cast("timestamp_ntz").alias("posted"))
-    pp = read_landing(spark, posting_landing, "posted_payments")
+    pp = read_landing(spark, posting_landing, "posted_payments", files_per_batch)
     posts = payments.qualifying_postings(Tables.of(spark, {"posted_payments": pp}), dealer)
     posts = posts.select(text_key("transaction_ref").alias("ref"),
                          F.lit(None).cast("long").alias("transaction_id"),
@@ -68,47 +65,58 @@ def posted_match_stream(spark: SparkSession, txn_landing: str, posting_landing:
 ALERT_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
                              T.StructField("n_rows", T.LongType()),
                              T.StructField("flagged_at", T.TimestampNTZType())])
-ALERT_STATE = "n long, first long, second long"
-
-
-def _track_two_smallest(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    n, first, second = state.get if state.exists else (0, None, None)
-    for pdf in batches:
-        n += len(pdf)
-        for v in pdf["loaded_at"].to_numpy().astype("datetime64[us]").astype("int64"):
-            v = int(v)
-            if first is None or v < first:
-                first, second = v, first
-            elif second is None or v < second:
-                second = v
-    state.update((n, first, second))
-    if n >= 2:
-        flagged = pd.to_datetime(second, unit="us")
-        yield pd.DataFrame({"key": [key[0]], "n_rows": [n], "flagged_at": [flagged]})
-
-
-def duplicate_key_alerts(spark: SparkSession, landing: str, results: str,
-                         checkpoint: str) -> DataFrame:
+SEEN_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
+                            T.StructField("loaded_at", T.TimestampNTZType()),
+                            T.StructField("n", T.LongType())])
+
+
+def _repeated_keys(seen: DataFrame) -> DataFrame:
+    """Keys with two or more rows, their row count and second-smallest load time.
+
+    ``seen`` holds row counts ``n`` per key and load time, possibly in parts.
+    """
+    times = seen.groupBy("key", "loaded_at").agg(F.sum("n").alias("n"))
+    by_time = Window.partitionBy("key").orderBy("loaded_at")
+    whole = Window.partitionBy("key").orderBy("loaded_at").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    second = F.when(F.col("n") > 1, F.col("loaded_at")).otherwise(F.lead("loaded_at").over(by_time))
+    ranked = times.select("key", F.sum("n").over(whole).alias("n_rows"),
+                          second.alias("flagged_at"), F.row_number().over(by_time).alias("_i"))
+    return (ranked.where((F.col("_i") == 1) & (F.col("n_rows") > 1))
+            .select("key", "n_rows", "flagged_at"))
+
+
+def duplicate_key_alerts(spark: SparkSession, landing: str, results: str, checkpoint: str,
+                         files_per_batch: int = 1) -> DataFrame:
     """Flag a payment key when its second eligible row arrives; keep its count current.
 
-    Per key the state holds only the row count and the two smallest load times,
-    so a busy key costs constant state.
+    Row counts per key and load time are logged beside the checkpoint's own
+    files. Each micro-batch joins its keys to the log of the batches before it,
+    so the whole work is joins and aggregates that spill to disk, and a replayed
+    batch finds the same earlier rows and writes the same alerts.
     """
-    stream = read_landing(spark, landing, "payment_txns")
-    e = payments.eligible_payment_txns(Tables.of(spark, {"payment_txns": stream}))
-    keyed = e.select(payments.payment_key(e).alias("key"), "loaded_at").where(
-        F.col("key").isNotNull())
-    alerts = keyed.groupBy("key").applyInPandasWithState(
-        _track_two_smallest, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
+    seen = BatchLog(f"{checkpoint}/seen_keys", SEEN_SCHEMA)
     store = KeyedResults(results, ["key"])
-    run_until_caught_up(alerts.writeStream.outputMode("update").foreachBatch(store.write_batch),
-                        checkpoint)
+
+    def alert(df: DataFrame, batch_id: int) -> None:
+        e = payments.eligible_payment_txns(Tables.of(spark, {"payment_txns": df}))
+        arrived = (e.select(payments.payment_key(e).alias("key"), "loaded_at")
+                   .where(F.col("key").isNotNull())
+                   .groupBy("key", "loaded_at").agg(F.count(F.lit(1)).alias("n")))
+        seen.append(arrived, batch_id)
+        now = seen.only(spark, batch_id)
+        before = seen.upto(spark, batch_id, include=False).join(now.select("key"), "key",
+                                                                "left_semi")
+        store.write_batch(_repeated_keys(now.unionByName(before)), batch_id)
+
+    stream = read_landing(spark, landing, "payment_txns", files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(alert), checkpoint)
     return store.current(spark, ALERT_SCHEMA)
 
 
 def incremental_submission(spark: SparkSession, landing: str, t: Tables, state: str,
-                           uploads: str, checkpoint: str, n: int = payments.BATCHES) -> DataFrame:
+                           uploads: str, checkpoint: str, n: int = payments.BATCHES,
+                           files_per_batch: int = 1) -> DataFrame:
     """Run the payment upload each time transaction files land; send each id at most once.
 
     Each micro-batch's rows are logged by batch id; the upload is computed over
@@ -133,6 +141,6 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
         sent.append(upload.select("Reference").distinct(), batch_id)
         upload.unpersist()
 
-    stream = read_landing(spark, landing, "payment_txns")
+    stream = read_landing(spark, landing, "payment_txns", files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(run_batch), checkpoint)
     return sends.read(spark)

@@ -19,7 +19,11 @@ BATCH = "batch_id"
 
 def read_landing(spark: SparkSession, folder: str, table: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` with the table's declared schema."""
+    """Stream the Parquet files landing in ``folder`` with the table's declared schema.
+
+    A micro-batch takes ``files_per_batch`` files; where one delivery lands as
+    several files, naming their number keeps the delivery in one micro-batch.
+    """
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
@@ -102,10 +106,20 @@ class BatchLog:
         stored = self._stored(spark)
         if upto is not None:
             stored = stored.where(F.col(BATCH) <= upto if include else F.col(BATCH) < upto)
+        return self._last_attempts(stored)
+
+    @staticmethod
+    def _last_attempts(stored: DataFrame) -> DataFrame:
         last = stored.groupBy(BATCH).agg(F.max(ATTEMPT).alias("__last"))
-        kept = stored.join(last, [stored[BATCH] == last[BATCH], stored[ATTEMPT] == last["__last"]],
-                           "left_semi")
+        # One small row per batch, so the rows themselves stay where they are.
+        kept = stored.join(F.broadcast(last), [stored[BATCH] == last[BATCH],
+                                               stored[ATTEMPT] == last["__last"]], "left_semi")
         return kept.drop(ATTEMPT)
 
     def upto(self, spark: SparkSession, batch_id: int, include: bool = True) -> DataFrame:
         return self.read(spark, batch_id, include).drop(BATCH)
+
+    def only(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        stored = self._stored(spark).where(F.col(BATCH) == batch_id)
+        return self._last_attempts(stored).drop(BATCH)

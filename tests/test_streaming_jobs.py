@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,36 @@ def test_repeated_keys_are_flagged_across_files_without_per_key_state(spark):
     land(("A", 6), ("D", 1))
     assert run() == {"20170105A10": (4, 6), "20170105B10": (3, 3)}
     assert not os.path.exists(f"{base}/ckpt/state/0")
+
+
+def test_re_rated_dispatches_replace_their_amounts_without_per_dispatch_state(spark):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+
+    def table(name, *rows):
+        names = SCHEMAS[name].names
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows],
+                                     SCHEMAS[name])
+
+    t = Tables.of(spark, {
+        "trucks": table("trucks", {"instance_id": 11, "truck_name": "T1", "branch_id": 1}),
+        "branches": table("branches", {"branch_id": 1, "location": "Troy"})})
+
+    def land(*versions):
+        table("dispatches", *[
+            {"dispatch_id": i, "updated_at": dt.datetime(2017, 1, 5, 0, minute),
+             "date_key": "20170104", "service_unit_name": "T1", "instance_id": 11,
+             "client_total": Decimal(total)} for i, minute, total in versions
+        ]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+
+    def run():
+        got = fleet.dispatch_location_totals_stream(spark, f"{base}/landing", t, f"{base}/out",
+                                                    f"{base}/ckpt", instance=11)
+        return [(r["week_end"], r["location"], int(r["subtotal"]), r["n_dispatches"])
+                for r in got.collect()]
+
+    land((1, 5, 100), (2, 5, 10), (2, 5, 10))
+    assert run() == [("20170107", "Troy", 110, 2)]
+    land((1, 4, 999), (2, 6, 20))  # one version is older than the known one
+    land((1, 9, 300), (1, 8, 200), (3, 1, 1))
+    assert run() == [("20170107", "Troy", 321, 3)]
+    assert not os.path.exists(f"{base}/ckpt/state/0")

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 from waybill.functions.calendar import YEAR_2017, week_of_key
 from waybill.plans.fleet import branch_table, with_trucks
 from waybill.plans.invoice import INSTANCE
 from waybill.sources.tables import SCHEMAS, Tables
-from waybill.streaming.stores import (BATCH, KeyedResults, read_landing, read_or_empty,
+from waybill.streaming.stores import (BATCH, BatchLog, KeyedResults, read_landing, read_or_empty,
                                       run_until_caught_up)
 
 COMPENSATION_VALUES = ["payback_amount", "vehicle_deposit", "bond_deposit", "admin_fee",
@@ -24,13 +18,13 @@ COMPENSATION_VALUES = ["payback_amount", "vehicle_deposit", "bond_deposit", "adm
 
 
 def compensation_latest_stream(spark: SparkSession, landing: str, results: str,
-                               checkpoint: str) -> DataFrame:
+                               checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Current compensation row per contractor and week as rows are issued and re-issued.
 
     A streaming aggregation keeps, per key, the row with the greatest
     ``issued_at``; each micro-batch upserts the keys it changed.
     """
-    rows = read_landing(spark, landing, "driver_compensation")
+    rows = read_landing(spark, landing, "driver_compensation", files_per_batch)
     newest = rows.groupBy("business_uid", "week_end").agg(
         F.max(F.struct("issued_at", *COMPENSATION_VALUES)).alias("_row"))
     flat = newest.select("business_uid", "week_end",
@@ -43,9 +37,10 @@ def compensation_latest_stream(spark: SparkSession, landing: str, results: str,
 
 
 def charge_type_totals_stream(spark: SparkSession, landing: str, results: str,
-                              checkpoint: str) -> DataFrame:
+                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Running charge counts and amounts per rate branch and type; repeats count once."""
-    charges = read_landing(spark, landing, "accessorial_charges").dropDuplicates(["charge_id"])
+    charges = read_landing(spark, landing, "accessorial_charges", files_per_batch).dropDuplicates(
+        ["charge_id"])
     totals = charges.groupBy("rate_branch_id", "charge_type_id").agg(
         F.count(F.lit(1)).alias("n_charges"),
         F.sum("client_rate").cast("decimal(29,4)").alias("amount"))
@@ -60,9 +55,11 @@ def charge_type_totals_stream(spark: SparkSession, landing: str, results: str,
 
 
 def stop_failure_alerts_stream(spark: SparkSession, landing: str, results: str,
-                               checkpoint: str, threshold: int = 2) -> DataFrame:
+                               checkpoint: str, threshold: int = 2,
+                               files_per_batch: int = 1) -> DataFrame:
     """Dispatches with ``threshold`` or more distinct failed stops, alerted as they arrive."""
-    stops = read_landing(spark, landing, "dispatch_stops").dropDuplicates(["stop_id"])
+    stops = read_landing(spark, landing, "dispatch_stops", files_per_batch).dropDuplicates(
+        ["stop_id"])
     failed = stops.where(F.col("not_delivery_reason").isNotNull())
     counts = failed.groupBy("dispatch_id").agg(
         F.count(F.lit(1)).alias("n_failed"),
@@ -83,14 +80,6 @@ def stop_failure_alerts_stream(spark: SparkSession, landing: str, results: str,
 # ---- live subtotals from per-dispatch deltas ---------------------------------
 
 VERSION_COLUMNS = ["updated_at", "date_key", "service_unit_name", "instance_id", "client_total"]
-DELTA_SCHEMA = T.StructType([
-    T.StructField("date_key", T.StringType()), T.StructField("service_unit_name", T.StringType()),
-    T.StructField("instance_id", T.IntegerType()),
-    T.StructField("client_total", T.DecimalType(19, 4)), T.StructField("sign", T.IntegerType())])
-VERSION_STATE = T.StructType([
-    T.StructField("updated_us", T.LongType()), T.StructField("date_key", T.StringType()),
-    T.StructField("service_unit_name", T.StringType()), T.StructField("instance_id", T.IntegerType()),
-    T.StructField("client_total", T.StringType())])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("week_end", T.StringType()), T.StructField("_loc_key", T.StringType()),
     T.StructField("location", T.StringType()), T.StructField("sum_total", T.DecimalType(38, 4)),
@@ -98,43 +87,38 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("_present", T.BooleanType())])
 
 
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace a dispatch's contribution when a newer version arrives.
+def _version_deltas(arrived: DataFrame, before: DataFrame) -> DataFrame:
+    """Contributions that change because ``arrived`` holds newer versions of dispatches.
 
-    The state holds the dispatch's current version. A batch whose newest
-    version is not newer than it changes nothing; otherwise the old version is
-    emitted with sign -1 and the new one with sign +1.
+    Both inputs hold versions of dispatches, ``before`` those known already. A
+    dispatch whose newest version has just arrived gives that version with
+    ``sign`` +1 and the newest earlier one, if any, with ``sign`` -1; a version
+    older than the known one changes nothing.
     """
-    newest = None
-    for pdf in batches:
-        stamps = pdf["updated_at"].to_numpy().astype("datetime64[us]").astype("int64")
-        i = int(stamps.argmax())
-        if newest is None or int(stamps[i]) > newest[0]:
-            r = pdf.iloc[i]
-            total = None if pd.isna(r["client_total"]) else str(r["client_total"])
-            newest = (int(stamps[i]), r["date_key"], r["service_unit_name"],
-                      int(r["instance_id"]), total)
-    old = state.get if state.exists else None
-    if newest is None or (old is not None and old[0] >= newest[0]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((*old[1:4], None if old[4] is None else Decimal(old[4]), -1))
-    rows.append((*newest[1:4], None if newest[4] is None else Decimal(newest[4]), 1))
-    state.update(newest)
-    yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
+    version = F.struct(*VERSION_COLUMNS)
+    known = before.join(arrived.select("dispatch_id"), "dispatch_id", "left_semi")
+    versions = (arrived.select("dispatch_id", version.alias("new"), F.lit(None).alias("old"))
+                .unionByName(known.select("dispatch_id", F.lit(None).alias("new"),
+                                          version.alias("old")))
+                .groupBy("dispatch_id").agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    newer = versions.where(F.col("old").isNull()
+                           | (F.col("new.updated_at") > F.col("old.updated_at")))
+    signed = F.array(F.struct(F.col("new").alias("v"), F.lit(1).alias("sign")),
+                     F.struct(F.col("old").alias("v"), F.lit(-1).alias("sign")))
+    return (newer.select(F.inline(signed)).where(F.col("v").isNotNull())
+            .select("v.*", "sign"))
 
 
 def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables, results: str,
                                     checkpoint: str, week_ends: list[str] | None = None,
-                                    instance: int = INSTANCE) -> DataFrame:
+                                    instance: int = INSTANCE,
+                                    files_per_batch: int = 1) -> DataFrame:
     """Weekly delivery subtotals per location, kept current from per-dispatch deltas.
 
-    The stream's state store keeps each dispatch's current version, so a new
-    or re-rated version yields the removal of the old contribution and the
-    addition of the new one, even months late; an older version arriving after
-    a newer one yields nothing. Each micro-batch adds its deltas to the stored
+    Versions are logged beside the checkpoint's own files and each micro-batch
+    joins its dispatches to the log, so a new or re-rated version yields the
+    removal of the old contribution and the addition of the new one, even
+    months late; an older version arriving after a newer one yields nothing. Each micro-batch adds its deltas to the stored
     totals of the weeks it touches (read from the batches before it) and
     appends the new totals of those weeks under its batch id, so a replayed
     batch writes the same totals again and nothing is counted twice. Per
@@ -142,14 +126,18 @@ def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables
     amounts and the row count, so NULL sums and the shown spelling stay exact.
     """
     weeks = list(week_ends or YEAR_2017)
-    rows = read_landing(spark, landing, "dispatches").select("dispatch_id", *VERSION_COLUMNS)
-    deltas = rows.groupBy("dispatch_id").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, VERSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    rows = read_landing(spark, landing, "dispatches", files_per_batch).select(
+        "dispatch_id", *VERSION_COLUMNS)
+    week = week_of_key(F.col("date_key"), weeks)
+    versions = BatchLog(f"{checkpoint}/versions", rows.schema)
     stored_schema = T.StructType([*TOTALS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        d = (batch.where(F.col("instance_id") == F.lit(instance))
-             .withColumn("week_end", week_of_key(F.col("date_key"), weeks))
+        versions.append(batch, batch_id)
+        deltas = _version_deltas(versions.only(spark, batch_id),
+                                 versions.upto(spark, batch_id, include=False))
+        d = (deltas.where(F.col("instance_id") == F.lit(instance))
+             .withColumn("week_end", week)
              .where(F.col("week_end").isNotNull()))
         d = with_trucks(d, t)
         b = branch_table(t)
@@ -158,9 +146,10 @@ def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables
             F.sum(F.coalesce("client_total", F.lit(0)) * F.col("sign")).alias("sum_total"),
             F.sum(F.when(F.col("client_total").isNotNull(), F.col("sign")).otherwise(F.lit(0)))
             .alias("n_totals"),
-            F.sum("sign").alias("n_rows"))
+            F.sum("sign").alias("n_rows")).persist()
         touched = sorted(r[0] for r in change.select("week_end").distinct().collect())
         if not touched:
+            change.unpersist()
             return
         before = read_or_empty(spark, results, stored_schema).where(
             F.col("week_end").isin(touched) & (F.col(BATCH) < batch_id))
@@ -180,8 +169,9 @@ def dispatch_location_totals_stream(spark: SparkSession, landing: str, t: Tables
                                         TOTALS_SCHEMA)
         (totals.unionByName(markers).withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("week_end", BATCH).parquet(results))
+        change.unpersist()
 
-    run_until_caught_up(deltas.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_until_caught_up(rows.writeStream.foreachBatch(apply), checkpoint)
     stored = read_or_empty(spark, results, stored_schema)
     last = stored.groupBy("week_end").agg(F.max(BATCH).alias("__last"))
     latest = (stored.join(last, [stored["week_end"] == last["week_end"],

@@ -156,3 +156,12 @@ def test_re_rated_dispatches_replace_their_amounts_without_per_dispatch_state(sp
     land((1, 9, 300), (1, 8, 200), (3, 1, 1))
     assert run() == [("20170107", "Troy", 321, 3)]
     assert not os.path.exists(f"{base}/ckpt/state/0")
+
+
+def test_a_delivery_of_several_files_is_one_micro_batch(spark, folder):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+    raw = spark.read.schema(SCHEMAS["dispatch_stops"]).parquet(f"{folder}/dispatch_stops.parquet")
+    raw.repartition(3).write.parquet(f"{base}/landing")
+    fleet.stop_failure_alerts_stream(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt",
+                                     files_per_batch=3)
+    assert spark.read.parquet(f"{base}/out").select("batch_id").distinct().count() == 1

@@ -165,3 +165,12 @@ def test_a_delivery_of_several_files_is_one_micro_batch(spark, folder):
     fleet.stop_failure_alerts_stream(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt",
                                      files_per_batch=3)
     assert spark.read.parquet(f"{base}/out").select("batch_id").distinct().count() == 1
+
+
+def test_copies_within_one_delivery_of_several_files_are_dropped(spark, folder):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+    raw = spark.read.schema(SCHEMAS["payment_txns"]).parquet(f"{folder}/payment_txns.parquet")
+    raw.unionAll(raw).repartition(3).write.parquet(f"{base}/landing")
+    got = payment_streams.dedupe_payment_stream(spark, f"{base}/landing", f"{base}/sink",
+                                                f"{base}/ckpt", files_per_batch=3)
+    assert rows_of(got.collect()) == rows_of(raw.distinct().collect())

@@ -174,3 +174,33 @@ def test_copies_within_one_delivery_of_several_files_are_dropped(spark, folder):
     got = payment_streams.dedupe_payment_stream(spark, f"{base}/landing", f"{base}/sink",
                                                 f"{base}/ckpt", files_per_batch=3)
     assert rows_of(got.collect()) == rows_of(raw.distinct().collect())
+
+
+def test_later_uploads_take_only_arriving_payments_and_earlier_keys(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="waybill-stream-")
+    t = Tables.of(spark, {
+        "posted_payments": spark.createDataFrame([], SCHEMAS["posted_payments"]),
+        "account_refs": spark.createDataFrame([(h, f"acc-{h}") for h in "ABCD"],
+                                              SCHEMAS["account_refs"])})
+    taken = []
+    whole = payment_streams.payments.payment_submission_all_batches
+
+    def counted(tables, **options):
+        taken.append(tables["payment_txns"].count())
+        return whole(tables, **options)
+
+    monkeypatch.setattr(payment_streams.payments, "payment_submission_all_batches", counted)
+
+    def land(minute, *rows):  # payments made up for this test: id, borrower, amount
+        spark.createDataFrame(
+            [(i, hps, "20170105", amount, "4", "6", "P", "", "", dt.datetime(2017, 1, 5, 0, minute))
+             for i, hps, amount in rows],
+            SCHEMAS["payment_txns"]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+
+    land(1, (1, "A", "10"), (2, "B", "10"), (5, "D", "10"))
+    land(2, (3, "B", "10"), (1, "A", "11"), (4, "C", "10"))  # 3 repeats a key, 1 was sent
+    got = payment_streams.incremental_submission(spark, f"{base}/landing", t, f"{base}/state",
+                                                 f"{base}/uploads", f"{base}/ckpt")
+    sent = sorted((r["batch_id"], r["Reference"]) for r in got.collect())
+    assert sent == [(0, 1), (0, 2), (0, 5), (1, 4)]
+    assert taken == [3, 4]

@@ -70,15 +70,19 @@ def payment_duplicate_keys(t: Tables, scale: int = 0, separate_keys: bool = Fals
             .where(F.col("n_rows") > F.lit(1)))
 
 
-def unambiguous_payment_txns(t: Tables, scale: int = 0, separate_keys: bool = False) -> DataFrame:
+def unambiguous_payment_txns(t: Tables, scale: int = 0, separate_keys: bool = False,
+                             others: DataFrame | None = None) -> DataFrame:
     """Eligible rows whose key is not repeated (every row of a repeated key goes).
 
     One grouping both finds and removes repeated keys: a key with a single row
     gives that row. Rows without a key repeat nothing and skip the grouping.
+    ``others`` (column ``key``) are the keys of further eligible rows, which
+    repeat keys too; a key that only they hold gives a row without an id.
     """
     e = eligible_payment_txns(t, scale)
     keyed = e.select("transaction_id", "hps_number", payment_key(e, separate_keys).alias("key"))
-    single = (keyed.where(F.col("key").isNotNull()).groupBy("key")
+    grouped = keyed if others is None else keyed.unionByName(others, allowMissingColumns=True)
+    single = (grouped.where(F.col("key").isNotNull()).groupBy("key")
               .agg(F.count(F.lit(1)).alias("n"), F.min("transaction_id").alias("transaction_id"),
                    F.min("hps_number").alias("hps_number"))
               .where(F.col("n") == F.lit(1)).select("transaction_id", "hps_number", "key"))
@@ -104,16 +108,22 @@ def posted_transaction_ids(t: Tables, dealer: str = DEALER) -> DataFrame:
 
 
 def pending_submissions(t: Tables, dealer: str = DEALER, scale: int = 0,
-                        separate_keys: bool = False) -> DataFrame:
-    """Source rows (re-read by id) with an account, unambiguous and not yet posted."""
+                        separate_keys: bool = False, sent: DataFrame | None = None,
+                        others: DataFrame | None = None) -> DataFrame:
+    """Source rows (re-read by id) with an account, unambiguous and not yet posted.
+
+    References in ``sent`` (column ``Reference``) are left out. ``others`` are
+    keys of eligible rows outside the table, which make keys ambiguous too.
+    """
     p = t["payment_txns"]
-    unambiguous = unambiguous_payment_txns(t, scale, separate_keys).select("transaction_id")
-    # Whether an id is posted depends only on its own text, so the rows meet the
-    # qualifying references directly (no separate pass for the posted ids).
+    ids = unambiguous_payment_txns(t, scale, separate_keys, others).select("transaction_id")
+    # Whether an id is posted or sent depends only on the id, so the ids alone meet the
+    # references; the wide rows are then joined once.
     refs = qualifying_postings(t, dealer).select(text_key("transaction_ref").alias("_ref"))
-    rows = (p.join(unambiguous, "transaction_id", "left_semi")
-            .join(refs, F.col("transaction_id").cast("string") == F.col("_ref"), "left_anti"))
-    rows = join_accounts(t, rows, "inner")
+    ids = ids.join(refs, F.col("transaction_id").cast("string") == F.col("_ref"), "left_anti")
+    if sent is not None:
+        ids = ids.join(sent, F.col("transaction_id") == F.col("Reference"), "left_anti")
+    rows = join_accounts(t, p.join(ids, "transaction_id", "left_semi"), "inner")
     return rows.select(*TXN_COLUMNS, "account_number")
 
 
@@ -132,7 +142,11 @@ def join_accounts(t: Tables, rows: DataFrame, how: str, keys_only: bool = False)
     if t.fits_broadcast("account_refs"):
         return rows.join(F.broadcast(accounts), text_key(rows["hps_number"]) == accounts["_hps_key"],
                          how)
-    return salted_join(rows, accounts, text_key(F.col("hps_number")), F.col("_hps_key"), how)
+    # Counted on the payment table, which bounds every borrower's rows here: counting
+    # ``rows`` would run all the joins behind them again.
+    borrowers = t["payment_txns"].select(text_key("hps_number").alias("_hps_key"))
+    return salted_join(rows, accounts, text_key(F.col("hps_number")), F.col("_hps_key"), how,
+                       counted=borrowers)
 
 
 def payment_type(tr_code: Column, tr_amt: Column) -> Column:
@@ -178,14 +192,15 @@ def payment_records(t: Tables, dealer: str = DEALER,
 def payment_submission_all_batches(t: Tables, dealer: str = DEALER, n: int = BATCHES,
                                    labels: PayeeLabels = PayeeLabels(),
                                    sent: DataFrame | None = None, scale: int = 0,
-                                   separate_keys: bool = False) -> DataFrame:
+                                   separate_keys: bool = False,
+                                   others: DataFrame | None = None) -> DataFrame:
     """Upload records numbered into ``n`` ordered batches over the whole load.
 
     References in ``sent`` (column ``Reference``) have gone out before and are left out.
+    ``others`` are keys of eligible rows outside the load, which make keys ambiguous too.
     """
-    records = _records(pending_submissions(t, dealer, scale, separate_keys), labels, scale)
-    if sent is not None:
-        records = records.join(sent, "Reference", "left_anti")
+    records = _records(pending_submissions(t, dealer, scale, separate_keys, sent, others), labels,
+                       scale)
     order = [F.col("_hps_sort").asc_nulls_first(), F.col("Reference").asc_nulls_first(),
              F.col("AccountNumber").asc_nulls_first(), F.col("_loaded_at").asc_nulls_first()]
     return balanced_batches(records, n, order, "Batch").select(*RECORD_COLUMNS, "Batch")

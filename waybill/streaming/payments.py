@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from waybill.functions.text import text_key
 from waybill.plans import payments
 from waybill.sources.tables import SCHEMAS, Tables
-from waybill.streaming.stores import BatchLog, KeyedResults, read_landing, run_until_caught_up
+from waybill.streaming.stores import BATCH, BatchLog, KeyedResults, read_landing, run_until_caught_up
 
 TXN_COLUMNS = payments.TXN_COLUMNS
 
@@ -119,27 +119,54 @@ def incremental_submission(spark: SparkSession, landing: str, t: Tables, state:
                            files_per_batch: int = 1) -> DataFrame:
     """Run the payment upload each time transaction files land; send each id at most once.
 
-    Each micro-batch's rows are logged by batch id; the upload is computed over
-    everything landed up to that batch, minus ids sent by earlier batches, and
-    written under the batch's id together with the ids it sends. Batches are cut
-    after the sent ids are gone, so their sizes differ by one at most. A replayed
-    batch writes a new attempt of the same upload and ledger entries, which
-    replaces the earlier attempt for readers, so nothing is sent twice.
+    Each micro-batch's rows are logged by batch id. The first micro-batch of a run
+    uploads whatever is due among everything landed so far, as accounts and
+    postings may have changed since the last run. After it only ids that arrive
+    can become due, because further rows never make a repeated key unique: so
+    later micro-batches take their own rows and the earlier rows of the same ids,
+    and of all other earlier rows only the keys, which a run logs as it goes.
+
+    The upload leaves out ids sent by earlier batches and is written under the
+    batch's id together with the ids it sends. Batches are cut after the sent ids
+    are gone, so their sizes differ by one at most. A replayed batch writes a new
+    attempt of the same upload and ledger entries, which replaces the earlier
+    attempt for readers, so nothing is sent twice.
     """
     landed = BatchLog(f"{state}/landed", SCHEMAS["payment_txns"])
     sent = BatchLog(f"{state}/sent", T.StructType([T.StructField("Reference", T.LongType())]))
     sends = BatchLog(uploads)
+    keys = BatchLog(f"{state}/keys", T.StructType([T.StructField("transaction_id", T.LongType()),
+                                                   T.StructField("key", T.StringType())]))
+    done: list[int] = []
 
     def run_batch(df: DataFrame, batch_id: int) -> None:
         landed.append(df, batch_id)
-        txns = landed.upto(spark, batch_id)
         already = sent.upto(spark, batch_id, include=False)
+        now, others, again = landed.only(spark, batch_id), None, None
+        if done:
+            before = landed.upto(spark, batch_id, include=False)
+            again = (before.select("transaction_id").join(now, "transaction_id", "left_semi")
+                     .distinct().persist())
+            again.count()  # its size is known from here on, so a short list is broadcast
+            txns = now.unionByName(before.join(again, "transaction_id", "left_semi"))
+            others = (keys.read(spark, batch_id, include=False).where(F.col(BATCH) >= done[0])
+                      .join(again, "transaction_id", "left_anti").select("key"))
+            already = already.join(again, F.col("Reference") == F.col("transaction_id"),
+                                   "left_semi").select("Reference")
+        else:
+            txns = now = landed.upto(spark, batch_id)
+        e = payments.eligible_payment_txns(t.with_frames(payment_txns=now))
+        keys.append(e.select("transaction_id", payments.payment_key(e).alias("key"))
+                    .where(F.col("key").isNotNull()), batch_id)
+        txns = txns.persist()  # read by several branches of the upload's plan
         upload = payments.payment_submission_all_batches(
-            t.with_frames(payment_txns=txns), n=n, sent=already)
-        upload = upload.persist()
+            t.with_frames(payment_txns=txns), n=n, sent=already, others=others)
         sends.append(upload, batch_id)
         sent.append(upload.select("Reference").distinct(), batch_id)
-        upload.unpersist()
+        txns.unpersist()
+        if again is not None:
+            again.unpersist()
+        done.append(batch_id)
 
     stream = read_landing(spark, landing, "payment_txns", files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(run_batch), checkpoint)

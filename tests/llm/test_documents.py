@@ -344,3 +344,15 @@ def test_empty_tables_give_empty_results(spark):
     assert codelength.code_lengths(docs, F.lit(True)).count() == 0
     assert vectors.near_duplicate_vectors(
         spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_anchors_travel_between_blocks_without_document_ids():
+    import pyarrow as pa
+
+    from waybill.llm import passages
+    text = " ".join(f"w{i}" for i in range(13))
+    docs = pa.table({"doc_id": [1, 2, 3], "text": [text, text, text.replace("w", "v")],
+                     "block": pa.array([0, 0, 0], pa.int32())})
+    anchors = passages._anchors(docs, 13)
+    assert anchors.column_names == ["anchor", "block", "several"]
+    assert sorted(anchors["several"].to_pylist()) == [False, True]

@@ -49,13 +49,13 @@ def _anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spans(keys: np.ndarray, ids: np.ndarray, block: int, name: str) -> pa.Table:
-    """The smallest and largest document of every distinct key of a block."""
+    """Every distinct key of a block, its smallest document and whether ``several`` hold it."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     edge = np.flatnonzero(np.append(keys[1:] != keys[:-1], True)) if len(keys) else np.empty(0, int)
     start = np.append(0, edge[:-1] + 1)[:len(edge)]
     return pa.table({name: keys[edge].view(np.int64), "block": np.full(len(edge), block, np.int32),
-                     "low": ids[start], "high": ids[edge]})
+                     "low": ids[start], "several": ids[start] != ids[edge]})
 
 
 def _block(docs: pa.Table) -> tuple[np.ndarray, pa.Array, int]:
@@ -70,7 +70,8 @@ def _anchors(docs: pa.Table, size: int) -> pa.Table:
     ids, text, block = _block(docs)
     words = hash_words(text)
     starts, anchor = _anchored(words, size)
-    return _spans(anchor, ids[words.row_of_word()[starts]], block, "anchor")
+    # Blocks share no document, so an anchor's documents need not travel with it.
+    return _spans(anchor, ids[words.row_of_word()[starts]], block, "anchor").drop(["low"])
 
 
 def _windows(docs: pa.Table, shared: pa.Table, size: int) -> pa.Table:
@@ -154,22 +155,19 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     ship_package(docs.sparkSession)
     blocks = with_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
-    def recurring(spans: DataFrame, key: str) -> DataFrame:
-        same = Window.partitionBy(key)
-        return (spans.withColumn("first", F.min("low").over(same))
-                .withColumn("last", F.max("high").over(same)))
-
     def beside(other: DataFrame, step, schema: str) -> DataFrame:
         return blocks.groupBy("block").cogroup(other.groupBy("block")).applyInArrow(
             lambda a, b: step(a, b, window_words), schema)
 
     anchors = blocks.groupBy("block").applyInArrow(
-        lambda t: _anchors(t, window_words), "anchor long, block int, low long, high long")
-    shared = recurring(anchors, "anchor").where("first < last").select(
-        F.col("block").alias("block"), "anchor")
-    windows = beside(shared, _windows, "window long, block int, low long, high long")
-    confirmed = recurring(windows, "window").where("first < high").select(
-        F.col("block").alias("block"), "window", "first")
+        lambda t: _anchors(t, window_words), "anchor long, block int, several boolean")
+    blocks_with = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
+    shared = (anchors.withColumn("_blocks", blocks_with).where("several or _blocks > 1")
+              .select(F.col("block").alias("block"), "anchor"))
+    windows = beside(shared, _windows, "window long, block int, low long, several boolean")
+    first = F.min("low").over(Window.partitionBy("window"))
+    confirmed = (windows.withColumn("first", first).where("several or first < low")
+                 .select(F.col("block").alias("block"), "window", "first"))
     return beside(confirmed, _kept,
                   "doc_id long, n_words long, n_removed long, kept_text string")
 

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from waybill.operators import graph
 from waybill.operators.graph import connected_components, smallest_reachable
 
 
@@ -36,6 +39,43 @@ def test_random_graphs_match_union_find(spark):
     assert {r.node: r.component for r in found} == expected
 
 
+def test_large_graphs_join_by_shuffles_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr(graph, "TASK_EDGES", 10)
+    rng = random.Random(4)
+    pairs = [(x, x + rng.randrange(1, 9)) for x in range(0, 400, 5)]
+    found = smallest_reachable(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
+    assert {r.node: r.component for r in found} == _components(pairs)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles into many partitions, which Spark does not merge."""
+    settings = {"spark.sql.shuffle.partitions": "100",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_rounds_over_few_edges_take_few_tasks(spark, many_partitions):
+    edges = spark.createDataFrame([(x, x + 1) for x in range(12)], "a long, b long")
+    sc = spark.sparkContext
+    sc.setJobGroup("few edges", "components of a short chain")
+    try:
+        found = smallest_reachable(edges, "a", "b")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("few edges") for s in status.getJobInfo(j).stageIds}
+    ran = [i for i in map(status.getStageInfo, stages) if i is not None]
+    assert 0 < sum(i.numCompletedTasks for i in ran) < 1000
+    assert {r.component for r in found.collect()} == {0}
+
+
 def test_two_sided_groups_keep_nodes_without_edges(spark):
     edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z")],
                                   "left string, right string")

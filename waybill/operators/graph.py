@@ -6,6 +6,10 @@ logarithm of the chain, not with its length. Every step is a map-side combined
 minimum per node and a join on the node; the edges are checkpointed each round,
 so lineage stays short and a lost executor costs one round. No step needs all
 rows of one node together: a hub's neighbours are spread over several tasks.
+
+Rounds run in as many tasks as their edges need, whatever the session's number
+of shuffle partitions: most graphs are far smaller than the tables they are
+found in, and a round over few edges would else consist of empty tasks.
 """
 
 from __future__ import annotations
@@ -17,25 +21,35 @@ from waybill.operators.skew import salted_join
 from waybill.session import checkpoint_folder
 
 
+#: Edges per task, and the fewest tasks of a round.
+TASK_EDGES, LEAST_TASKS = 50_000, 8
+#: Up to so many edges, each node's smallest neighbour is broadcast instead of joined by shuffles.
+MAX_BROADCAST_EDGES = 500_000
+
+
 def _pairs(edges: DataFrame, a: str | Column, b: str | Column) -> DataFrame:
     return edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int, few: bool) -> DataFrame:
     """Link each node's larger neighbours to the smallest node beside it."""
     both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("low"))
-    joined = salted_join(both.where("v > u"), low.withColumnRenamed("u", "hub"), F.col("u"),
-                         F.col("hub"))
-    return _pairs(joined, F.col("v"), F.col("low")).distinct()
+    low = (both.groupBy("u").agg(F.min("v").alias("v"))
+           .select(F.col("u").alias("hub"), F.least("u", "v").alias("low")))
+    larger = both.where("v > u")
+    if few:
+        joined = larger.join(F.broadcast(low.coalesce(tasks)), F.col("u") == F.col("hub"))
+    else:
+        joined = salted_join(larger, low, F.col("u"), F.col("hub"))
+    return _pairs(joined, F.col("v"), F.col("low")).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int, few: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("u").agg(F.min("v").alias("low"))
-    joined = edges.join(low, "u")
+    low = edges.groupBy("u").agg(F.min("v").alias("low")).coalesce(tasks)
+    joined = edges.join(F.broadcast(low) if few else low, "u")
     return (_pairs(joined, F.col("v"), F.col("low"))
-            .unionAll(_pairs(low, F.col("u"), F.col("low"))).distinct())
+            .unionAll(_pairs(low, F.col("u"), F.col("low"))).distinct().coalesce(tasks))
 
 
 def smallest_reachable(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -53,7 +67,9 @@ def smallest_reachable(edges: DataFrame, left: str, right: str) -> DataFrame:
             return (stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
                     .unionAll(stars.select("v", "v")).distinct())
         before = tuple(state)
-        stars = _small_star(_large_star(stars)).checkpoint()
+        # A round never adds edges.
+        tasks, few = max(LEAST_TASKS, -(-state[0] // TASK_EDGES)), state[0] <= MAX_BROADCAST_EDGES
+        stars = _small_star(_large_star(stars.coalesce(tasks), tasks, few), tasks, few).checkpoint()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, left: str = "left",

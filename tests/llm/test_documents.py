@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -153,6 +154,21 @@ def test_long_rows_without_or_with_equal_ids_are_encoded_each(spark):
     assert sorted([(i, t) for i, t, back, _ in parts if t == back], key=str) == sorted(rows, key=str)
 
 
+def test_encoding_holds_little_beside_the_texts():
+    rng = random.Random(5)
+    texts = [" ".join(f"word{rng.randrange(10**6)}" for _ in range(250)) for _ in range(1000)]
+    batch = pa.record_batch({"text": texts})
+    vocabulary = pieces.load()
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in encoding.encode_batch(batch, 0, ["text"], vocabulary))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert most < 200e6
+
+
 def test_encoding_finds_the_greatest_score():
     vocabulary = pieces.load()
     plain = {t.replace(b" ", pieces.SPACE): i for i, t in enumerate(vocabulary.text)

@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 
 from waybill.llm import pieces
 from waybill.llm.tables import read, stored
-from waybill.llm.words import SLICE_BYTES, range_hashes, row_slices, text_bytes
+from waybill.llm.words import range_hashes, row_slices, text_bytes
 from waybill.session import ship_package
 
 #: Characters of a giant text in one chunk.
 CHUNK_CHARS = 1 << 16
+#: Bytes of text encoded at a time: the piece matches of a text take over a hundred times its size.
+SLICE_BYTES = 1 << 19
 #: Stands for each byte of a literal space mark in a text, so that no piece matches it.
 _LITERAL = 0xFF
 
@@ -198,6 +200,23 @@ def entry_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
+def encode_batch(batch: pa.RecordBatch, text_at: int, names: list[str],
+                 vocabulary: pieces.Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with ``pieces`` and ``decoded``, a bounded part at a time."""
+    for low, high in row_slices(text_bytes(batch.column(text_at))[1], SLICE_BYTES):
+        part = batch.slice(low, high - low)
+        text = part.column(text_at)
+        raw = text.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        ids, bounds = encode(raw, [True] * len(raw), vocabulary)
+        null = text.is_null().to_numpy(zero_copy_only=False)
+        back = [None if n else decode(ids[a:b], vocabulary)
+                for n, a, b in zip(null, bounds[:-1], bounds[1:])]
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.int32()),
+                                         mask=pa.array(null))
+        yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(back, pa.string())],
+                                         [*names, "pieces", "decoded"])
+
+
 def encode_texts(docs: DataFrame, path: str | None = None,
                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add ``pieces`` (array of ids) and ``decoded`` (the text they decode to).
@@ -216,19 +235,7 @@ def encode_texts(docs: DataFrame, path: str | None = None,
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_slices(text_bytes(batch.column(text_at))[1], SLICE_BYTES):
-                part = batch.slice(low, high - low)
-                text = part.column(text_at)
-                raw = text.cast(pa.large_binary()).fill_null(b"").to_pylist()
-                ids, bounds = encode(raw, [True] * len(raw), shared.value)
-                null = text.is_null().to_numpy(zero_copy_only=False)
-                back = [None if n else decode(ids[a:b], shared.value)
-                        for n, a, b in zip(null, bounds[:-1], bounds[1:])]
-                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.int32()),
-                                                 mask=pa.array(null))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, lists, pa.array(back, pa.string())],
-                    [*names, "pieces", "decoded"])
+            yield from encode_batch(batch, text_at, names, shared.value)
 
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     schema = T.StructType([*docs.schema, T.StructField("pieces", T.ArrayType(T.IntegerType())),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.conftest import data_root
+from waybill.functions.calendar import Week
 from waybill.plans import corrections, held_back, invoice, reconciliation, settlement_audit
 from waybill.plans import payments as payment_plans
 from waybill.plans.settlement import SETTLEMENT_COLUMNS, contractor_settlement
@@ -50,6 +51,22 @@ def test_corrections_equal_two_separate_invoices(tables, week):
     assert {tuple(r) for r in found} == expected and expected
 
 
+def test_readings_take_each_version_once_without_a_table_in_memory(spark):
+    at = lambda day: dt.datetime(2017, 1, day)
+    row = lambda i, total, day: (i, "20170105", "T1", 11, 1, Decimal("5.0"), Decimal(total), None,
+                                 at(day))
+    dispatches = spark.createDataFrame(
+        [row(1, 10, 6), row(1, 10, 6), row(1, 12, 20), row(1, 12, 20), row(2, 7, 6), row(2, 7, 6),
+         row(3, 9, 25)], SCHEMAS["dispatches"])
+    found = corrections.dispatch_readings(Tables.of(spark, {"dispatches": dispatches}),
+                                          [Week.ending("20170107")])
+    assert sorted((r.dispatch_id, r.reading, int(r.client_total)) for r in found.collect()) == [
+        (1, "billed", 10), (1, "current", 12), (2, "billed", 7), (2, "current", 7),
+        (3, "current", 9)]
+    # A hash table of whole rows would grow with the rows of a task.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weeks_billed_with_all_dispatches_need_no_correction(tables):
     early = F.lit("2016-12-31 00:00:00").cast("timestamp_ntz")
     known = tables["dispatches"].dropDuplicates(["dispatch_id"]).withColumn("updated_at", early)

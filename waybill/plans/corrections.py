@@ -31,13 +31,10 @@ def dispatch_readings(t: Tables, weeks: list[Week],
     when it was the latest at the end of the day ``delay_days`` after its week.
     """
     d = t["dispatches"].where(F.col("dispatch_id").isNotNull() & F.col("updated_at").isNotNull())
-    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
-                             F.col("updated_at"))
-    # The next strictly later version, so copies of one version share its interval.
-    later = (Window.partitionBy("dispatch_id").orderBy("_since")
-             .rangeBetween(1, Window.unboundedFollowing))
-    versions = (d.withColumn("_since", since)
-                .withColumn("_until", F.min("updated_at").over(later)).drop("_since")
+    following = F.lead("updated_at").over(Window.partitionBy("dispatch_id").orderBy("updated_at"))
+    versions = (d.withColumn("_until", following)
+                # Copies of a version follow each other; the last one stands for all.
+                .where(F.col("_until").isNull() | (F.col("_until") > F.col("updated_at")))
                 .where(span_filter(F.col("date_key"), weeks))
                 .withColumn("week_end", week_column(F.col("date_key"), weeks))
                 .where(F.col("week_end").isNotNull()))
@@ -46,7 +43,7 @@ def dispatch_readings(t: Tables, weeks: list[Week],
     billed = (F.col("updated_at") < cutoff) & (open_end | (F.col("_until") >= cutoff))
     readings = F.filter(F.array(F.when(open_end, F.lit(CURRENT)), F.when(billed, F.lit(BILLED))),
                         lambda r: r.isNotNull())
-    return versions.withColumn("reading", F.explode(readings)).drop("_until").distinct()
+    return versions.withColumn("reading", F.explode(readings)).drop("_until")
 
 
 def late_invoice_corrections(t: Tables, week_ends: list[str] | None = None,

@@ -19,7 +19,7 @@ from waybill.functions.calendar import Week, resolve_week
 from waybill.functions.text import text_key
 from waybill.operators.grouping import group_with_spelling
 from waybill.plans.fleet import (branch_table, dispatches_in_weeks, distinct_charges,
-                                 distinct_stops, with_truck_branches)
+                                 with_truck_branches)
 from waybill.sources.tables import Tables
 
 INSTANCE = 11
@@ -89,9 +89,12 @@ def dispatch_charge_rows(t: Tables, dispatches: DataFrame, keys: list[str],
 
 def stop_charge_rows(t: Tables, dispatches: DataFrame, keys: list[str],
                      type_id: int | None) -> DataFrame:
-    """Stop-level charges of the dispatches' stops, once each per ``keys``."""
+    """Stop-level charges of the dispatches' stops, once each per ``keys``.
+
+    Copies of a stop only repeat its charges, which are made distinct at the end.
+    """
     d = dispatches.select("dispatch_id", *keys)
-    stops = distinct_stops(t["dispatch_stops"].join(d, "dispatch_id"))
+    stops = t["dispatch_stops"].join(d, "dispatch_id")
     charges = t["accessorial_charges"].where(F.col("stop_id").isNotNull())
     if type_id is not None:
         charges = charges.where(F.col("charge_type_id") == F.lit(type_id))
